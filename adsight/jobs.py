@@ -12,10 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adsight.params import ReportParams, to_date
-from adsight.plans import detail, errors
+from adsight.operators import versions
+from adsight.params import DEFAULT_SNAPSHOT_TTL_SECONDS, ReportParams, to_date
+from adsight.plans import approx, detail, errors, inventory, quality, refresh
 from adsight.plans.scope import resolve_params
-from adsight.sources.tables import Source, inputs_report, load_tables
+from adsight.schemas import ADS, REVIEWS
+from adsight.sinks import publish, snapshot
+from adsight.sources import jdbc
+from adsight.sources.tables import Source, inputs_report, load_tables, table_path
+from adsight.streaming import jobs as streams
 
 
 def _setup(spark: SparkSession, source: Source, as_of=None, days: int | None = None, **extra):
@@ -142,3 +147,259 @@ def error_rate_by_account(spark: SparkSession, source: Source, as_of=None, days=
 def sampled_error_counts(spark: SparkSession, source: Source, as_of=None, days=None, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     tables, params = _setup(spark, source, as_of, days)
     return errors.sampled_error_counts(tables, params, fraction, seed)
+
+
+def recent_ads(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Ads created within the look-back before as_of; repeats and versions kept."""
+    tables, params = _setup(spark, source, as_of, days)
+    return inventory.recent_ads(tables, params)
+
+
+def account_links(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """One ads console link per normalised account and business manager of the report."""
+    tables, params = _setup(spark, source, as_of, days)
+    return inventory.account_links(tables, params)
+
+
+def ads_without_pictures(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Recent managed ads whose detail rows carry no picture."""
+    tables, params = _setup(spark, source, as_of, days)
+    return inventory.ads_without_pictures(tables, params)
+
+
+def detail_fanout_by_ad(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Detail rows and in-scope versions per ad, exposing join fan-out."""
+    tables, params = _setup(spark, source, as_of, days)
+    return inventory.detail_fanout_by_ad(tables, params)
+
+
+def owner_portfolio(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Per owner: distinct raw accounts, distinct ads and detail rows."""
+    tables, params = _setup(spark, source, as_of, days)
+    return inventory.owner_portfolio(tables, params)
+
+
+def reviewed_ads_without_label(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Ads with ad-level reviews but no parsed error label on any detail row."""
+    tables, params = _setup(spark, source, as_of, days)
+    return inventory.reviewed_ads_without_label(tables, params)
+
+
+def approx_distinct_ads_by_label(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Sketch estimate of distinct ads per error label."""
+    tables, params = _setup(spark, source, as_of, days)
+    return approx.approx_distinct_ads_by_label(tables, params)
+
+
+def approx_error_ads_by_owner(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Sketch estimate of distinct ads with an error label per owner."""
+    tables, params = _setup(spark, source, as_of, days)
+    return approx.approx_error_ads_by_owner(tables, params)
+
+
+def approx_error_quantiles_by_owner(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Approximate median and 90th percentile of per-account error rows per owner."""
+    tables, params = _setup(spark, source, as_of, days)
+    return approx.approx_error_quantiles_by_owner(tables, params)
+
+
+def approx_top_error_labels(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Labels holding at least 1% of labelled report rows, with their row counts."""
+    tables, params = _setup(spark, source, as_of, days)
+    return approx.approx_top_error_labels(tables, params)
+
+
+def managed_account_ids(spark: SparkSession, source: Source) -> DataFrame:
+    """Distinct managed account ids, compared as exact text."""
+    return inventory.managed_account_ids(load_tables(spark, source))
+
+
+def managed_ads(spark: SparkSession, source: Source) -> DataFrame:
+    """Ads rows whose account id is a managed account, each once."""
+    return inventory.managed_ads(load_tables(spark, source))
+
+
+def unmanaged_ads(spark: SparkSession, source: Source) -> DataFrame:
+    """Per raw account id not managed: its ads rows and distinct ads."""
+    return inventory.unmanaged_ads(load_tables(spark, source))
+
+
+def business_owners(spark: SparkSession, source: Source) -> DataFrame:
+    """Profiles whose first listed user is the owner, with the owner's id."""
+    return inventory.business_owners(load_tables(spark, source))
+
+
+def account_ownership(spark: SparkSession, source: Source) -> DataFrame:
+    """Distinct account, manager and owner links of every managed account."""
+    return inventory.account_ownership(load_tables(spark, source))
+
+
+def account_owner_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Distinct owners and matched managers per managed account id."""
+    return inventory.account_owner_counts(load_tables(spark, source))
+
+
+def ads_with_creatives(spark: SparkSession, source: Source) -> DataFrame:
+    """Every ads row with creative definitions and application pictures."""
+    return inventory.ads_with_creatives(load_tables(spark, source))
+
+
+def ads_with_reviews(spark: SparkSession, source: Source) -> DataFrame:
+    """Every ads row with its ad-level reviews."""
+    return inventory.ads_with_reviews(load_tables(spark, source))
+
+
+def ads_with_campaigns(spark: SparkSession, source: Source) -> DataFrame:
+    """Every ads row with its campaign objective."""
+    return inventory.ads_with_campaigns(load_tables(spark, source))
+
+
+def ads_with_owners(spark: SparkSession, source: Source) -> DataFrame:
+    """Every ads row with its managed account, manager and owner."""
+    return inventory.ads_with_owners(load_tables(spark, source))
+
+
+def normalized_accounts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each raw account id of ads or accounts with its normalised form."""
+    return inventory.normalized_accounts(load_tables(spark, source))
+
+
+def review_error_codes(spark: SparkSession, source: Source) -> DataFrame:
+    """Ad-level review decisions per error code and summary."""
+    return inventory.review_error_codes(load_tables(spark, source))
+
+
+def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
+    """Per link of the join graph, references that point to nothing."""
+    return quality.orphan_references(load_tables(spark, source))
+
+
+def duplicate_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Row count and distinct row count of every input."""
+    return quality.duplicate_rows(load_tables(spark, source))
+
+
+def feedback_labels(spark: SparkSession, source: Source) -> DataFrame:
+    """Every ads row with its feedback split into label and message."""
+    return quality.feedback_labels(load_tables(spark, source))
+
+
+def unlabelled_feedback(spark: SparkSession, source: Source) -> DataFrame:
+    """Ads rows whose feedback text is present but yields no label."""
+    return quality.unlabelled_feedback(load_tables(spark, source))
+
+
+def feedback_outcomes_by_account(spark: SparkSession, source: Source) -> DataFrame:
+    """Per raw account: rows without feedback, unparsed and labelled."""
+    return quality.feedback_outcomes_by_account(load_tables(spark, source))
+
+
+def creative_error_reuse(spark: SparkSession, source: Source) -> DataFrame:
+    """Per creative: distinct ads and distinct ads with a label."""
+    return quality.creative_error_reuse(load_tables(spark, source))
+
+
+def owner_parse_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """How the business user lists of profiles parse."""
+    return quality.owner_parse_outcomes(load_tables(spark, source))
+
+
+def latest_ad_versions(spark: SparkSession, source: Source) -> DataFrame:
+    """The current state of every ad: its version with the greatest updated_at."""
+    return versions.latest_versions(load_tables(spark, source, ["ads"])["ads"])
+
+
+def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """Counts of delivery status changes between consecutive versions of each ad."""
+    return versions.status_transitions(load_tables(spark, source, ["ads"])["ads"])
+
+
+def _require_path(source: Source) -> str:
+    if not isinstance(source, str):
+        raise TypeError("this job reads its inputs as files; pass the folder that holds them")
+    return source
+
+
+def report_refresh(spark: SparkSession, source: Source, as_of=None, days=None, ad_id: str = "", account_id: str = "", root: str | None = None) -> DataFrame:
+    """Build and publish the nine dashboard tables together; one row per table with its rows.
+
+    Tables land under ``root`` (by default a folder of the session's work area keyed by the
+    source) in a new run folder and become current only when all nine writes have succeeded.
+    """
+    tables, params = _setup(spark, source, as_of, days, ad_id=ad_id, account_id=account_id)
+    root = root or f"{publish.work_root(spark)}/reports/{publish.stable_key(source)}"
+    return refresh.refresh_reports(spark, tables, params, root)
+
+
+def detail_snapshot(spark: SparkSession, source: Source, as_of=None, days=None, ttl_seconds: float = DEFAULT_SNAPSHOT_TTL_SECONDS, now: dt.datetime | None = None, root: str | None = None) -> DataFrame:
+    """The ad detail from a stored snapshot, rebuilt and republished once older than the TTL."""
+    tables, params = _setup(spark, source, as_of, days)
+    key = publish.stable_key(source, params.as_of, params.days)
+    root = root or f"{publish.work_root(spark)}/detail_snapshot/{key}"
+    return snapshot.cached_detail(spark, lambda: detail.ad_detail(tables, params), root, key, ttl_seconds, now)
+
+
+def owner_report_export(spark: SparkSession, source: Source, as_of=None, days=None, path: str | None = None) -> DataFrame:
+    """Write review report rows with an owner into one partition per owner; return what was written."""
+    tables, params = _setup(spark, source, as_of, days)
+    path = path or f"{publish.work_root(spark)}/owner_reports/{publish.stable_key(source, params.as_of, params.days)}"
+    return refresh.export_by_owner(detail.review_report(tables, params), path)
+
+
+def _stream_dirs(spark: SparkSession, job: str, *key) -> tuple[str, str]:
+    base = f"{publish.work_root(spark)}/streams/{job}/{publish.stable_key(*key)}"
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def streaming_feedback_labels(spark: SparkSession, source: Source, stream_path: str | None = None) -> DataFrame:
+    """Parse feedback of ads rows as they stream in; returns the landed table."""
+    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    out, checkpoint = _stream_dirs(spark, "feedback_labels", stream_path)
+    return streams.feedback_labels(spark, streams.read_stream(spark, stream_path, ADS), out, checkpoint)
+
+
+def streaming_ad_detail(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None) -> DataFrame:
+    """Keep the ad detail current as ads rows stream in against the other tables."""
+    tables, params = _setup(spark, source, as_of, days)
+    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    out, checkpoint = _stream_dirs(spark, "ad_detail", stream_path, source, params.as_of, params.days)
+    return streams.ad_detail(spark, streams.read_stream(spark, stream_path, ADS), tables, params, out, checkpoint)
+
+
+def streaming_error_counts(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None) -> DataFrame:
+    """Owner, account and label error counts maintained while ads rows stream in."""
+    tables, params = _setup(spark, source, as_of, days)
+    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    out, checkpoint = _stream_dirs(spark, "error_counts", stream_path, source, params.as_of, params.days)
+    return streams.error_counts(spark, streams.read_stream(spark, stream_path, ADS), tables, params, out, checkpoint)
+
+
+def streaming_daily_errors(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None) -> DataFrame:
+    """Daily error counts maintained while ads rows stream in, late rows included."""
+    tables, params = _setup(spark, source, as_of, days)
+    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    out, checkpoint = _stream_dirs(spark, "daily_errors", stream_path, source, params.as_of, params.days)
+    return streams.daily_errors(spark, streams.read_stream(spark, stream_path, ADS), tables, params, out, checkpoint)
+
+
+def streaming_review_ingest(spark: SparkSession, source: Source, stream_path: str | None = None) -> DataFrame:
+    """Land streamed review decisions, each review id once."""
+    stream_path = stream_path or table_path(_require_path(source), "reviews") + "*"
+    out, checkpoint = _stream_dirs(spark, "review_ingest", stream_path)
+    return streams.review_ingest(spark, streams.read_stream(spark, stream_path, REVIEWS), out, checkpoint)
+
+
+def streaming_ads_upsert(spark: SparkSession, source: Source, stream_path: str | None = None) -> DataFrame:
+    """Merge streamed ad versions into the current-state ad table."""
+    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    out, checkpoint = _stream_dirs(spark, "ads_upsert", stream_path)
+    return streams.ads_upsert(spark, streams.read_stream(spark, stream_path, ADS), out, checkpoint)
+
+
+def warehouse_extract(spark: SparkSession, url: str, query: str, as_of=None, days: int | None = None, **options) -> DataFrame:
+    """Run the detail query inside a relational database and load its result with its own column names.
+
+    ``url`` and ``options`` (user, password, driver, and partition bounds for parallel range
+    reads) go to Spark's JDBC source. Connection or query failures raise.
+    """
+    return jdbc.read_detail(spark, url, query, as_of=to_date(as_of), days=days, **options)

@@ -403,3 +403,23 @@ SELECT outcome, count(*) AS profiles FROM (
 ) t GROUP BY outcome
 """
 
+
+OWNER_REPORT_EXPORT = SCOPE + f"SELECT {REPORT_COLUMNS} FROM linked WHERE buid IS NOT NULL"
+
+# Rows that share a review id are repeated deliveries of one review, identical in every column.
+DISTINCT_REVIEWS = "SELECT DISTINCT * FROM reviews"
+
+REPORT_REFRESH = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({query}) q) AS rows"
+    for name, query in (
+        ("ad_detail", AD_DETAIL),
+        ("lookup_ad", LOOKUP_AD_EMPTY),
+        ("lookup_account", LOOKUP_ACCOUNT_EMPTY),
+        ("ad_feedback", AD_FEEDBACK),
+        ("review_report", REVIEW_REPORT),
+        ("errors_by_owner_account_label", ERRORS_BY_OWNER_ACCOUNT_LABEL),
+        ("errors_by_day", ERRORS_BY_DAY),
+        ("errors_by_owner_account", ERRORS_BY_OWNER_ACCOUNT),
+        ("errors_by_owner", ERRORS_BY_OWNER),
+    )
+)

@@ -46,12 +46,20 @@ def resolve_params(tables: dict[str, DataFrame], params: ReportParams | None) ->
     return params.with_as_of(newest)
 
 
-def scoped_ads(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
-    """Ads created within the look-back whose account is managed, renamed to ``fad_*``."""
-    ads = enrich.managed_ads(enrich.recent_ads(tables["ads"], params.cutoff), tables["accounts"])
+def scoped_ads(tables: dict[str, DataFrame], params: ReportParams, row_ids: bool = False) -> DataFrame:
+    """Ads created within the look-back whose account is managed, renamed to ``fad_*``.
+
+    ``row_ids`` adds ``_row_id``, assigned in the scan stage right after the date filter, so it is
+    the same on every run over the same input files.
+    """
+    recent = enrich.recent_ads(tables["ads"], params.cutoff)
+    if row_ids:
+        recent = recent.withColumn("_row_id", F.monotonically_increasing_id())
+    ads = enrich.managed_ads(recent, tables["accounts"])
     return ads.select(
         *[F.col(src).alias(dst) for src, dst in AD_FIELDS.items()],
         F.to_date(F.col("updated_at")).alias("fad_updated_at"),
+        *(["_row_id"] if row_ids else []),
     )
 
 
@@ -64,6 +72,7 @@ def scoped_rows(
     pictures: bool = True,
     campaigns: bool = True,
     ownership: str = "rows",
+    row_ids: bool = False,
 ) -> DataFrame:
     """Weighted scope rows.
 
@@ -74,7 +83,7 @@ def scoped_rows(
     ``"none"`` leaves it for the caller (who must then join ownership rows to stay exact).
     ``errors_only`` keeps rows whose parsed label is not NULL, before any join.
     """
-    rows = scoped_ads(tables, params)
+    rows = scoped_ads(tables, params, row_ids=row_ids)
     if feedback or errors_only:
         rows = parse_feedback(rows, "fad_ad_review_feedback")
     if errors_only:
