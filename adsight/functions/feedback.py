@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsight.functions.json_text import is_json_string, single_document
+from adsight.functions.json_text import is_json_string, single_document, with_single_document
 
 # The characters a Unicode-aware strip removes from both ends: U+0009-000D, U+001C-0020, U+0085,
 # U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F and U+3000.
@@ -51,14 +51,16 @@ def label_and_message(feedback: Column) -> tuple[Column, Column]:
 def parse_feedback(df: DataFrame, column: str, label: str = "Error", message: str = "message") -> DataFrame:
     """Add ``label`` and ``message`` columns parsed from ``column``; every row is kept.
 
-    The JSON is parsed once per row: the extracted text is its own projection, referenced by both
-    outputs, so the optimizer keeps a single parse instead of inlining it into each column.
+    Each step is its own projection whose result the next step references more than once, so the
+    optimizer keeps one JSON parse per row instead of inlining it into each output column.
     """
-    text, parts = "__feedback_text", "__feedback_parts"
+    doc, value, text, parts = "__feedback_doc", "__feedback_value", "__feedback_text", "__feedback_parts"
     return (
-        df.withColumn(text, feedback_text(F.col(column)))
+        with_single_document(df, column, "struct<global:variant>", doc)
+        .withColumn(value, F.col(doc)["global"])
+        .withColumn(text, F.when(is_json_string(F.col(value)), F.col(value).cast("string")))
         .withColumn(parts, F.when(F.col(text).contains("="), F.split(F.col(text), "=", 2)))
         .withColumn(label, clean_label(strip_whitespace(F.get(F.col(parts), 0))))
         .withColumn(message, strip_whitespace(F.get(F.col(parts), 1)))
-        .drop(text, parts)
+        .drop(doc, value, text, parts)
     )

@@ -17,7 +17,7 @@ strings; ``NaN`` and ``Infinity`` are accepted and a repeated key keeps its last
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRICT_OPTIONS = {
@@ -33,20 +33,43 @@ STRICT_OPTIONS = {
 _CORRUPT = "_corrupt_record"
 
 
-def single_document(text: Column, value_type: str) -> Column:
-    """Parse ``text`` as exactly one JSON document of ``value_type`` (a Spark type string).
+def _wrapped(text: Column, value_type: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{value_type}>", STRICT_OPTIONS)
 
-    Returns NULL for NULL, empty, malformed or truncated text and for text followed by anything
-    but white space. A JSON ``null`` document also yields NULL.
-    """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{value_type}>", STRICT_OPTIONS)
+
+def _closes_cleanly(text: Column) -> Column:
+    """False only when text holds a ``]`` that ends the document early (see the module notes)."""
     closed = F.from_json(
         F.concat(F.lit('{"v":'), text, F.lit("}")),
         f"struct<{_CORRUPT}:string>",
         {**STRICT_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT},
     )
-    no_early_close = ~text.contains("]") | closed[_CORRUPT].isNull()
-    return F.when((F.size(wrapped) == 1) & no_early_close, F.get(wrapped, 0))
+    return ~text.contains("]") | closed[_CORRUPT].isNull()
+
+
+def with_single_document(df: DataFrame, text: str, value_type: str, out: str) -> DataFrame:
+    """Add column ``out``: ``text`` parsed as exactly one JSON document of ``value_type``.
+
+    The parse is its own projection and its result is referenced twice afterwards, so the
+    optimizer keeps one parse per row instead of inlining it into every consumer.
+    """
+    arr, ok = f"__{out}_array", f"__{out}_closed"
+    return (
+        df.withColumn(arr, _wrapped(F.col(text), value_type))
+        .withColumn(ok, _closes_cleanly(F.col(text)))
+        .withColumn(out, F.when((F.size(F.col(arr)) == 1) & F.col(ok), F.get(F.col(arr), 0)))
+        .drop(arr, ok)
+    )
+
+
+def single_document(text: Column, value_type: str) -> Column:
+    """Parse ``text`` as exactly one JSON document of ``value_type`` (a Spark type string).
+
+    Returns NULL for NULL, empty, malformed or truncated text and for text followed by anything
+    but white space. A JSON ``null`` document also yields NULL.
+    """
+    wrapped = _wrapped(text, value_type)
+    return F.when((F.size(wrapped) == 1) & _closes_cleanly(text), F.get(wrapped, 0))
 
 
 def is_json_string(value: Column) -> Column:
