@@ -52,15 +52,19 @@ def parse_feedback(df: DataFrame, column: str, label: str = "Error", message: st
     """Add ``label`` and ``message`` columns parsed from ``column``; every row is kept.
 
     Each step is its own projection whose result the next step references more than once, so the
-    optimizer keeps one JSON parse per row instead of inlining it into each output column.
+    optimizer keeps one JSON parse per row. The pair leaves through a one-element generator:
+    predicates on it (such as "has a label") cannot be pushed below a generator, so a filter never
+    inlines, and so repeats, the parse.
     """
     doc, value, text, parts = "__feedback_doc", "__feedback_value", "__feedback_text", "__feedback_parts"
-    return (
+    staged = (
         with_single_document(df, column, "struct<global:variant>", doc)
         .withColumn(value, F.col(doc)["global"])
         .withColumn(text, F.when(is_json_string(F.col(value)), F.col(value).cast("string")))
         .withColumn(parts, F.when(F.col(text).contains("="), F.split(F.col(text), "=", 2)))
-        .withColumn(label, clean_label(strip_whitespace(F.get(F.col(parts), 0))))
-        .withColumn(message, strip_whitespace(F.get(F.col(parts), 1)))
-        .drop(doc, value, text, parts)
     )
+    pair = F.struct(
+        clean_label(strip_whitespace(F.get(F.col(parts), 0))).alias(label),
+        strip_whitespace(F.get(F.col(parts), 1)).alias(message),
+    )
+    return staged.select(*[F.col(f"`{c}`") for c in df.columns], F.inline(F.array(pair)))

@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adsight.functions.owners import OWNER_ROLE, first_user, user_id, user_role
+from adsight.functions.json_text import with_single_document
+from adsight.functions.owners import OWNER_ROLE, user_id, user_role
 
 AD_LEVEL = "AD"
 
@@ -57,12 +58,19 @@ def ad_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def business_owners(profiles: DataFrame) -> DataFrame:
-    """Profiles whose first listed user is the owner, with that user's id as ``buid``."""
-    first = profiles.select("id", "name", "brand_name", first_user(F.col("business_user_ids")).alias("_first"))
-    return (
-        first.select("id", "name", "brand_name", user_role(F.col("_first")).alias("role"), user_id(F.col("_first")).alias("buid"))
-        .where(F.col("role") == F.lit(OWNER_ROLE))
+    """Profiles whose first listed user is the owner, with that user's id as ``buid``.
+
+    The list is parsed once per profile; role and id leave through a one-element generator so the
+    owner filter is not pushed below it (which would parse the list again).
+    """
+    staged = with_single_document(
+        profiles.select("id", "name", "brand_name", "business_user_ids"), "business_user_ids", "variant", "_users"
+    )
+    staged = staged.withColumn(
+        "_first", F.when(F.schema_of_variant(F.col("_users")).startswith("ARRAY"), F.try_variant_get(F.col("_users"), "$[0]", "variant"))
     )
+    pair = F.struct(user_role(F.col("_first")).alias("role"), user_id(F.col("_first")).alias("buid"))
+    return staged.select("id", "name", "brand_name", F.inline(F.array(pair))).where(F.col("role") == F.lit(OWNER_ROLE))
 
 
 def account_ownership(accounts: DataFrame, managers: DataFrame, profiles: DataFrame) -> DataFrame:
