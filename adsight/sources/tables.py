@@ -11,6 +11,7 @@ column stops the job before any report is computed.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,16 @@ def read_raw(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source, name))
 
 
+def read_raws(spark: SparkSession, source: Source, names: Iterable[str]) -> dict[str, DataFrame]:
+    """The inputs as stored. Footer reads (one small Spark job per table) run concurrently."""
+    names = list(names)
+    if isinstance(source, Mapping) or len(names) < 2:
+        return {name: read_raw(spark, source, name) for name in names}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        frames = list(pool.map(lambda name: read_raw(spark, source, name), names))
+    return dict(zip(names, frames))
+
+
 def missing_required(df: DataFrame, spec: TableSpec) -> list[str]:
     present = {f.name.lower() for f in df.schema.fields}
     return [c for c in spec.required if c.lower() not in present]
@@ -83,7 +94,7 @@ def load_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, source: Source, names: Iterable[str] = INPUT_NAMES) -> dict[str, DataFrame]:
     """Load and conform the named inputs; raise before returning if any lacks a required column."""
     names = list(names)
-    raws = {name: read_raw(spark, source, name) for name in names}
+    raws = read_raws(spark, source, names)
     missing = {name: cols for name in names if (cols := missing_required(raws[name], SPECS[name]))}
     if missing:
         raise MissingColumnsError(missing)
@@ -98,7 +109,7 @@ def inputs_report(spark: SparkSession, source: Source, fail_on_missing: bool = T
     Row counts come from one Spark job: the nine counts are unioned global aggregates, which a
     Parquet scan answers from row-group metadata without reading column data.
     """
-    raws = {name: read_raw(spark, source, name) for name in INPUT_NAMES}
+    raws = read_raws(spark, source, INPUT_NAMES)
     missing = {name: missing_required(raws[name], SPECS[name]) for name in INPUT_NAMES}
     if fail_on_missing and any(missing.values()):
         raise MissingColumnsError({k: v for k, v in missing.items() if v})
