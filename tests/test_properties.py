@@ -69,3 +69,27 @@ def test_all_grains_equal_their_queries(spark):
     a1 = {tuple(r) for r in jobs.errors_by_owner_account_label(spark, SF).collect()}
     got = {(r["buid"], r["fad_ad_account_id"], r["Error"], r["ErrorCount"]) for r in grains.where(F.col("grain") == "owner_account_label").collect()}
     assert got == a1
+
+
+def test_results_ignore_join_strategy(spark):
+    """Sort-merge joins everywhere (as at scale, where no side fits a broadcast) give the same rows."""
+    broadcast = {
+        "spark.sql.autoBroadcastJoinThreshold": spark.conf.get("spark.sql.autoBroadcastJoinThreshold"),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None),
+    }
+    expected = {name: collections.Counter(map(tuple, getattr(jobs, name)(spark, SF).collect()))
+                for name in ("ad_detail", "errors_by_day", "error_counts_all_grains", "errors_by_label")}
+    try:
+        for key in broadcast:
+            spark.conf.set(key, "-1")
+        for name, want in expected.items():
+            df = getattr(jobs, name)(spark, SF)
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" not in plan
+            assert collections.Counter(map(tuple, df.collect())) == want, name
+    finally:
+        for key, value in broadcast.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
