@@ -24,23 +24,46 @@ def latest_versions(ads: DataFrame) -> DataFrame:
     return latest.select("ad_id", *[F.col(f"{_VERSION}.{c}").alias(c) for c in ["updated_at", *others]]).select(*ADS.columns)
 
 
-def status_transitions(ads: DataFrame) -> DataFrame:
+def status_transitions(ads: DataFrame, ranges: int | None = None) -> DataFrame:
     """Counts of consecutive status changes between an ad's distinct (time, status) versions.
 
     Versions are ordered by ``updated_at`` then status; each consecutive pair with different
     statuses is one transition.
+
+    An ad may hold a large share of all versions, so the ordering is not done per ad in one task.
+    Versions are range-partitioned on (ad, time, status): every partition holds a contiguous slice
+    of the global order, and an ad with many versions spans several partitions. Predecessors are
+    found inside each partition; for the first version of an ad in a partition, the predecessor is
+    the last version of that ad in the nearest earlier partition, found from one summary row per
+    (partition, ad).
     """
+    spark = ads.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["ad_id", "updated_at", "effective_status"]
     versions = (
         ads.where(F.col("updated_at").isNotNull() & F.col("effective_status").isNotNull())
-        .select("ad_id", "updated_at", "effective_status")
+        .select(*order)
         .distinct()
+        .repartitionByRange(ranges, *order)
+        .withColumn("_part", F.spark_partition_id())
     )
-    w = Window.partitionBy("ad_id").orderBy("updated_at", "effective_status")
-    pairs = versions.select(
+    inside = Window.partitionBy("_part", "ad_id").orderBy("updated_at", "effective_status")
+    local_pairs = versions.select(
         "ad_id",
-        F.lag("effective_status").over(w).alias("from_status"),
+        F.lag("effective_status").over(inside).alias("from_status"),
         F.col("effective_status").alias("to_status"),
-    ).where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
+    )
+    version = F.struct("updated_at", "effective_status")
+    slices = versions.groupBy("_part", "ad_id").agg(F.min(version).alias("_first"), F.max(version).alias("_last"))
+    across = Window.partitionBy("ad_id").orderBy("_part")
+    boundary_pairs = slices.select(
+        "ad_id",
+        F.lag("_last").over(across)["effective_status"].alias("from_status"),
+        F.col("_first")["effective_status"].alias("to_status"),
+    )
+    pairs = local_pairs.unionByName(boundary_pairs).where(
+        F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status"))
+    )
     return pairs.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("ad_id").alias("ads")
     )

@@ -79,3 +79,27 @@ def test_sample_is_reproducible_and_unbiased(spark):
 def test_status_transitions_law(spark):
     rows = jobs.status_transitions(spark, SF).collect()
     assert all(r["from_status"] != r["to_status"] and r["ads"] <= r["transitions"] for r in rows)
+
+
+def test_status_transitions_of_a_hot_ad_spread_over_ranges(spark):
+    """One ad holding most versions (made-up rows) gives the same transitions whatever the split."""
+    import datetime as dt
+
+    from adsight.operators.versions import status_transitions
+
+    statuses = ["ACTIVE", "PAUSED", "DISAPPROVED", "ACTIVE", "ACTIVE", "WITH_ISSUES"]
+    rows = [("hot", dt.datetime(2024, 1, 1) + dt.timedelta(minutes=i), statuses[(i * 7) % 6]) for i in range(3000)]
+    rows += [("cold", dt.datetime(2024, 1, 1), "PAUSED"), ("cold", dt.datetime(2024, 1, 2), "ACTIVE"),
+             ("cold", dt.datetime(2024, 1, 2), "PAUSED"), ("tied", None, "ACTIVE")]
+    ads = spark.createDataFrame(rows, "ad_id string, updated_at timestamp_ntz, effective_status string")
+
+    expected = collections.Counter()
+    ads_per_pair = collections.defaultdict(set)
+    versions = sorted({r for r in rows if r[1] is not None and r[2] is not None})
+    for prev, cur in zip(versions, versions[1:]):
+        if prev[0] == cur[0] and prev[2] != cur[2]:
+            expected[(prev[2], cur[2])] += 1
+            ads_per_pair[(prev[2], cur[2])].add(cur[0])
+    want = {(k[0], k[1], n, len(ads_per_pair[k])) for k, n in expected.items()}
+    for ranges in (1, 7, 32):
+        assert set(map(tuple, status_transitions(ads, ranges).collect())) == want
