@@ -346,8 +346,13 @@ def owner_report_export(spark: SparkSession, source: Source, as_of=None, days=No
     return refresh.export_by_owner(detail.review_report(tables, params), path)
 
 
+# Part of every stream's folder key: a change of a stream's plan or storage layout bumps it, so a new
+# layout never resumes from a checkpoint written by an older one.
+STREAM_LAYOUT = 2
+
+
 def _stream_dirs(spark: SparkSession, job: str, *key) -> tuple[str, str]:
-    base = f"{publish.work_root(spark)}/streams/{job}/{publish.stable_key(*key)}"
+    base = f"{publish.work_root(spark)}/streams/{job}/{publish.stable_key(STREAM_LAYOUT, *key)}"
     return f"{base}/table", f"{base}/checkpoint"
 
 

@@ -1,13 +1,20 @@
 """Structured Streaming versions of the reports: ad rows (or reviews) arrive as a file stream.
 
 Every query runs against a checkpoint, so a stopped query resumes where it left off without losing
-or repeating input rows. Appends go to a file sink, which commits each micro-batch exactly once.
-Count and current-state tables are kept by ``foreachBatch`` upserts that are idempotent: a
-micro-batch replayed after a failure rewrites the same values.
-
-The other eight tables are read as they stand (stream-static joins) and ``as_of`` is a fixed
-parameter, never the arrival clock. No watermark is set: a row arriving months after its update day
-must still count, so streaming state keeps one entry per count key (or per review id).
+or repeating input rows.
+
+Jobs that join ads to the other tables hand each micro-batch to ``foreachBatch`` and run the batch
+plan on it: the batch engine re-plans at run time (adaptive execution splits a hot account's rows
+across tasks, which a streaming plan does not) and the owner counts are pre-aggregated before the
+ownership join. Detail rows land in one folder per micro-batch; count tables are kept as published
+versions, each adding one micro-batch's counts to the previous version. A micro-batch whose version
+is already published is skipped on replay, so every micro-batch counts exactly once. The stored
+table itself is the state: no watermark is needed, and a row arriving months after its update day
+still adds to that day.
+
+The feedback parse needs no join and appends through the file sink, which commits each micro-batch
+exactly once. The other tables are read as they stand and ``as_of`` is a fixed parameter, never the
+arrival clock.
 """
 
 from __future__ import annotations
@@ -15,18 +22,18 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from adsight.functions.accounts import normalize_account_id
 from adsight.functions.feedback import parse_feedback
-from adsight.operators.counts import require_keys
+from adsight.operators.counts import require_keys, weighted_count
 from adsight.operators.versions import latest_versions
 from adsight.params import ReportParams
 from adsight.plans import detail
-from adsight.plans.scope import scoped_rows
+from adsight.plans.errors import owner_error_cells
 from adsight.schemas import ADS, DETAIL_SCHEMA, REVIEWS, TableSpec
 from adsight.sinks import publish
 
@@ -68,10 +75,31 @@ def feedback_labels(spark: SparkSession, ads_stream: DataFrame, out: str, checkp
 
 
 def ad_detail(spark: SparkSession, ads_stream: DataFrame, tables: dict[str, DataFrame], params: ReportParams, out: str, checkpoint: str) -> DataFrame:
-    """Append the detail rows of arriving ads, joined against the other tables as they stand."""
-    rows = detail.ad_detail({**tables, "ads": ads_stream}, params)
-    _append(rows, out, checkpoint)
-    return spark.read.schema(DETAIL_SCHEMA).parquet(out)
+    """Append the detail rows of arriving ads, joined against the other tables as they stand.
+
+    Each micro-batch writes its own folder ``batch=<id>``; a replayed micro-batch overwrites its
+    folder with the same rows, so no row is lost or repeated.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = detail.ad_detail({**tables, "ads": batch}, params)
+        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    run_batches(ads_stream, handle, checkpoint)
+    return read_batches(spark, out, DETAIL_SCHEMA)
+
+
+def run_batches(stream: DataFrame, handle, checkpoint: str) -> None:
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle).trigger(availableNow=True).start()
+    run_available(query)
+
+
+def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """All micro-batch folders under ``out`` as one table (empty before the first batch)."""
+    try:
+        return spark.read.schema(schema).parquet(f"{out}/batch=*")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def review_ingest(spark: SparkSession, reviews_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -118,21 +146,17 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def upsert_counts(table: VersionedTable, keys: Sequence[str]):
-    """``foreachBatch`` handler: replace the rows of the keys in the batch by their new totals."""
+def add_counts(table: VersionedTable, keys: Sequence[str], counts_of):
+    """``foreachBatch`` handler: add one micro-batch's counts to the stored count table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
             return
+        delta = counts_of(batch)
         current = table.current()
-        updates = batch.select(*table.schema.fieldNames())
         if current is not None:
-            cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-            kept = current.join(updates, cond, "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        table.publish_version(merged, batch_id)
+            delta = current.unionByName(delta).groupBy(*keys).agg(F.sum("ErrorCount").cast("bigint").alias("ErrorCount"))
+        table.publish_version(delta.select(*table.schema.fieldNames()), batch_id)
 
     return handle
 
@@ -141,17 +165,11 @@ def _count_stream(
     spark: SparkSession, ads_stream: DataFrame, tables: dict[str, DataFrame], params: ReportParams,
     keys: list[str], table: VersionedTable, checkpoint: str,
 ) -> DataFrame:
-    rows = scoped_rows({**tables, "ads": ads_stream}, params, errors_only=True, pictures=False, campaigns=False, ownership="rows")
-    rows = rows.withColumn("fad_ad_account_id", normalize_account_id(F.col("fad_ad_account_id")))
-    counts = require_keys(rows, keys).groupBy(*keys).agg(F.sum("weight").cast("bigint").alias("ErrorCount"))
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_counts(table, keys))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    def counts_of(batch: DataFrame) -> DataFrame:
+        cells = owner_error_cells({**tables, "ads": batch}, params)
+        return weighted_count(require_keys(cells, keys), keys)
+
+    run_batches(ads_stream, add_counts(table, keys, counts_of), checkpoint)
     return table.read()
 
 
@@ -188,11 +206,5 @@ def ads_upsert(spark: SparkSession, ads_stream: DataFrame, root: str, checkpoint
         merged = batch if current is None else current.unionByName(batch)
         table.publish_version(latest_versions(merged), batch_id)
 
-    query = (
-        ads_stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    run_batches(ads_stream, handle, checkpoint)
     return table.read()
