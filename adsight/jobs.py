@@ -39,6 +39,12 @@ def ad_detail(spark: SparkSession, source: Source, as_of: dt.date | str | None =
     return detail.ad_detail(tables, params)
 
 
+def ad_wide(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """All 81 prefixed columns of the joined tables for recent managed ads."""
+    tables, params = _setup(spark, source, as_of, days)
+    return detail.ad_wide(tables, params)
+
+
 def ad_feedback(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
     tables, params = _setup(spark, source, as_of, days)
     return detail.ad_feedback(tables, params)

@@ -25,6 +25,11 @@ from adsight.functions.owners import OWNER_ROLE, user_id, user_role
 AD_LEVEL = "AD"
 
 
+def with_prefix(df: DataFrame, prefix: str, columns: list[str] | None = None) -> DataFrame:
+    """Rename every column (or ``columns``, in that order) to ``<prefix>_<name>`` before a join."""
+    return df.select(*[F.col(c).alias(f"{prefix}_{c}") for c in (columns or df.columns)])
+
+
 def recent_ads(ads: DataFrame, cutoff: dt.date) -> DataFrame:
     """Ads created on or after ``cutoff``; no upper bound, NULL dates dropped.
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsight.functions.accounts import account_link, normalize_account_id
+from adsight.operators import enrich
 from adsight.operators.enrich import explode_weight
 from adsight.params import ReportParams
 from adsight.plans.scope import scoped_rows
-from adsight.schemas import DETAIL_COLUMNS, FEEDBACK_COLUMNS, REPORT_COLUMNS
+from adsight.schemas import CAMPAIGNS, DETAIL_COLUMNS, FEEDBACK_COLUMNS, REPORT_COLUMNS
 
 
 def ad_detail(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
@@ -52,6 +53,42 @@ def error_rows(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
     return explode_weight(rows).select(*REPORT_COLUMNS)
 
 
+# Campaign columns carried into the wide relation: all but the join key.
+WIDE_CAMPAIGN_COLUMNS = [c for c in CAMPAIGNS.columns if c != "campaign_id"]
+
+
+def ad_wide(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
+    """Every column of every joined table, prefixed by its table, for recent managed ads.
+
+    81 columns: 13 ``fad_`` (ads), 9 ``fa_`` (application ads), 16 ``facd_`` (creative
+    definitions), 19 ``fc_`` (application creatives), 11 ``far_`` (ad-level reviews), 10 ``fcd_``
+    (campaigns), then ``buid``, ``bid`` and ``business_manager_id``. All joins are materialised here
+    because each contributes columns; it is the relation the detail narrows to 14 columns.
+    """
+    ads = enrich.managed_ads(enrich.recent_ads(tables["ads"], params.cutoff), tables["accounts"])
+    fad = enrich.with_prefix(ads, "fad")
+    facd = enrich.with_prefix(tables["creative_details"], "facd")
+    fa = enrich.with_prefix(tables["app_ads"], "fa")
+    fc = enrich.with_prefix(tables["app_creatives"], "fc")
+    far = enrich.with_prefix(enrich.ad_reviews(tables["reviews"]), "far")
+    fcd = enrich.with_prefix(tables["campaigns"], "fcd", ["campaign_id", *WIDE_CAMPAIGN_COLUMNS])
+    own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"]).select(
+        F.col("ad_account_id").alias("_own_account"), "buid", "bid", "business_manager_id"
+    )
+    wide = (
+        fad.join(facd, F.col("fad_adcreative_id") == F.col("facd_adcreative_id"), "left")
+        .join(fa, F.col("fad_ad_id") == F.col("fa_ad_id"), "left")
+        .join(fc, F.col("fa_id") == F.col("fc_ad_id"), "left")
+        .join(far, F.col("fad_ad_id") == F.col("far_object_id"), "left")
+        .join(fcd, F.col("fad_campaign_id") == F.col("fcd_campaign_id"), "left")
+        .join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner")
+    )
+    return wide.select(
+        *fad.columns, *fa.columns, *facd.columns, *fc.columns, *far.columns,
+        *[f"fcd_{c}" for c in WIDE_CAMPAIGN_COLUMNS], "buid", "bid", "business_manager_id",
+    )
+
+
 def lookup_ad(detail: DataFrame, ad_id: str) -> DataFrame:
     """Detail rows of one ad by exact id; the empty string matches no real id."""
     return detail.where(F.col("fad_ad_id") == F.lit(str(ad_id)))

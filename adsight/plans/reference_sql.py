@@ -423,3 +423,29 @@ REPORT_REFRESH = " UNION ALL ".join(
         ("errors_by_owner", ERRORS_BY_OWNER),
     )
 )
+
+
+def _prefixed(alias: str, prefix: str, columns: list[str]) -> str:
+    return ", ".join(f"{alias}.{c} AS {prefix}_{c}" for c in columns)
+
+
+def _ad_wide() -> str:
+    from adsight.schemas import ADS, APP_ADS, APP_CREATIVES, CAMPAIGNS, CREATIVE_DETAILS, REVIEWS
+
+    campaign_columns = [c for c in CAMPAIGNS.columns if c != "campaign_id"]
+    return SCOPE + f"""
+SELECT {_prefixed("s", "fad", ADS.columns)}, {_prefixed("aa", "fa", APP_ADS.columns)},
+       {_prefixed("cd", "facd", CREATIVE_DETAILS.columns)}, {_prefixed("pic", "fc", APP_CREATIVES.columns)},
+       {_prefixed("rv", "far", REVIEWS.columns)}, {_prefixed("camp", "fcd", campaign_columns)},
+       ow.buid, ow.bid, ow.business_manager_id
+FROM in_scope s
+LEFT JOIN creative_details cd ON cd.adcreative_id = s.adcreative_id
+LEFT JOIN app_ads aa ON aa.ad_id = s.ad_id
+LEFT JOIN app_creatives pic ON pic.ad_id = aa.id
+LEFT JOIN (SELECT * FROM reviews WHERE level = 'AD') rv ON rv.object_id = s.ad_id
+LEFT JOIN campaigns camp ON camp.campaign_id = s.campaign_id
+LEFT JOIN ownership ow ON ow.ad_account_id = s.ad_account_id
+"""
+
+
+AD_WIDE = _ad_wide()

@@ -14,6 +14,7 @@ from conftest import data
 CASES = {
     "load_inputs": sql.LOAD_INPUTS,
     "ad_detail": sql.AD_DETAIL,
+    "ad_wide": sql.AD_WIDE,
     "ad_feedback": sql.AD_FEEDBACK,
     "review_report": sql.REVIEW_REPORT,
     "error_rows": sql.ERROR_ROWS,
