@@ -18,6 +18,7 @@ from adsight.plans import approx, detail, errors, inventory, quality, refresh
 from adsight.plans.scope import resolve_params
 from adsight.schemas import ADS, REVIEWS
 from adsight.sinks import publish, snapshot
+from adsight.sinks.current_state import CurrentState
 from adsight.sources import jdbc
 from adsight.sources.tables import Source, inputs_report, load_tables, table_path
 from adsight.streaming import jobs as streams
@@ -310,9 +311,17 @@ def owner_parse_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     return quality.owner_parse_outcomes(load_tables(spark, source))
 
 
-def latest_ad_versions(spark: SparkSession, source: Source) -> DataFrame:
-    """The current state of every ad: its version with the greatest updated_at."""
-    return versions.latest_versions(load_tables(spark, source, ["ads"])["ads"])
+def latest_ad_versions(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
+    """The current state of every ad, merged into the stored current-state table by ad_id.
+
+    The table under ``root`` (by default the session's work area, keyed by the source) keeps the
+    version with the greatest updated_at per ad across every merge; the merged table is returned.
+    """
+    ads = load_tables(spark, source, ["ads"])["ads"]
+    root = root or f"{publish.work_root(spark)}/current_ads/{publish.stable_key(source)}"
+    table = CurrentState(spark, root)
+    table.merge(ads, publish.new_run_id())
+    return table.read()
 
 
 def status_transitions(spark: SparkSession, source: Source) -> DataFrame:

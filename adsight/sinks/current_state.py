@@ -1,0 +1,78 @@
+"""A current-state table of ads, merged by ``ad_id`` and stored in hash buckets.
+
+Rows are spread over ``buckets`` hash buckets of ``ad_id``; each bucket lives in the folder of the
+version that last rewrote it, and a published manifest lists the folder of every bucket. A merge
+reads only the buckets its updates touch, keeps the latest version of each ad there, writes those
+buckets into a new version folder and then publishes a manifest that points untouched buckets at
+their old folders. Readers follow the newest manifest, so a failed merge leaves the previous state
+readable, and a merge never rewrites data it does not change.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adsight.operators.versions import latest_versions
+from adsight.schemas import ADS
+from adsight.sinks import publish
+
+DEFAULT_BUCKETS = 64
+
+_MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("path", T.StringType())])
+
+
+def bucket_of(ad_id, buckets: int):
+    return F.pmod(F.xxhash64(ad_id), F.lit(buckets)).cast("int")
+
+
+class CurrentState:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        self.spark, self.root, self.buckets = spark, root, buckets
+
+    def latest_version(self) -> str | None:
+        latest = publish.latest(self.spark, self.root)
+        return None if latest is None else latest.run_id
+
+    def manifest(self) -> dict[int, str]:
+        latest = publish.latest(self.spark, self.root)
+        if latest is None:
+            return {}
+        rows = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{latest.path}/_manifest").collect()
+        return {r["bucket"]: r["path"] for r in rows}
+
+    def read(self) -> DataFrame:
+        paths = list(self.manifest().values())
+        if not paths:
+            return self.spark.createDataFrame([], ADS.schema)
+        return self.spark.read.schema(ADS.schema).parquet(*paths)
+
+    def merge(self, updates: DataFrame, version_id: str, now: dt.datetime | None = None) -> None:
+        """Merge ad versions into the table as version ``version_id`` and publish it."""
+        now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        fresh = latest_versions(updates).withColumn("_bucket", bucket_of(F.col("ad_id"), self.buckets)).persist()
+        try:
+            touched = sorted(r["_bucket"] for r in fresh.select("_bucket").distinct().collect())
+            manifest = self.manifest()
+            old_paths = [manifest[b] for b in touched if b in manifest]
+            merged = fresh.drop("_bucket")
+            if old_paths:
+                merged = self.spark.read.schema(ADS.schema).parquet(*old_paths).unionByName(merged)
+            folder = publish.run_folder(self.root, version_id)
+            (
+                latest_versions(merged)
+                .withColumn("_bucket", bucket_of(F.col("ad_id"), self.buckets))
+                .write.mode("overwrite")
+                .partitionBy("_bucket")
+                .parquet(f"{folder}/data")
+            )
+        finally:
+            fresh.unpersist()
+        for b in touched:
+            manifest[b] = f"{folder}/data/_bucket={b}"
+        entries = self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA)
+        entries.coalesce(1).write.mode("overwrite").json(f"{folder}/_manifest")
+        publish.mark_published(self.spark, self.root, version_id, now, "")

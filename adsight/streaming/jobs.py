@@ -30,12 +30,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adsight.functions.feedback import parse_feedback
 from adsight.operators.counts import require_keys, weighted_count
-from adsight.operators.versions import latest_versions
 from adsight.params import ReportParams
 from adsight.plans import detail
 from adsight.plans.errors import owner_error_cells
 from adsight.schemas import ADS, DETAIL_SCHEMA, REVIEWS, TableSpec
 from adsight.sinks import publish
+from adsight.sinks.current_state import CurrentState
 
 
 def read_stream(spark: SparkSession, path: str, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -194,17 +194,18 @@ def daily_errors(spark, ads_stream, tables, params, root: str, checkpoint: str)
 def ads_upsert(spark: SparkSession, ads_stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Merge streamed ad versions into a current-state table: the latest version per ad wins.
 
-    Merging is the same associative maximum as ``latest_versions``, so replaying a batch, or
-    receiving an older version after a newer one, changes nothing.
+    Each micro-batch rewrites only the hash buckets of the ads it carries. Merging is the same
+    associative maximum as ``latest_versions``, so an older version arriving after a newer one
+    changes nothing, and a micro-batch whose version is already published is skipped on replay.
     """
-    table = VersionedTable(spark, root, ADS.schema)
+    table = CurrentState(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
+        version = _version_id(batch_id)
+        latest = table.latest_version()
+        if latest is not None and latest >= version:
             return
-        current = table.current()
-        merged = batch if current is None else current.unionByName(batch)
-        table.publish_version(latest_versions(merged), batch_id)
+        table.merge(batch, version)
 
     run_batches(ads_stream, handle, checkpoint)
     return table.read()

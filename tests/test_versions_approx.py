@@ -103,3 +103,26 @@ def test_status_transitions_of_a_hot_ad_spread_over_ranges(spark):
     want = {(k[0], k[1], n, len(ads_per_pair[k])) for k, n in expected.items()}
     for ranges in (1, 7, 32):
         assert set(map(tuple, status_transitions(ads, ranges).collect())) == want
+
+
+def test_current_state_rewrites_only_touched_buckets(spark, scratch):
+    import os
+    import tempfile
+
+    from adsight.sinks.current_state import CurrentState
+
+    ads = spark.read.schema(ADS.schema).parquet(f"{SF}/ads.parquet")
+    table = CurrentState(spark, tempfile.mkdtemp(prefix="state-", dir=scratch), buckets=16)
+    table.merge(ads, "000000000001")
+    first = table.manifest()
+    assert len(first) == 16
+    few = ads.where(F.col("ad_id").isin([r[0] for r in ads.select("ad_id").distinct().limit(3).collect()]))
+    table.merge(few, "000000000002")
+    second = table.manifest()
+    changed = {b for b in second if second[b] != first[b]}
+    assert 1 <= len(changed) <= 3
+    assert all(os.path.basename(os.path.dirname(os.path.dirname(second[b]))) == "000000000002" for b in changed)
+    key = ["ad_id", "updated_at"]
+    got = collections.Counter(map(tuple, table.read().select(*key).collect()))
+    want = collections.Counter(map(tuple, latest_versions(ads).select(*key).collect()))
+    assert got == want
