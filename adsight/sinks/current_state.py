@@ -62,9 +62,12 @@ class CurrentState:
             if old_paths:
                 merged = self.spark.read.schema(ADS.schema).parquet(*old_paths).unionByName(merged)
             folder = publish.run_folder(self.root, version_id)
+            # After deduplication each ad is one row, so buckets are balanced; one task per bucket
+            # writes one file per bucket.
             (
                 latest_versions(merged)
                 .withColumn("_bucket", bucket_of(F.col("ad_id"), self.buckets))
+                .repartition("_bucket")
                 .write.mode("overwrite")
                 .partitionBy("_bucket")
                 .parquet(f"{folder}/data")
