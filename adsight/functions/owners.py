@@ -16,12 +16,6 @@ from adsight.functions.json_text import is_json_string, single_document
 OWNER_ROLE = "owner"
 
 
-def first_user(business_user_ids: Column) -> Column:
-    """The first element of a strictly valid JSON array, as a variant; NULL otherwise."""
-    doc = single_document(business_user_ids, "variant")
-    return F.when(F.schema_of_variant(doc).startswith("ARRAY"), F.try_variant_get(doc, "$[0]", "variant"))
-
-
 def user_role(user: Column) -> Column:
     role = F.try_variant_get(user, "$.role", "variant")
     return F.when(is_json_string(role), role.cast("string"))

@@ -20,14 +20,6 @@ A2_KEYS = ["fad_updated_at", "buid", "fad_ad_account_id", "Error"]
 A3_KEYS = ["buid", "fad_ad_account_id"]
 A4_KEYS = ["buid"]
 
-GRAINS = {
-    "owner_account_label": A1_KEYS,
-    "day_owner_account_label": A2_KEYS,
-    "owner_account": A3_KEYS,
-    "owner": A4_KEYS,
-}
-
-
 def owner_error_cells(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
     """Error rows with a known owner at the finest count grain, as weights.
 

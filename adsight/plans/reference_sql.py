@@ -378,8 +378,6 @@ FROM ({parse_feedback_sql("ads", "ad_review_feedback")}) parsed
 WHERE ad_review_feedback IS NOT NULL AND "Error" IS NULL
 """
 
-LATEST_AD_VERSIONS_KEYS = "SELECT ad_id, max(updated_at) AS updated_at FROM ads GROUP BY ad_id"
-
 STATUS_TRANSITIONS = """
 SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT ad_id) AS ads FROM (
   SELECT ad_id, effective_status AS to_status,
