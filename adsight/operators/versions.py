@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsight.schemas import ADS
+from adsight.sinks.publish import ensure_checkpoint_dir
 
 _VERSION = "_version"
 
@@ -36,16 +37,22 @@ def status_transitions(ads: DataFrame, ranges: int | None = None) -> DataFrame:
     found inside each partition; for the first version of an ad in a partition, the predecessor is
     the last version of that ad in the nearest earlier partition, found from one summary row per
     (partition, ad).
+
+    Both steps must see the same partition of every version, while range bounds come from a sample
+    whose rows arrive in no fixed order. The assignment is therefore checkpointed once (a reliable
+    checkpoint, so a lost executor cannot change it) and both steps read it.
     """
     spark = ads.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["ad_id", "updated_at", "effective_status"]
+    ensure_checkpoint_dir(spark)
     versions = (
         ads.where(F.col("updated_at").isNotNull() & F.col("effective_status").isNotNull())
         .select(*order)
         .distinct()
         .repartitionByRange(ranges, *order)
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     inside = Window.partitionBy("_part", "ad_id").orderBy("updated_at", "effective_status")
     local_pairs = versions.select(

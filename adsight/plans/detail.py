@@ -65,8 +65,7 @@ def ad_wide(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
     (campaigns), then ``buid``, ``bid`` and ``business_manager_id``. All joins are materialised here
     because each contributes columns; it is the relation the detail narrows to 14 columns.
     """
-    ads = enrich.managed_ads(enrich.recent_ads(tables["ads"], params.cutoff), tables["accounts"])
-    fad = enrich.with_prefix(ads, "fad")
+    fad = enrich.with_prefix(enrich.recent_ads(tables["ads"], params.cutoff), "fad")
     facd = enrich.with_prefix(tables["creative_details"], "facd")
     fa = enrich.with_prefix(tables["app_ads"], "fa")
     fc = enrich.with_prefix(tables["app_creatives"], "fc")
@@ -75,13 +74,14 @@ def ad_wide(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
     own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"]).select(
         F.col("ad_account_id").alias("_own_account"), "buid", "bid", "business_manager_id"
     )
+    # The inner join with ownership rows is also the managed-account filter (see scope.py).
     wide = (
-        fad.join(facd, F.col("fad_adcreative_id") == F.col("facd_adcreative_id"), "left")
+        fad.join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner")
+        .join(facd, F.col("fad_adcreative_id") == F.col("facd_adcreative_id"), "left")
         .join(fa, F.col("fad_ad_id") == F.col("fa_ad_id"), "left")
         .join(fc, F.col("fa_id") == F.col("fc_ad_id"), "left")
         .join(far, F.col("fad_ad_id") == F.col("far_object_id"), "left")
         .join(fcd, F.col("fad_campaign_id") == F.col("fcd_campaign_id"), "left")
-        .join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner")
     )
     return wide.select(
         *fad.columns, *fa.columns, *facd.columns, *fc.columns, *far.columns,

@@ -46,16 +46,17 @@ def resolve_params(tables: dict[str, DataFrame], params: ReportParams | None) ->
     return params.with_as_of(newest)
 
 
-def scoped_ads(tables: dict[str, DataFrame], params: ReportParams, row_ids: bool = False) -> DataFrame:
-    """Ads created within the look-back whose account is managed, renamed to ``fad_*``.
+def scoped_ads(tables: dict[str, DataFrame], params: ReportParams, row_ids: bool = False, managed: bool = True) -> DataFrame:
+    """Ads created within the look-back, renamed to ``fad_*``; with ``managed``, only managed accounts.
 
     ``row_ids`` adds ``_row_id``, assigned in the scan stage right after the date filter, so it is
     the same on every run over the same input files.
     """
-    recent = enrich.recent_ads(tables["ads"], params.cutoff)
+    ads = enrich.recent_ads(tables["ads"], params.cutoff)
     if row_ids:
-        recent = recent.withColumn("_row_id", F.monotonically_increasing_id())
-    ads = enrich.managed_ads(recent, tables["accounts"])
+        ads = ads.withColumn("_row_id", F.monotonically_increasing_id())
+    if managed:
+        ads = enrich.managed_ads(ads, tables["accounts"])
     return ads.select(
         *[F.col(src).alias(dst) for src, dst in AD_FIELDS.items()],
         F.to_date(F.col("updated_at")).alias("fad_updated_at"),
@@ -80,16 +81,35 @@ def scoped_rows(
     ``fc_picture`` / ``fcd_objective``) or fold their match count into the weight.
     ``ownership``: ``"rows"`` joins every account, manager and owner match (adding ``buid``,
     ``bid``, ``business_manager_id``), ``"count"`` folds their number into the weight, and
-    ``"none"`` leaves it for the caller (who must then join ownership rows to stay exact).
+    ``"none"`` leaves it, and the managed-account filter, to the caller, who must inner-join the
+    ownership rows to stay exact.
     ``errors_only`` keeps rows whose parsed label is not NULL, before any join.
     """
-    rows = scoped_ads(tables, params, row_ids=row_ids)
+    # The managed-account filter and the ownership join share one key. Every managed ad has at
+    # least one accounts row, so an inner join with the ownership rows (or with their count per
+    # account) is exactly the filter followed by the left joins through accounts, managers and
+    # owners: one join on the account id instead of two. With ``ownership="none"`` the caller's
+    # inner join with ownership rows applies the filter.
+    rows = scoped_ads(tables, params, row_ids=row_ids, managed=False)
     if feedback or errors_only:
         rows = parse_feedback(rows, "fad_ad_review_feedback")
     if errors_only:
         rows = rows.where(F.col("Error").isNotNull())
 
-    weights = ["_n_creatives", "_n_reviews"]
+    weights = []
+    if ownership == "rows":
+        own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"])
+        own = own.select(F.col("ad_account_id").alias("_own_account"), "buid", "bid", "business_manager_id")
+        rows = rows.join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner").drop("_own_account")
+    elif ownership == "count":
+        own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"])
+        own = enrich.match_counts(own, "ad_account_id", "_n_owners").withColumnRenamed("ad_account_id", "_own_account")
+        rows = rows.join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner").drop("_own_account")
+        weights.append("_n_owners")
+    elif ownership != "none":
+        raise ValueError(f"unknown ownership mode {ownership!r}")
+
+    weights += ["_n_creatives", "_n_reviews"]
     rows = rows.join(
         enrich.creative_matches(tables["creative_details"]),
         F.col("fad_adcreative_id") == F.col("adcreative_id"),
@@ -114,18 +134,4 @@ def scoped_rows(
         rows = rows.join(camp, F.col("fad_campaign_id") == F.col("campaign_id"), "left").drop("campaign_id")
         weights.append("_n_campaigns")
 
-    if ownership == "rows":
-        # Every remaining ad has at least one accounts row (the managed-account filter), so the
-        # inner join keeps exactly the rows of the left join through accounts, managers, owners.
-        own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"])
-        own = own.select(F.col("ad_account_id").alias("_own_account"), "buid", "bid", "business_manager_id")
-        rows = rows.join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner").drop("_own_account")
-    elif ownership == "count":
-        own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"])
-        own = enrich.match_counts(own, "ad_account_id", "_n_owners").withColumnRenamed("ad_account_id", "_own_account")
-        rows = rows.join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner").drop("_own_account")
-        weights.append("_n_owners")
-    elif ownership != "none":
-        raise ValueError(f"unknown ownership mode {ownership!r}")
-
     return rows.withColumn("weight", enrich.weight_of(*weights)).drop(*weights)

@@ -43,6 +43,12 @@ def work_root(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/{WORK_SUBDIR}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: keep the cluster's folder, else use the work area."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/checkpoints")
+
+
 def stable_key(*parts: object) -> str:
     """A short, stable folder name for a parameter combination."""
     return hashlib.sha1("|".join(str(p) for p in parts).encode("utf-8")).hexdigest()[:16]
