@@ -18,7 +18,7 @@ from adsight.plans import approx, detail, errors, inventory, quality, refresh
 from adsight.plans.scope import resolve_params
 from adsight.schemas import ADS, REVIEWS
 from adsight.sinks import publish, snapshot
-from adsight.sinks.current_state import CurrentState
+from adsight.sinks.bucketed import current_ads
 from adsight.sources import jdbc
 from adsight.sources.tables import Source, inputs_report, load_tables, table_path
 from adsight.streaming import jobs as streams
@@ -319,7 +319,7 @@ def latest_ad_versions(spark: SparkSession, source: Source, root: str | None = N
     """
     ads = load_tables(spark, source, ["ads"])["ads"]
     root = root or f"{publish.work_root(spark)}/current_ads/{publish.stable_key(source)}"
-    table = CurrentState(spark, root)
+    table = current_ads(spark, root)
     table.merge(ads, publish.new_run_id())
     return table.read()
 

@@ -6,9 +6,10 @@ or repeating input rows.
 Jobs that join ads to the other tables hand each micro-batch to ``foreachBatch`` and run the batch
 plan on it: the batch engine re-plans at run time (adaptive execution splits a hot account's rows
 across tasks, which a streaming plan does not) and the owner counts are pre-aggregated before the
-ownership join. Detail rows land in one folder per micro-batch; count tables are kept as published
-versions, each adding one micro-batch's counts to the previous version. A micro-batch whose version
-is already published is skipped on replay, so every micro-batch counts exactly once. The stored
+ownership join. Detail rows land in one folder per micro-batch; count tables are bucketed tables
+(``adsight.sinks.bucketed``) to which each micro-batch adds its counts as a new published version,
+rewriting only the buckets it touches. A micro-batch whose version is already published is skipped
+on replay, so every micro-batch counts exactly once. The stored
 table itself is the state: no watermark is needed, and a row arriving months after its update day
 still adds to that day.
 
@@ -19,8 +20,6 @@ arrival clock.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +32,8 @@ from adsight.operators.counts import require_keys, weighted_count
 from adsight.params import ReportParams
 from adsight.plans import detail
 from adsight.plans.errors import owner_error_cells
-from adsight.schemas import ADS, DETAIL_SCHEMA, REVIEWS, TableSpec
-from adsight.sinks import publish
-from adsight.sinks.current_state import CurrentState
+from adsight.schemas import DETAIL_SCHEMA, REVIEWS, TableSpec
+from adsight.sinks.bucketed import BucketedTable, current_ads, summed_counts
 
 
 def read_stream(spark: SparkSession, path: str, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -108,68 +106,33 @@ def review_ingest(spark: SparkSession, reviews_stream: DataFrame, out: str, chec
     return spark.read.schema(REVIEWS.schema).parquet(out)
 
 
-class VersionedTable:
-    """A small table kept as published versions under ``root`` (see ``adsight.sinks.publish``)."""
-
-    def __init__(self, spark: SparkSession, root: str, schema):
-        self.spark, self.root, self.schema = spark, root, schema
-
-    def current(self) -> DataFrame | None:
-        latest = publish.latest(self.spark, self.root)
-        if latest is None:
-            return None
-        return self.spark.read.schema(self.schema).parquet(latest.path)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """True when the version of ``batch_id`` is already published (a replayed batch)."""
-        latest = publish.latest(self.spark, self.root)
-        return latest is not None and latest.run_id >= _version_id(batch_id)
-
-    def publish_version(self, df: DataFrame, batch_id: int) -> None:
-        """Write the table version of ``batch_id`` into its own folder, then publish it."""
-        run_id = _version_id(batch_id)
-        df.write.mode("overwrite").parquet(publish.run_folder(self.root, run_id))
-        publish.mark_published(self.spark, self.root, run_id, _now(), "")
-
-    def read(self) -> DataFrame:
-        current = self.current()
-        if current is None:
-            return self.spark.createDataFrame([], self.schema)
-        return current
-
-
 def _version_id(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
-def add_counts(table: VersionedTable, keys: Sequence[str], counts_of):
+def add_counts(table: BucketedTable, counts_of):
     """``foreachBatch`` handler: add one micro-batch's counts to the stored count table."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
+        version = _version_id(batch_id)
+        latest = table.latest_version()
+        if latest is not None and latest >= version:
             return
-        delta = counts_of(batch)
-        current = table.current()
-        if current is not None:
-            delta = current.unionByName(delta).groupBy(*keys).agg(F.sum("ErrorCount").cast("bigint").alias("ErrorCount"))
-        table.publish_version(delta.select(*table.schema.fieldNames()), batch_id)
+        table.merge(counts_of(batch), version)
 
     return handle
 
 
 def _count_stream(
     spark: SparkSession, ads_stream: DataFrame, tables: dict[str, DataFrame], params: ReportParams,
-    keys: list[str], table: VersionedTable, checkpoint: str,
+    keys: list[str], schema: T.StructType, root: str, checkpoint: str,
 ) -> DataFrame:
     def counts_of(batch: DataFrame) -> DataFrame:
         cells = owner_error_cells({**tables, "ads": batch}, params)
         return weighted_count(require_keys(cells, keys), keys)
 
-    run_batches(ads_stream, add_counts(table, keys, counts_of), checkpoint)
+    table = summed_counts(spark, root, schema, keys)
+    run_batches(ads_stream, add_counts(table, counts_of), checkpoint)
     return table.read()
 
 
@@ -177,7 +140,7 @@ def error_counts(spark, ads_stream, tables, params, root: str, checkpoint: str)
     """Owner, account and label error counts kept current while ads rows stream in."""
     keys = ["buid", "fad_ad_account_id", "Error"]
     schema = T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField("ErrorCount", T.LongType())])
-    return _count_stream(spark, ads_stream, tables, params, keys, VersionedTable(spark, root, schema), checkpoint)
+    return _count_stream(spark, ads_stream, tables, params, keys, schema, root, checkpoint)
 
 
 def daily_errors(spark, ads_stream, tables, params, root: str, checkpoint: str) -> DataFrame:
@@ -188,7 +151,7 @@ def daily_errors(spark, ads_stream, tables, params, root: str, checkpoint: str)
         + [T.StructField(k, T.StringType()) for k in keys[1:]]
         + [T.StructField("ErrorCount", T.LongType())]
     )
-    return _count_stream(spark, ads_stream, tables, params, keys, VersionedTable(spark, root, schema), checkpoint)
+    return _count_stream(spark, ads_stream, tables, params, keys, schema, root, checkpoint)
 
 
 def ads_upsert(spark: SparkSession, ads_stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
@@ -198,7 +161,7 @@ def ads_upsert(spark: SparkSession, ads_stream: DataFrame, root: str, checkpoint
     associative maximum as ``latest_versions``, so an older version arriving after a newer one
     changes nothing, and a micro-batch whose version is already published is skipped on replay.
     """
-    table = CurrentState(spark, root)
+    table = current_ads(spark, root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = _version_id(batch_id)

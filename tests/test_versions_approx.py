@@ -109,10 +109,10 @@ def test_current_state_rewrites_only_touched_buckets(spark, scratch):
     import os
     import tempfile
 
-    from adsight.sinks.current_state import CurrentState
+    from adsight.sinks.bucketed import current_ads
 
     ads = spark.read.schema(ADS.schema).parquet(f"{SF}/ads.parquet")
-    table = CurrentState(spark, tempfile.mkdtemp(prefix="state-", dir=scratch), buckets=16)
+    table = current_ads(spark, tempfile.mkdtemp(prefix="state-", dir=scratch), buckets=16)
     table.merge(ads, "000000000001")
     first = table.manifest()
     assert len(first) == 16
