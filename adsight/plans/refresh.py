@@ -74,15 +74,48 @@ def published_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(counts, schema)
 
 
-def export_by_owner(report: DataFrame, path: str) -> DataFrame:
-    """Write report rows with an owner into one partition per ``buid``.
+_OWNER_MANIFEST = T.StructType([T.StructField("buid", T.StringType()), T.StructField("run", T.StringType())])
 
-    Dynamic partition overwrite replaces only the owners present in this run; the job commit moves
-    the new partitions into place, so nothing is visible before every task has succeeded.
-    Returns the written rows, read back from the owners of this run.
+
+def _export_schema(report: DataFrame) -> T.StructType:
+    return T.StructType([*report.schema.fields, T.StructField("run", T.StringType())])
+
+
+def export_by_owner(report: DataFrame, path: str, now: dt.datetime | None = None) -> DataFrame:
+    """Write report rows with an owner into one partition per ``buid`` and publish them.
+
+    Each run appends ``runs/run=<id>/buid=<owner>`` folders and then publishes a manifest naming,
+    for every owner, the run that holds its current rows: this run's owners point at this run and
+    every other owner keeps its earlier run. Readers follow the newest manifest
+    (``read_owner_export``), so an owner's partition is replaced only once all writes succeeded, and
+    nothing is ever deleted. Returns the rows written by this run.
+    """
+    spark = report.sparkSession
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_id = publish.new_run_id(now)
+    rows = report.where(F.col("buid").isNotNull()).withColumn("run", F.lit(run_id))
+    rows.write.mode("append").partitionBy("run", "buid").parquet(f"{path}/runs")
+
+    owners = spark.read.schema(_export_schema(report)).parquet(f"{path}/runs").where(F.col("run") == run_id)
+    manifest = owners.select("buid", "run").distinct()
+    current = publish.latest(spark, f"{path}/manifests")
+    if current is not None:
+        kept = spark.read.schema(_OWNER_MANIFEST).parquet(current.path)
+        manifest = kept.join(manifest.select("buid"), "buid", "left_anti").unionByName(manifest)
+    folder = publish.attempt_folder(f"{path}/manifests", run_id)
+    manifest.write.mode("errorifexists").parquet(folder)
+    publish.mark_published(spark, f"{path}/manifests", run_id, now, "", path=folder)
+    return owners.select(*REPORT_COLUMNS)
+
+
+def read_owner_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The current export: for each owner, the rows of the run the newest manifest names.
+
+    The semi join on the partition columns lets dynamic partition pruning skip every other folder.
     """
-    rows = report.where(F.col("buid").isNotNull())
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("buid").parquet(path)
-    written = report.sparkSession.read.schema(rows.schema).parquet(path)
-    owners = rows.select(F.col("buid").alias("_owner")).distinct()
-    return written.join(owners, written["buid"] == owners["_owner"], "left_semi").select(*REPORT_COLUMNS)
+    current = publish.latest(spark, f"{path}/manifests")
+    if current is None:
+        return spark.createDataFrame([], schema)
+    manifest = spark.read.schema(_OWNER_MANIFEST).parquet(current.path)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(f"{path}/runs")
+    return rows.join(manifest, ["buid", "run"], "left_semi").select(*schema.fieldNames())

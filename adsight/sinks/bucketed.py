@@ -6,7 +6,8 @@ merge combines the updates with the stored rows of only the buckets they touch (
 rows to one per key: the latest version of an ad, or the summed count of a count key), writes those
 buckets into a new version folder and then publishes a manifest that points untouched buckets at
 their old folders. Readers follow the newest manifest, so a failed merge leaves the previous state
-readable, and a merge never rewrites data it does not change.
+readable, and a merge never rewrites data it does not change. Every attempt writes into a fresh
+folder, so nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ class BucketedTable:
             merged = fresh.select(*columns)
             if old_paths:
                 merged = self.spark.read.schema(self.schema).parquet(*old_paths).unionByName(merged)
-            folder = publish.run_folder(self.root, version_id)
+            folder = publish.attempt_folder(self.root, version_id)
             # After combining, each key is one row, so buckets are balanced; one task per bucket
             # writes one file per bucket.
             (
@@ -80,7 +81,7 @@ class BucketedTable:
                 .select(*columns)
                 .withColumn("_bucket", self.bucket())
                 .repartition("_bucket")
-                .write.mode("overwrite")
+                .write.mode("errorifexists")
                 .partitionBy("_bucket")
                 .parquet(f"{folder}/data")
             )
@@ -89,8 +90,8 @@ class BucketedTable:
         for b in touched:
             manifest[b] = f"{folder}/data/_bucket={b}"
         entries = self.spark.createDataFrame(sorted(manifest.items()), _MANIFEST_SCHEMA)
-        entries.coalesce(1).write.mode("overwrite").json(f"{folder}/_manifest")
-        publish.mark_published(self.spark, self.root, version_id, now, "")
+        entries.coalesce(1).write.mode("errorifexists").json(f"{folder}/_manifest")
+        publish.mark_published(self.spark, self.root, version_id, now, "", path=folder)
 
 
 def current_ads(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:

@@ -79,18 +79,45 @@ def latest(spark: SparkSession, root: str) -> Published | None:
     return Published(row["run_id"], row["path"], row["built_at"], row["key"])
 
 
+def _pointers(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_POINTER_SCHEMA).json(f"{root}/_published/*")
+    except AnalysisException:
+        return None
+
+
+def is_published(spark: SparkSession, root: str, run_id: str) -> bool:
+    pointers = _pointers(spark, root)
+    return pointers is not None and not pointers.where(pointers["run_id"] == run_id).isEmpty()
+
+
+def published_paths(spark: SparkSession, root: str) -> list[str]:
+    """Folders of every published run under ``root``, in run order."""
+    pointers = _pointers(spark, root)
+    if pointers is None:
+        return []
+    return [r["path"] for r in pointers.orderBy("run_id").select("path").collect()]
+
+
 def run_folder(root: str, run_id: str) -> str:
     return f"{root}/runs/{run_id}"
 
 
-def mark_published(spark: SparkSession, root: str, run_id: str, built_at: dt.datetime, key: str = "") -> Published:
-    """Add the pointer of a run whose tables are all written."""
-    path = run_folder(root, run_id)
+def mark_published(
+    spark: SparkSession, root: str, run_id: str, built_at: dt.datetime, key: str = "", path: str | None = None
+) -> Published:
+    """Add the pointer of a run whose tables are all written (under ``path``, by default its run folder)."""
+    path = path or run_folder(root, run_id)
     pointer = spark.createDataFrame([(run_id, path, built_at, key)], _POINTER_SCHEMA)
     pointer.coalesce(1).write.mode("errorifexists").json(f"{root}/_published/{run_id}")
     return Published(run_id, path, built_at, key)
 
 
+def attempt_folder(root: str, run_id: str) -> str:
+    """A fresh folder for one attempt at writing ``run_id``; a retried attempt never reuses it."""
+    return run_folder(root, f"{run_id}-{uuid.uuid4().hex[:8]}")
+
+
 def write_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> None:
     """Write each table to ``folder/<name>``; any failure raises before anything is published."""
     for name, df in tables.items():

@@ -20,8 +20,8 @@ arrival clock.
 
 from __future__ import annotations
 
+import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +33,7 @@ from adsight.params import ReportParams
 from adsight.plans import detail
 from adsight.plans.errors import owner_error_cells
 from adsight.schemas import DETAIL_SCHEMA, REVIEWS, TableSpec
+from adsight.sinks import publish
 from adsight.sinks.bucketed import BucketedTable, current_ads, summed_counts
 
 
@@ -75,16 +76,20 @@ def feedback_labels(spark: SparkSession, ads_stream: DataFrame, out: str, checkp
 def ad_detail(spark: SparkSession, ads_stream: DataFrame, tables: dict[str, DataFrame], params: ReportParams, out: str, checkpoint: str) -> DataFrame:
     """Append the detail rows of arriving ads, joined against the other tables as they stand.
 
-    Each micro-batch writes its own folder ``batch=<id>``; a replayed micro-batch overwrites its
-    folder with the same rows, so no row is lost or repeated.
+    Each attempt at a micro-batch writes a fresh folder and then publishes it under the batch id; a
+    micro-batch already published is skipped on replay, so no row is lost or repeated.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = detail.ad_detail({**tables, "ads": batch}, params)
-        rows.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        version = _version_id(batch_id)
+        if publish.is_published(spark, out, version):
+            return
+        folder = publish.attempt_folder(out, version)
+        detail.ad_detail({**tables, "ads": batch}, params).write.mode("errorifexists").parquet(folder)
+        publish.mark_published(spark, out, version, _now(), "", path=folder)
 
     run_batches(ads_stream, handle, checkpoint)
-    return read_batches(spark, out, DETAIL_SCHEMA)
+    return read_published(spark, out, DETAIL_SCHEMA)
 
 
 def run_batches(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -92,12 +97,16 @@ def run_batches(stream: DataFrame, handle, checkpoint: str) -> None:
     run_available(query)
 
 
-def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch folders under ``out`` as one table (empty before the first batch)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{out}/batch=*")
-    except AnalysisException:
+def read_published(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """The rows of every published micro-batch under ``out`` (empty before the first one).
+
+    Attempt folders are found through the published pointers, so an unpublished attempt is never
+    read. The pointer table has one small row per micro-batch.
+    """
+    paths = publish.published_paths(spark, out)
+    if not paths:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def review_ingest(spark: SparkSession, reviews_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -110,6 +119,10 @@ def _version_id(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def add_counts(table: BucketedTable, counts_of):
     """``foreachBatch`` handler: add one micro-batch's counts to the stored count table."""
 

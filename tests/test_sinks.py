@@ -82,13 +82,28 @@ def test_report_refresh_publishes_nine_tables(spark, scratch):
 
 
 def test_owner_export_partitions(spark, scratch):
+    from adsight.plans.refresh import read_owner_export
+
     path = os.path.join(tempfile.mkdtemp(prefix="export-", dir=scratch), "owners")
     written = jobs.owner_report_export(spark, SF, as_of=AS_OF, path=path)
     report = jobs.review_report(spark, SF, as_of=AS_OF).where("buid IS NOT NULL")
     assert _bag(written) == _bag(report)
-    folders = {name for name in os.listdir(path) if name.startswith("buid=")}
+    runs = os.listdir(os.path.join(path, "runs"))
+    assert len([r for r in runs if r.startswith("run=")]) == 1
+    run_dir = os.path.join(path, "runs", [r for r in runs if r.startswith("run=")][0])
+    folders = {name for name in os.listdir(run_dir) if name.startswith("buid=")}
     assert folders == {f"buid={r[0]}" for r in report.select("buid").distinct().collect()}
 
+    # A later run over fewer owners replaces only their partitions; the others stay readable.
+    one_owner = sorted(r[0] for r in report.select("buid").distinct().collect())[0]
+    smaller = jobs.review_report(spark, SF, as_of=AS_OF).where(f"buid = '{one_owner}' AND Error IS NOT NULL")
+    from adsight.plans.refresh import export_by_owner
+
+    export_by_owner(smaller, path)
+    current = read_owner_export(spark, path, report.schema)
+    expected = _bag(report.where(f"buid <> '{one_owner}'")) + _bag(smaller)
+    assert _bag(current) == expected
+
 
 def test_database_failure_raises(spark):
     from adsight.sources.jdbc import read_jdbc

@@ -121,7 +121,7 @@ def test_current_state_rewrites_only_touched_buckets(spark, scratch):
     second = table.manifest()
     changed = {b for b in second if second[b] != first[b]}
     assert 1 <= len(changed) <= 3
-    assert all(os.path.basename(os.path.dirname(os.path.dirname(second[b]))) == "000000000002" for b in changed)
+    assert all(os.path.basename(os.path.dirname(os.path.dirname(second[b]))).startswith("000000000002-") for b in changed)
     key = ["ad_id", "updated_at"]
     got = collections.Counter(map(tuple, table.read().select(*key).collect()))
     want = collections.Counter(map(tuple, latest_versions(ads).select(*key).collect()))
