@@ -116,6 +116,12 @@ def rolling_errors_by_owner(spark: SparkSession, source: Source, as_of=None, day
     return errors.rolling_errors_by_owner(tables, params)
 
 
+def weekly_errors_by_owner(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows and distinct labelled ads per owner and week of the update day."""
+    tables, params = _setup(spark, source, as_of, days)
+    return errors.weekly_errors_by_owner(tables, params)
+
+
 def errors_by_label(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_label(tables, params)

@@ -127,6 +127,20 @@ def rolling_errors_by_owner(tables, params, days: int = 7) -> DataFrame:
     return daily.select("buid", "fad_updated_at", "errors", F.sum("errors").over(w).cast("bigint").alias("errors_7d"))
 
 
+def weekly_errors_by_owner(tables, params) -> DataFrame:
+    """Per owner and week (starting Monday) of the update day: error rows and distinct labelled ads.
+
+    Shows whether an owner's review problems grow or shrink; rows without an update day or owner
+    are left out, as in the daily counts.
+    """
+    rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=False, ownership="rows")
+    rows = rows.where(F.col("buid").isNotNull() & F.col("fad_updated_at").isNotNull())
+    week = F.to_date(F.date_trunc("week", F.col("fad_updated_at")))
+    return rows.groupBy("buid", week.alias("week")).agg(
+        F.sum("weight").cast("bigint").alias("error_rows"), F.count_distinct("fad_ad_id").alias("ads")
+    )
+
+
 def errors_by_label(tables, params) -> DataFrame:
     """Error rows and distinct ads per label, owners and accounts ignored."""
     rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=False, ownership="count")

@@ -190,6 +190,12 @@ FROM daily d JOIN daily p ON p.buid = d.buid AND p.fad_updated_at BETWEEN d.fad_
 GROUP BY d.buid, d.fad_updated_at, d.errors
 """
 
+WEEKLY_ERRORS_BY_OWNER = SCOPE + """
+SELECT buid, CAST(date_trunc('week', fad_updated_at) AS DATE) AS week, count(*) AS error_rows,
+       count(DISTINCT fad_ad_id) AS ads
+FROM linked WHERE "Error" IS NOT NULL AND buid IS NOT NULL AND fad_updated_at IS NOT NULL GROUP BY ALL
+"""
+
 ERRORS_BY_LABEL = SCOPE + """
 SELECT "Error", count(*) AS "ErrorCount", count(DISTINCT fad_ad_id) AS ads FROM linked
 WHERE "Error" IS NOT NULL GROUP BY "Error"

@@ -29,6 +29,7 @@ CASES = {
     "distinct_error_ads_by_owner": sql.DISTINCT_ERROR_ADS_BY_OWNER,
     "top_error_labels_by_owner": sql.TOP_ERROR_LABELS_BY_OWNER,
     "rolling_errors_by_owner": sql.ROLLING_ERRORS_BY_OWNER,
+    "weekly_errors_by_owner": sql.WEEKLY_ERRORS_BY_OWNER,
     "errors_by_label": sql.ERRORS_BY_LABEL,
     "errors_by_objective": sql.ERRORS_BY_OBJECTIVE,
     "errors_by_campaign": sql.ERRORS_BY_CAMPAIGN,
