@@ -137,6 +137,12 @@ def errors_by_campaign(spark: SparkSession, source: Source, as_of=None, days=Non
     return errors.errors_by_campaign(tables, params)
 
 
+def campaign_objective_conflicts(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Campaigns listed with differing objectives and the error rows each version receives."""
+    tables, params = _setup(spark, source, as_of, days)
+    return errors.campaign_objective_conflicts(tables, params)
+
+
 def errors_by_effective_status(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_effective_status(tables, params)

@@ -159,6 +159,33 @@ def errors_by_campaign(tables, params) -> DataFrame:
     return weighted_count(rows, ["fad_campaign_id", "fcd_objective", "Error"])
 
 
+def campaign_objective_conflicts(tables, params) -> DataFrame:
+    """Campaigns whose versions disagree on objective, with the error rows each version receives.
+
+    A campaign listed with two objectives doubles its ads' report rows, one per objective, which
+    splits and inflates the objective counts. One row per (campaign, objective) of such a campaign
+    (a NULL objective is a version of its own), with its labelled report rows, 0 when none.
+    """
+    versions = tables["campaigns"].select("campaign_id", "objective").distinct()
+    conflicting = (
+        versions.groupBy("campaign_id")
+        .agg(F.count(F.lit(1)).alias("_versions"))
+        .where(F.col("_versions") > 1)
+        .select("campaign_id")
+    )
+    pairs = versions.join(conflicting, "campaign_id", "left_semi")
+    rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=True, ownership="count")
+    counts = weighted_count(rows, ["fad_campaign_id", "fcd_objective"], name="error_rows")
+    joined = pairs.join(
+        counts,
+        (pairs["campaign_id"] == counts["fad_campaign_id"]) & pairs["objective"].eqNullSafe(counts["fcd_objective"]),
+        "left",
+    )
+    return joined.select(
+        "campaign_id", "objective", F.coalesce(F.col("error_rows"), F.lit(0)).cast("bigint").alias("error_rows")
+    )
+
+
 def errors_by_effective_status(tables, params) -> DataFrame:
     rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=False, ownership="count")
     return weighted_count(rows, ["fad_effective_status", "Error"])

@@ -210,6 +210,17 @@ SELECT fad_campaign_id, fcd_objective, "Error", count(*) AS "ErrorCount" FROM li
 WHERE "Error" IS NOT NULL GROUP BY ALL
 """
 
+CAMPAIGN_OBJECTIVE_CONFLICTS = SCOPE + """,
+versions AS (SELECT DISTINCT campaign_id, objective FROM campaigns),
+conflicting AS (SELECT campaign_id FROM versions GROUP BY campaign_id HAVING count(*) > 1)
+SELECT v.campaign_id, v.objective, count(l.fad_ad_id) AS error_rows
+FROM versions v
+LEFT JOIN linked l ON l.fad_campaign_id = v.campaign_id AND l.fcd_objective IS NOT DISTINCT FROM v.objective
+                  AND l."Error" IS NOT NULL
+WHERE v.campaign_id IN (SELECT campaign_id FROM conflicting)
+GROUP BY v.campaign_id, v.objective
+"""
+
 ERRORS_BY_EFFECTIVE_STATUS = SCOPE + """
 SELECT fad_effective_status, "Error", count(*) AS "ErrorCount" FROM linked WHERE "Error" IS NOT NULL GROUP BY ALL
 """

@@ -33,6 +33,7 @@ CASES = {
     "errors_by_label": sql.ERRORS_BY_LABEL,
     "errors_by_objective": sql.ERRORS_BY_OBJECTIVE,
     "errors_by_campaign": sql.ERRORS_BY_CAMPAIGN,
+    "campaign_objective_conflicts": sql.CAMPAIGN_OBJECTIVE_CONFLICTS,
     "errors_by_effective_status": sql.ERRORS_BY_EFFECTIVE_STATUS,
     "first_error_day": sql.FIRST_ERROR_DAY,
     "label_messages": sql.LABEL_MESSAGES,
