@@ -115,6 +115,17 @@ def scoped_rows(
         F.col("fad_adcreative_id") == F.col("adcreative_id"),
         "left",
     ).drop("adcreative_id")
+
+    if campaigns:
+        camp = tables["campaigns"].select(F.col("campaign_id").alias("_campaign_id"), F.col("objective").alias("fcd_objective"))
+        rows = rows.join(camp, F.col("fad_campaign_id") == F.col("_campaign_id"), "left").drop("_campaign_id")
+    else:
+        camp = enrich.campaign_matches(tables["campaigns"])
+        rows = rows.join(camp, F.col("fad_campaign_id") == F.col("campaign_id"), "left").drop("campaign_id")
+        weights.append("_n_campaigns")
+
+    # The two joins keyed by the ad id come last and share one shuffle; the picture rows they add are
+    # never shuffled again.
     reviews = enrich.review_matches(tables["reviews"])
     rows = rows.join(reviews, F.col("fad_ad_id") == F.col("object_id"), "left").drop("object_id")
 
@@ -126,12 +137,4 @@ def scoped_rows(
         rows = rows.join(pics, F.col("fad_ad_id") == F.col("ad_id"), "left").drop("ad_id")
         weights.append("_n_pictures")
 
-    if campaigns:
-        camp = tables["campaigns"].select(F.col("campaign_id").alias("_campaign_id"), F.col("objective").alias("fcd_objective"))
-        rows = rows.join(camp, F.col("fad_campaign_id") == F.col("_campaign_id"), "left").drop("_campaign_id")
-    else:
-        camp = enrich.campaign_matches(tables["campaigns"])
-        rows = rows.join(camp, F.col("fad_campaign_id") == F.col("campaign_id"), "left").drop("campaign_id")
-        weights.append("_n_campaigns")
-
     return rows.withColumn("weight", enrich.weight_of(*weights)).drop(*weights)
