@@ -110,3 +110,28 @@ def test_database_failure_raises(spark):
 
     with pytest.raises(Exception):
         read_jdbc(spark, "jdbc:derby:/nonexistent/adsight-no-db", "SELECT 1 FROM SYSIBM.SYSDUMMY1").collect()
+
+
+def test_failed_refresh_keeps_previous_reports(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from adsight.sources.tables import MissingColumnsError, load_tables
+
+    root = tempfile.mkdtemp(prefix="refresh-", dir=scratch)
+    jobs.report_refresh(spark, SF, as_of=AS_OF, root=root)
+    before = publish.latest(spark, root)
+    detail_before = _bag(spark.read.parquet(f"{before.path}/ad_detail"))
+
+    # A missing required column stops the run before anything is written.
+    tables = load_tables(spark, SF)
+    with pytest.raises(MissingColumnsError):
+        jobs.report_refresh(spark, dict(tables, reviews=tables["reviews"].drop("level")), as_of=AS_OF, root=root)
+    # A failure while writing (a row that cannot be computed) leaves no pointer either.
+    broken_ads = tables["ads"].withColumn(
+        "ad_review_feedback", F.when(F.col("ad_id").isNotNull(), F.raise_error(F.lit("extract failed"))).otherwise(F.col("ad_review_feedback"))
+    )
+    with pytest.raises(Exception):
+        jobs.report_refresh(spark, dict(tables, ads=broken_ads), as_of=AS_OF, root=root)
+
+    assert publish.latest(spark, root).run_id == before.run_id
+    assert _bag(spark.read.parquet(f"{before.path}/ad_detail")) == detail_before
