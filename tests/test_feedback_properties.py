@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from adsight.functions.feedback import parse_feedback
 
-from reference import feedback
+from brute_force import feedback
 
 LABEL_PIECES = ["Policy", " 4.1 ", "Claims", "(v2)", "[x]", "{", "}", ".", "٣", " ", "\t", "é", "😀", " "]
 MESSAGE_PIECES = ["Not allowed", "=", "\n", "\\n", " x ", "]", "[", "\"", "{A=b}", " ", ""]

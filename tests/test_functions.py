@@ -8,7 +8,7 @@ from adsight.operators.enrich import business_owners
 from adsight.schemas import PROFILES
 
 from conftest import data
-from reference import feedback, normalize, owner
+from brute_force import feedback, normalize, owner
 
 # Feedback texts made up for the test, covering every branch of the rules.
 FEEDBACK_CASES = [
