@@ -36,6 +36,7 @@ def load_inputs(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ad_detail(spark: SparkSession, source: Source, as_of: dt.date | str | None = None, days: int | None = None) -> DataFrame:
+    """Recent ads of managed accounts with picture, review fan-out, campaign objective, manager and owner (14 columns)."""
     tables, params = _setup(spark, source, as_of, days)
     return detail.ad_detail(tables, params)
 
@@ -47,71 +48,85 @@ def ad_wide(spark: SparkSession, source: Source, as_of=None, days=None) -> DataF
 
 
 def ad_feedback(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """The ad detail with the review feedback split into an error label and a message."""
     tables, params = _setup(spark, source, as_of, days)
     return detail.ad_feedback(tables, params)
 
 
 def review_report(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """The linked error report: feedback detail with normalised account id and console link."""
     tables, params = _setup(spark, source, as_of, days)
     return detail.review_report(tables, params)
 
 
 def error_rows(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Report rows that carry an error label, owners not required."""
     tables, params = _setup(spark, source, as_of, days)
     return detail.error_rows(tables, params)
 
 
 def lookup_ad(spark: SparkSession, source: Source, ad_id: str = "", as_of=None, days=None) -> DataFrame:
+    """Detail rows of one ad by its exact id."""
     tables, params = _setup(spark, source, as_of, days)
     return detail.lookup_ad(detail.ad_detail(tables, params), ad_id)
 
 
 def lookup_account(spark: SparkSession, source: Source, account_id: str = "", as_of=None, days=None) -> DataFrame:
+    """Detail rows of one ad account by its exact, unnormalised id."""
     tables, params = _setup(spark, source, as_of, days)
     return detail.lookup_account(detail.ad_detail(tables, params), account_id)
 
 
 def errors_by_owner_account_label(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows per owner, normalised account and label, ordered by the keys."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_owner_account_label(tables, params)
 
 
 def errors_by_day(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows per update day, owner, normalised account and label, ordered by the keys."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_day(tables, params)
 
 
 def errors_by_owner_account(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows per owner and normalised account, ordered by the keys."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_owner_account(tables, params)
 
 
 def errors_by_owner(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows per owner, ordered by owner."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_owner(tables, params)
 
 
 def error_counts_all_grains(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """The four owner count tables in one result, tagged by grain."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.error_counts_all_grains(tables, params)
 
 
 def account_error_links(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows per owner, account and console link."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.account_error_links(tables, params)
 
 
 def distinct_error_ads_by_owner(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Per owner, distinct ads with an error label beside the error row count."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.distinct_error_ads_by_owner(tables, params)
 
 
 def top_error_labels_by_owner(spark: SparkSession, source: Source, as_of=None, days=None, top: int = 3) -> DataFrame:
+    """The most frequent error labels of each owner (three by default)."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.top_error_labels_by_owner(tables, params, top)
 
 
 def rolling_errors_by_owner(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Daily error rows per owner with a trailing seven-day total."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.rolling_errors_by_owner(tables, params)
 
@@ -123,16 +138,19 @@ def weekly_errors_by_owner(spark: SparkSession, source: Source, as_of=None, days
 
 
 def errors_by_label(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows and distinct ads per label."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_label(tables, params)
 
 
 def errors_by_objective(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows per campaign objective and label."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_objective(tables, params)
 
 
 def errors_by_campaign(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows per campaign, objective and label."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_campaign(tables, params)
 
@@ -144,26 +162,31 @@ def campaign_objective_conflicts(spark: SparkSession, source: Source, as_of=None
 
 
 def errors_by_effective_status(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Error rows per delivery status and label."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.errors_by_effective_status(tables, params)
 
 
 def first_error_day(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """First and last update day of each label per normalised account."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.first_error_day(tables, params)
 
 
 def label_messages(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Distinct label and message pairs with their rows and distinct ads."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.label_messages(tables, params)
 
 
 def error_rate_by_account(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Share of report rows with an error label, per normalised account."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.error_rate_by_account(tables, params)
 
 
 def sampled_error_counts(spark: SparkSession, source: Source, as_of=None, days=None, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Estimated error rows per label from a reproducible Bernoulli sample of report rows."""
     tables, params = _setup(spark, source, as_of, days)
     return errors.sampled_error_counts(tables, params, fraction, seed)
 

@@ -36,3 +36,11 @@ def test_counts_read_only_needed_columns(spark):
     assert ads_scans
     for line in ads_scans:
         assert "preview_shareable_link" not in line and "name:" not in line
+
+
+def test_each_json_column_parsed_once(spark):
+    """Feedback and business user lists are each parsed by one wrapped parse plus one closing check."""
+    plan = _plan(jobs.errors_by_owner(spark, SF))
+    assert plan.count("from_json(ArrayType(StructType(StructField(global") == 1
+    assert plan.count("from_json(ArrayType(VariantType") == 1
+    assert plan.count("from_json(StructField(_corrupt_record") == 2
