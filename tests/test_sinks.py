@@ -109,7 +109,8 @@ def test_database_failure_raises(spark):
     from adsight.sources.jdbc import read_jdbc
 
     with pytest.raises(Exception):
-        read_jdbc(spark, "jdbc:derby:/nonexistent/adsight-no-db", "SELECT 1 FROM SYSIBM.SYSDUMMY1").collect()
+        # No driver serves this made-up URL, so the connection fails without any database engine.
+        read_jdbc(spark, "jdbc:adsight-unreachable://nowhere.invalid/warehouse", "SELECT 1").collect()
 
 
 def test_failed_refresh_keeps_previous_reports(spark, scratch):
