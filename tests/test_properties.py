@@ -93,3 +93,48 @@ def test_results_ignore_join_strategy(spark):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_hot_account_is_split_and_results_hold(spark):
+    """A third of all ads in one account (rows made up from the test tables) under sort-merge joins.
+
+    Adaptive execution splits a skewed partition by groups of map tasks, so the ads rows are spread
+    over many map tasks first, as a large table read from many files is.
+    """
+    tables = load_tables(spark, SF)
+    hot = F.xxhash64("ad_id") % 3 == 0
+    manager = tables["accounts"].where(F.col("app_business_manager_id").isNotNull()).first()["app_business_manager_id"]
+    skewed = dict(
+        tables,
+        ads=tables["ads"].repartition(16).withColumn(
+            "ad_account_id", F.when(hot, F.lit("act_hot")).otherwise(F.col("ad_account_id"))
+        ),
+        accounts=tables["accounts"].unionByName(
+            spark.createDataFrame([("act_hot", manager)], "ad_account_id string, app_business_manager_id bigint")
+        ),
+    )
+    expected = {name: collections.Counter(map(tuple, getattr(jobs, name)(spark, skewed).collect()))
+                for name in ("ad_detail", "errors_by_owner_account_label")}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        detail = jobs.ad_detail(spark, skewed)
+        assert collections.Counter(map(tuple, detail.collect())) == expected["ad_detail"]
+        assert "SortMergeJoin(skew=true)" in detail._jdf.queryExecution().executedPlan().toString()
+        counts = jobs.errors_by_owner_account_label(spark, skewed)
+        assert collections.Counter(map(tuple, counts.collect())) == expected["errors_by_owner_account_label"]
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
