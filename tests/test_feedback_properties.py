@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from adsight.functions.feedback import parse_feedback
 
-from brute_force import feedback
+from brute_force import feedback, owner
 
 LABEL_PIECES = ["Policy", " 4.1 ", "Claims", "(v2)", "[x]", "{", "}", ".", "٣", " ", "\t", "é", "😀", " "]
 MESSAGE_PIECES = ["Not allowed", "=", "\n", "\\n", " x ", "]", "[", "\"", "{A=b}", " ", ""]
@@ -41,3 +41,30 @@ def test_generated_feedback_matches_strict_parser(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = [(r["Error"], r["message"]) for r in parse_feedback(df, "t").orderBy("i").collect()]
     assert got == [feedback(t) for t in texts]
+
+
+USER_PIECES = [
+    '{"role": "owner", "business_user_id": 7}', '{"role": "owner"}', '{"role": "OWNER", "business_user_id": 1}',
+    '{"role": "admin", "business_user_id": 2}', '{"role": "owner", "business_user_id": "61"}',
+    '{"role": "owner", "business_user_id": 5, "x": {"y": [1]}}', '{"role": 5}', "null", "3", '"owner"', "[]",
+]
+user_list = st.lists(st.sampled_from(USER_PIECES), max_size=3).map(lambda xs: "[" + ", ".join(xs) + "]")
+user_text = st.one_of(
+    st.builds(lambda doc, tail: doc + tail, user_list, junk),
+    st.builds(lambda doc, cut: doc[:cut], user_list, st.integers(0, 30)),
+    st.sampled_from(USER_PIECES),
+)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(user_text, min_size=1, max_size=30))
+def test_generated_user_lists_match_strict_parser(spark, texts):
+    from adsight.operators.enrich import business_owners
+
+    df = spark.createDataFrame([(i, "n", "b", t) for i, t in enumerate(texts)], "id bigint, name string, brand_name string, business_user_ids string")
+    owners = {r["id"]: r["buid"] for r in business_owners(df).collect()}
+    for i, t in enumerate(texts):
+        has, buid = owner(t)
+        assert (i in owners) == has, t
+        if has:
+            assert owners[i] == buid, t
