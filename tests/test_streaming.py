@@ -13,15 +13,16 @@ from adsight.schemas import ADS, REVIEWS
 from conftest import data
 
 SF = data("sf0.01")
+ODD = data("odd")
 
 
 def _bag(df):
     return collections.Counter(map(tuple, df.collect()))
 
 
-def _land(spark, name, folder, spec, half):
+def _land(spark, name, folder, spec, half, source=SF):
     """Write one half of a table into the landing folder as several files."""
-    df = spark.read.schema(spec.schema).parquet(f"{SF}/{name}.parquet")
+    df = spark.read.schema(spec.schema).parquet(f"{source}/{name}.parquet")
     part = df.where((F.xxhash64(*df.columns) % 2 == 0) == (half == 0))
     part.repartition(3).write.mode("append").parquet(folder)
 
@@ -84,3 +85,13 @@ def test_ads_upsert_matches_latest_versions(spark, landing):
     key = ["ad_id", "updated_at"]
     assert _bag(out.select(*key)) == _bag(want.select(*key))
     assert out.count() == out.select("ad_id").distinct().count()
+
+
+def test_error_counts_stream_on_odd_rows(spark, landing):
+    """Nulls, repeated rows and repeated keys arrive in two waves; the counts end where a batch run does."""
+    folder = os.path.join(landing, "ads")
+    _land(spark, "ads", folder, ADS, 0, ODD)
+    jobs.streaming_daily_errors(spark, ODD, as_of="2024-06-30", stream_path=folder)
+    _land(spark, "ads", folder, ADS, 1, ODD)
+    final = jobs.streaming_daily_errors(spark, ODD, as_of="2024-06-30", stream_path=folder)
+    assert _bag(final) == _bag(jobs.errors_by_day(spark, ODD, as_of="2024-06-30"))
