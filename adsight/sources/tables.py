@@ -60,7 +60,12 @@ def missing_required(df: DataFrame, spec: TableSpec) -> list[str]:
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Project ``df`` onto the declared schema of ``spec`` (names, order and types)."""
+    """Project ``df`` onto the declared schema of ``spec`` (names, order and types).
+
+    A table already stored with exactly the declared columns is returned as it is.
+    """
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in spec.schema.fields]:
+        return df
     actual = {f.name.lower(): f for f in df.schema.fields}
     columns: list[Column] = []
     for field in spec.schema.fields:
