@@ -9,13 +9,14 @@ console link.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adsight.operators import versions
 from adsight.params import DEFAULT_SNAPSHOT_TTL_SECONDS, ReportParams, to_date
 from adsight.plans import approx, detail, errors, inventory, quality, refresh
-from adsight.plans.scope import resolve_params
+from adsight.plans.scope import newest_created_date, resolve_params
 from adsight.schemas import ADS, REVIEWS
 from adsight.sinks import publish, snapshot
 from adsight.sinks.bucketed import current_ads
@@ -25,9 +26,25 @@ from adsight.streaming import jobs as streams
 
 
 def _setup(spark: SparkSession, source: Source, as_of=None, days: int | None = None, **extra):
-    tables = load_tables(spark, source)
+    """Load the inputs and fix the parameters.
+
+    When ``as_of`` defaults to the newest ad creation date, that one-column aggregate runs while the
+    input footers are read, instead of after them.
+    """
     params = ReportParams(as_of=to_date(as_of), **({"days": days} if days is not None else {}), **extra)
-    return tables, resolve_params(tables, params)
+    if params.as_of is not None or not isinstance(source, str):
+        tables = load_tables(spark, source)
+        return tables, resolve_params(tables, params)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        newest = pool.submit(newest_created_date, spark, table_path(source, "ads"))
+        tables = load_tables(spark, source)
+        try:
+            found = newest.result()
+        except Exception:
+            found = None
+    if found is None:
+        return tables, resolve_params(tables, params)
+    return tables, params.with_as_of(found)
 
 
 def load_inputs(spark: SparkSession, source: Source) -> DataFrame:

@@ -46,6 +46,12 @@ def resolve_params(tables: dict[str, DataFrame], params: ReportParams | None) ->
     return params.with_as_of(newest)
 
 
+def newest_created_date(spark, ads_path: str):
+    """The newest ``created_date`` of the ads stored at ``ads_path``, read as a date column."""
+    ads = spark.read.schema("created_date date").parquet(ads_path)
+    return ads.agg(F.max("created_date").alias("d")).first()["d"]
+
+
 def scoped_ads(tables: dict[str, DataFrame], params: ReportParams, row_ids: bool = False, managed: bool = True) -> DataFrame:
     """Ads created within the look-back, renamed to ``fad_*``; with ``managed``, only managed accounts.
 
