@@ -1,6 +1,6 @@
 """Run one job from the command line, e.g. under ``spark-submit``::
 
-    spark-submit --module adsight errors_by_owner_account_label \\
+    spark-submit --py-files adsight.zip adsight/__main__.py errors_by_owner_account_label \\
         --source s3://warehouse/extract --as-of 2024-06-30 --output s3://reports/errors --format parquet
 
     python -m adsight review_report --source /data/extract --output /data/reports/review --format json
