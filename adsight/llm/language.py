@@ -133,7 +133,7 @@ def fit(docs: DataFrame, label: str = "lang", text: str = "text", key: str = "do
     """
     labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
     first = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = labelled.select(label, key).withColumn("\0rank", F.row_number().over(first)).where(F.col("\0rank") <= per_language)
+    chosen = labelled.select(label, key).withColumn("~rank", F.row_number().over(first)).where(F.col("~rank") <= per_language)
     sample = labelled.select(label, key, text).join(chosen.select(label, key).distinct(), [label, key], "left_semi")
 
     def counted(texts: list[str | None]) -> list:

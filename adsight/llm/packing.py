@@ -90,9 +90,9 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 4096, end
             out.append([{"piece": i, "start": s // 4, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for i, (s, p) in enumerate(zip(starts, parts))])
         return [out]
 
-    cut_up = map_texts(docs, text, cut, {"\0pieces": T.ArrayType(_PIECE)})
-    others = [cut_up[c] for c in cut_up.columns if c not in (*_PIECE.names, "\0pieces")]
-    return cut_up.select(*others, F.inline("\0pieces"))
+    cut_up = map_texts(docs, text, cut, {"~pieces": T.ArrayType(_PIECE)})
+    others = [cut_up[c] for c in cut_up.columns if c not in (*_PIECE.names, "~pieces")]
+    return cut_up.select(*others, F.inline("~pieces"))
 
 
 def best_fit(lengths: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -145,17 +145,17 @@ def pack(pieces: DataFrame, capacity: int = 4096, key: str = "doc_id") -> DataFr
     """
     spark = pieces.sparkSession
     salts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = pieces.withColumn("\0salt", F.pmod(F.xxhash64(key, "piece", "ids_crc32"), F.lit(salts)))
-    sizes = checkpointed(salted.groupBy("length", "\0salt").agg(F.count("*").alias("\0n")))
-    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("\0n").alias("n")).collect()}
+    salted = pieces.withColumn("~salt", F.pmod(F.xxhash64(key, "piece", "ids_crc32"), F.lit(salts)))
+    sizes = checkpointed(salted.groupBy("length", "~salt").agg(F.count("*").alias("~n")))
+    counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("~n").alias("n")).collect()}
     placed = sorted(best_fit(counts, capacity))
     plan = spark.sparkContext.broadcast(np.array(placed, np.int64).reshape(-1, 5))
 
-    before = Window.partitionBy("length").orderBy("\0salt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("\0before", F.coalesce(F.sum("\0n").over(before), F.lit(0))).drop("\0n")
-    inside = Window.partitionBy("length", "\0salt").orderBy(key, "piece")
-    ranked = salted.withColumn("\0rank", F.row_number().over(inside) - 1).join(offsets, ["length", "\0salt"])
-    ranked = ranked.withColumn("\0rank", F.col("\0rank") + F.col("\0before"))
+    before = Window.partitionBy("length").orderBy("~salt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("~before", F.coalesce(F.sum("~n").over(before), F.lit(0))).drop("~n")
+    inside = Window.partitionBy("length", "~salt").orderBy(key, "piece")
+    ranked = salted.withColumn("~rank", F.row_number().over(inside) - 1).join(offsets, ["length", "~salt"])
+    ranked = ranked.withColumn("~rank", F.col("~rank") + F.col("~before"))
 
     def place(batches):
         import pyarrow as pa
@@ -164,7 +164,7 @@ def pack(pieces: DataFrame, capacity: int = 4096, key: str = "doc_id") -> DataFr
         # Row numbers of one length lie together; 2^44 documents of a length have room.
         starts = (rows[:, 0] << 44) + rows[:, 1]
         for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "\0rank"))
+            length, rank = (batch.column(c).to_numpy() for c in ("length", "~rank"))
             _, first_rank, first, offset, each = rows[np.searchsorted(starts, (length << 44) + rank, side="right") - 1].T
             sequence, nth = np.divmod(rank - first_rank, each)
             columns = [batch.column(c) for c in kept]

@@ -182,14 +182,14 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", bat
     Repeated rows count as two places for their text. Keys are whole numbers that tell the texts
     apart; rows without one are told apart by their texts. Bytes are compared by 64-bit hashes.
     """
-    docs = docs.withColumn("\0row", F.coalesce(F.col(key).cast("long"), F.xxhash64(text)))
+    docs = docs.withColumn("~row", F.coalesce(F.col(key).cast("long"), F.xxhash64(text)))
     numbers = [T.StructField(n, T.LongType()) for n in ("owner", "stretch", "start", "windows")]
     kind = T.ArrayType(T.StructType([*numbers, T.StructField("loop", T.BooleanType())]))
 
     def found(texts: list[str | None]) -> list:
         return [[[dict(zip(kind.elementType.names, s)) for s in stretches(t)] for t in texts]]
 
-    cut = map_texts(docs.select(F.col("\0row").alias("row"), text), text, found, {"found": kind})
+    cut = map_texts(docs.select(F.col("~row").alias("row"), text), text, found, {"found": kind})
     rows = stored(cut.select("row", F.inline("found")))
     arrays = SuffixArrays()
     for number in range(batches):
@@ -201,7 +201,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", bat
     again, alike = F.col("times") > 1, (F.col("loop") | (F.col("kinds") > 1)) & ((F.col("times") == 1) | (F.col("row") == F.col("first")))
     plans = matched.groupBy("row").agg(F.collect_list(F.when(again, listed)).alias("whole"), F.collect_list(F.when(alike, listed)).alias("alike"))
     plans = stored(plans)
-    texts = docs.select(F.col("\0row").alias("row"), F.col(text).alias("text"))
+    texts = docs.select(F.col("~row").alias("row"), F.col(text).alias("text"))
     compared = texts.join(plans.where(F.size("alike") > 0).select("row", "alike"), "row").select("row", "text", "alike")
     single = _single_windows(compared).groupBy("row").agg(F.collect_set("window").alias("single"))
     covered = plans.select("row", "whole").join(single, "row", "left").where("size(whole) > 0 OR single IS NOT NULL")
@@ -215,7 +215,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", bat
             yield pa.RecordBatch.from_arrays([part["row"], pa.array(spans, type=kinds)], names=["row", "spans"])
 
     spans = covered.mapInArrow(joined, T.StructType([T.StructField("row", T.LongType()), T.StructField("spans", span)]))
-    return docs.join(spans.withColumnRenamed("row", "\0row"), "\0row", "left").drop("\0row")
+    return docs.join(spans.withColumnRenamed("row", "~row"), "~row", "left").drop("~row")
 
 
 def _kept(text: str | None, spans: list[dict] | None) -> bytes:

@@ -116,12 +116,12 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str =
     ``labels`` holds the key and a 0/1 label; null keys and labels are left out. Only the sample's
     statistics, ``len(STATISTICS)`` numbers a row, reach the driver.
     """
-    chosen = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("\0label"))
-    chosen = chosen.orderBy(F.xxhash64(key), key, "\0label").limit(sample)
+    chosen = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("~label"))
+    chosen = chosen.orderBy(F.xxhash64(key), key, "~label").limit(sample)
     labelled = docs.select(key, text).join(chosen, key)
-    table = _described(labelled, text).orderBy(F.xxhash64(key), key, "\0label").toArrow()
+    table = _described(labelled, text).orderBy(F.xxhash64(key), key, "~label").toArrow()
     rows = np.array(table.column("statistics").to_pylist(), dtype=float).reshape(-1, len(STATISTICS))
-    return train(rows, table.column("\0label").to_numpy())
+    return train(rows, table.column("~label").to_numpy())
 
 
 def _described(docs: DataFrame, text: str) -> DataFrame:

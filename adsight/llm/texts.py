@@ -32,7 +32,7 @@ def map_texts(
     """
     kept = [f for f in frame.schema.fields if f.name not in fields and (keep_text or f.name != text)]
     names = [f.name for f in kept]
-    frame = frame.select([frame[n] for n in names] + [frame[text].cast("string").alias("\0text")])
+    frame = frame.select([frame[n] for n in names] + [frame[text].cast("string").alias("~text")])
     types = [to_arrow_type(t) for t in fields.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
