@@ -79,4 +79,6 @@ def clean(
     rows = rows.withColumn("lost_share", F.coalesce(1 - letters(F.col("cleaned_text")) / F.nullif(F.col("word_chars"), F.lit(0)), F.lit(0.0)))
     rows = rows.withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost))
     added = [c for c in rows.columns if c != "row"]
+    # Read from an array, the columns are computed once; a filter on them would else repeat their expressions.
+    rows = rows.select("row", F.inline(F.array(F.struct(*added))))
     return rows.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in added), *added)
