@@ -1,18 +1,21 @@
 """Removal of long passages that occur more than once, with a family of sparse suffix arrays.
 
 A window is ``LENGTH`` bytes long; it is repeated if the same bytes start anywhere else. Each window
-is owned by the smallest hash among its inner runs of ``ANCHOR`` bytes, and neighbouring windows
-with one owner form a stretch. A suffix array holds the stretches of a batch of documents, sorted by
-owner and by what follows; equal windows have equal owners, so they meet there. Arrays of equal rank
-merge into the next rank, which leaves about as many arrays as the number of batches has digits in
-base two. Stretches that occur again as a whole are repeated; where only owners agree, the single
-windows are compared.
+is owned by the smallest hash among its inner runs of some length, and neighbouring windows with one
+owner form a stretch. A suffix array holds the stretches of a batch of documents, sorted by owner
+and by what follows; equal windows have equal owners, so they meet there. Before a batch is added,
+arrays of equal rank merge into the next rank, which leaves about as many arrays as the number of
+batches has digits in base two; a scan over all of them finds what occurs again.
+
+Stretches that occur again as a whole are repeated. Where only owners agree, the stretches are cut
+out and compared again with longer inner runs, which give shorter stretches, and last as windows.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -21,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsight.llm.texts import ROWS_AT_ONCE, map_texts, stored
+from adsight.llm.texts import ROWS_AT_ONCE, stored
 
-LENGTH, ANCHOR = 400, 128
+LENGTH = 400
+#: Inner runs of each comparison; the last are the windows themselves.
+INNER = (64, 384, LENGTH)
 AT_ONCE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
@@ -63,18 +68,18 @@ def _parts(data: bytes) -> Iterator[tuple[int, bytes]]:
         yield start, data[start : start + AT_ONCE + LENGTH - 1]
 
 
-def stretches(text: str | None) -> list[tuple[int, int, int, int, bool]]:
+def stretches(text: bytes, inner_length: int) -> list[tuple[int, int, int, int, bool]]:
     """(owner, hash of the whole stretch, first window, number of windows, loop) for all windows of a text.
 
     In a loop the owner occurs more than once, as in a line said over and over, so its own windows may be equal.
     """
     out: list[tuple[int, int, int, int, bool]] = []
-    for place, data in _parts((text or "").encode()):
+    for place, data in _parts(text):
         hashes = Hashes(data)
-        inner = hashes.each(ANCHOR)
+        inner = hashes.each(inner_length)
         inner ^= inner >> np.uint64(32)
         inner *= np.uint64(BASE)
-        n, width, span, owner = len(data) - LENGTH + 1, LENGTH - ANCHOR + 1, 1, inner
+        n, width, span, owner = len(data) - LENGTH + 1, LENGTH - inner_length + 1, 1, inner
         while 2 * span <= width:
             owner, span = np.minimum(owner[:-span], owner[span:]), 2 * span
         owner = np.minimum(owner[:n], owner[width - span : width - span + n])
@@ -88,91 +93,83 @@ def stretches(text: str | None) -> list[tuple[int, int, int, int, bool]]:
     return out
 
 
+def _array(rows: DataFrame) -> DataFrame:
+    """A suffix array: for each owner and stretch, whether it is a loop, how often it occurs, and the first row that has it."""
+    merged = rows.groupBy("owner", "stretch", "loop").agg(F.sum("times").alias("times"), F.min("first").alias("first"))
+    return merged.sortWithinPartitions("owner", "stretch")
+
+
+def _entries(found: DataFrame) -> DataFrame:
+    return found.select("owner", "stretch", "loop", F.lit(1).cast("long").alias("times"), F.col("row").alias("first"))
+
+
 class SuffixArrays:
-    """The arrays of the batches added so far, by rank. A row: owner, stretch, loop, how often it occurs, and the first row that has it."""
+    """The arrays of the batches of stretches added so far, each with its rank."""
 
     def __init__(self):
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, batch: DataFrame) -> None:
-        """Sort a batch of stretches into an array, and merge it with those of equal rank."""
-        rank, array = 0, self._array(batch.select("owner", "stretch", "loop", F.lit(1).cast("long").alias("times"), F.col("row").alias("first")))
-        while self.levels and self.levels[-1][0] == rank:
-            array = self._array(array.union(self.levels.pop()[1]))
-            rank += 1
-        self.levels.append((rank, array))
-
-    @staticmethod
-    def _array(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("owner", "stretch", "loop").agg(F.sum("times").alias("times"), F.min("first").alias("first"))
-        return stored(merged.sortWithinPartitions("owner", "stretch"))
-
-    def repeated(self) -> DataFrame:
-        """Stretches that occur again (``times`` over 1), share their owner with others (``kinds`` over 1) or are loops."""
-        rows = self.levels[0][1]
-        if len(self.levels) > 1:
-            for _, level in self.levels[1:]:
-                rows = rows.union(level)
-            rows = self._array(rows)
-        owners = rows.groupBy("owner").agg(F.count("*").alias("kinds"), F.sum("times").alias("all"), F.max("loop").alias("looped"))
-        owners = owners.where("all > 1 OR looped").drop("all", "looped")
-        return stored(rows.join(owners, "owner"))
-
-
-def _single_windows(docs: DataFrame) -> DataFrame:
-    """``row`` and ``window`` of the repeated windows among the stretches listed in ``docs``, with its ``text``.
-
-    Of windows that are equal within a batch of rows, one goes on to meet those of other batches, so
-    a passage that very many documents share stays small.
-    """
-    fields = T.StructType([T.StructField(n, T.LongType()) for n in ("hash", "row", "window")] + [T.StructField("found", T.BooleanType())])
+        """Merge arrays of equal rank, and sort the batch into a new one."""
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (rank, last), (_, other) = self.levels.pop(), self.levels.pop()
+            self.levels.append((rank + 1, stored(_array(last.union(other)))))
+        self.levels.append((0, stored(_array(_entries(batch)))))
+
+    def all(self) -> DataFrame:
+        return reduce(DataFrame.union, (array for _, array in self.levels))
+
+
+def _repeated(arrays: DataFrame) -> DataFrame:
+    """The entries whose owner occurs again or in a loop; ``kinds`` counts the stretches that share it."""
+    together = arrays.repartition("owner").groupBy("owner", "stretch", "loop").agg(F.sum("times").alias("times"), F.min("first").alias("first"))
+    owners = together.groupBy("owner").agg(F.count("*").alias("kinds"), F.sum("times").alias("all"), F.max("loop").alias("looped"))
+    return stored(together.join(owners.where("all > 1 OR looped").select("owner", "kinds"), "owner"))
+
 
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(pieces: DataFrame, inner_length: int) -> DataFrame:
+    """All stretches of the pieces, which have a ``row``, the place ``base`` in its text, and the bytes ``data``."""
+    names = ["row", "base", "owner", "stretch", "start", "windows", "loop"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
-            for row, text, listed in zip(*(c.to_pylist() for c in batch.columns)):
-                data = text.encode()
-                for s in listed:
-                    hashes = Hashes(data[s["start"] : s["start"] + s["windows"] + LENGTH - 1]).each(LENGTH)
-                    parts.append((hashes, np.full(len(hashes), row), np.arange(s["start"], s["start"] + len(hashes))))
-            if not parts:
-                continue
-            hashes, rows, windows = (np.concatenate(p) for p in zip(*parts))
-            order = np.argsort(hashes, kind="stable")
-            hashes, rows, windows = hashes[order].view(np.int64), rows[order], windows[order]
-            again = np.concatenate(([False], hashes[1:] == hashes[:-1]))
-            shared = again | np.append(again[1:], False)
-            # All but the first of equal windows are settled; they only pass through.
-            for start in range(0, len(hashes), 100_000):
-                cut = slice(start, start + 100_000)
-                keys = np.where(again[cut], rows[cut] * 31 + windows[cut], hashes[cut])
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(rows[cut]), pa.array(windows[cut]), pa.array(shared[cut])], names=fields.names)
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                found = [(row, base, o, s, base + at, n, loop) for row, base, data in zip(*(c.to_pylist() for c in part.columns)) for o, s, at, n, loop in stretches(data, inner_length)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
+
+    return pieces.select("row", "base", "data").mapInArrow(run, ", ".join(f"{n} long" for n in names[:-1]) + ", loop boolean")
+
+
+def _cut_out(pieces: DataFrame, listed: DataFrame) -> DataFrame:
+    """The bytes of the listed stretches as pieces of their own. Pieces travel compressed."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, rows, windows, found = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            if last is not None:
-                hashes, rows, windows, found = (np.concatenate(([a], b)) for a, b in zip(last, (hashes, rows, windows, found)))
-            again = hashes[1:] == hashes[:-1]
-            found = found | np.append(again, False) | np.concatenate(([False], again))
-            last = hashes[-1], rows[-1], windows[-1], found[-1]
-            hit = found[:-1]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[:-1][hit]), pa.array(windows[:-1][hit])], names=["row", "window"])
-        if last is not None and last[3]:
-            yield pa.RecordBatch.from_arrays([pa.array([last[1]]), pa.array([last[2]])], names=["row", "window"])
-
-    return docs.mapInArrow(emit, fields).repartition("hash").sortWithinPartitions("hash").mapInArrow(meet, "row long, window long")
-
-
-def _spans(whole: list[dict], single: list[int]) -> list[tuple[int, int]]:
-    """Bytes covered by repeated stretches and windows, as disjoint spans in order."""
-    starts = np.array([s["start"] for s in whole] + single, np.int64)
-    ends = np.array([s["start"] + s["windows"] - 1 for s in whole] + single, np.int64) + LENGTH
+            yield batch.set_column(2, "data", pa.array([zlib.compress(d, 1) for d in batch["data"].to_pylist()]))
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                out = []
+                for row, base, packed, parts in zip(*(c.to_pylist() for c in batch.slice(first, ROWS_AT_ONCE).columns)):
+                    data = zlib.decompress(packed)
+                    out += [(row, p["start"], data[p["start"] - base : p["start"] - base + p["windows"] + LENGTH - 1]) for p in parts]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["row", "base", "data"])
+
+    kind = "row long, base long, data binary"
+    packed = pieces.select("row", "base", "data").mapInArrow(pack, kind)
+    return stored(packed.join(listed, ["row", "base"]).select("row", "base", "data", "parts").mapInArrow(take, kind))
+
+
+def _spans(found: list[dict]) -> list[tuple[int, int]]:
+    """Bytes covered by the windows of repeated stretches, as disjoint spans in order."""
+    starts = np.array([s["start"] for s in found], np.int64)
+    ends = starts + np.array([s["windows"] for s in found], np.int64) + LENGTH - 1
     order = np.argsort(starts)
     starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    new = np.flatnonzero(np.concatenate(([True], starts[1:] > ends[:-1]))) if len(starts) else np.empty(0, np.int64)
-    return list(zip(starts[new].tolist(), ends[np.append(new[1:] - 1, len(ends) - 1)].tolist())) if len(new) else []
+    new = np.flatnonzero(np.concatenate(([True], starts[1:] > ends[:-1])))
+    return list(zip(starts[new].tolist(), ends[np.append(new[1:] - 1, len(ends) - 1)].tolist()))
 
 
 def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", batches: int = 4) -> DataFrame:
@@ -183,39 +180,34 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", bat
     apart; rows without one are told apart by their texts. Bytes are compared by 64-bit hashes.
     """
     docs = docs.withColumn("~row", F.coalesce(F.col(key).cast("long"), F.xxhash64(text)))
-    numbers = [T.StructField(n, T.LongType()) for n in ("owner", "stretch", "start", "windows")]
-    kind = T.ArrayType(T.StructType([*numbers, T.StructField("loop", T.BooleanType())]))
-
-    def found(texts: list[str | None]) -> list:
-        return [[[dict(zip(kind.elementType.names, s)) for s in stretches(t)] for t in texts]]
-
-    cut = map_texts(docs.select(F.col("~row").alias("row"), text), text, found, {"found": kind})
-    rows = stored(cut.select("row", F.inline("found")))
-    arrays = SuffixArrays()
-    for number in range(batches):
-        arrays.add(rows.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == number))
-    matched = rows.drop("loop").join(arrays.repeated(), ["owner", "stretch"])
-
-    # Where only owners agree, and in loops, one copy of each stretch stands for all when windows are compared.
-    listed = F.struct("start", "windows")
-    again, alike = F.col("times") > 1, (F.col("loop") | (F.col("kinds") > 1)) & ((F.col("times") == 1) | (F.col("row") == F.col("first")))
-    plans = matched.groupBy("row").agg(F.collect_list(F.when(again, listed)).alias("whole"), F.collect_list(F.when(alike, listed)).alias("alike"))
-    plans = stored(plans)
-    texts = docs.select(F.col("~row").alias("row"), F.col(text).alias("text"))
-    compared = texts.join(plans.where(F.size("alike") > 0).select("row", "alike"), "row").select("row", "text", "alike")
-    single = _single_windows(compared).groupBy("row").agg(F.collect_set("window").alias("single"))
-    covered = plans.select("row", "whole").join(single, "row", "left").where("size(whole) > 0 OR single IS NOT NULL")
-
-    span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-
-    def joined(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            spans = [[{"start": a, "end": b} for a, b in _spans(w, s or [])] for w, s in zip(part["whole"].to_pylist(), part["single"].to_pylist())]
-            kinds = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([part["row"], pa.array(spans, type=kinds)], names=["row", "spans"])
-
-    spans = covered.mapInArrow(joined, T.StructType([T.StructField("row", T.LongType()), T.StructField("spans", span)]))
-    return docs.join(spans.withColumnRenamed("row", "~row"), "~row", "left").drop("~row")
+    pieces = docs.where(F.octet_length(text) >= LENGTH).select(F.col("~row").alias("row"), F.lit(0).cast("long").alias("base"), F.col(text).cast("binary").alias("data"))
+    repeated: list[DataFrame] = []
+    for inner_length in INNER:
+        if inner_length == INNER[0]:
+            arrays = SuffixArrays()
+            for number in range(batches):
+                arrays.add(_cut(pieces.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == number), inner_length))
+            entries = arrays.all()
+        else:
+            entries = _array(_entries(_cut(pieces, inner_length)))
+        matched = stored(_cut(pieces, inner_length).drop("loop").join(_repeated(entries), ["owner", "stretch"]))
+        if inner_length == LENGTH:  # a window is its own owner
+            repeated.append(matched.select("row", "start", "windows"))
+            break
+        repeated.append(matched.where("times > 1").select("row", "start", "windows"))
+        # One copy of a stretch stands for all where it is compared again with others, or with itself in a loop.
+        alike = matched.where("(loop OR kinds > 1) AND (times = 1 OR row = first)")
+        pieces = _cut_out(pieces, alike.groupBy("row", "base").agg(F.collect_list(F.struct("start", "windows")).alias("parts")))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        for batch in batches:
+            spans = [[{"start": a, "end": b} for a, b in _spans(found)] for found in batch["found"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["~row"], pa.array(spans, type=kind)], names=["~row", "spans"])
+
+    covered = reduce(DataFrame.union, repeated).groupBy(F.col("row").alias("~row")).agg(F.collect_list(F.struct("start", "windows")).alias("found"))
+    spans = covered.mapInArrow(join, "`~row` long, spans array<struct<start: long, end: long>>")
+    return docs.join(spans, "~row", "left").drop("~row")
 
 
 def _kept(text: str | None, spans: list[dict] | None) -> bytes:
