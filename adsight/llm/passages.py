@@ -187,10 +187,11 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", bat
             arrays = SuffixArrays()
             for number in range(batches):
                 arrays.add(_cut(pieces.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == number), inner_length))
-            entries = arrays.all()
+            entries, found = arrays.all(), _cut(pieces, inner_length)
         else:
-            entries = _array(_entries(_cut(pieces, inner_length)))
-        matched = stored(_cut(pieces, inner_length).drop("loop").join(_repeated(entries), ["owner", "stretch"]))
+            found = stored(_cut(pieces, inner_length))
+            entries = _array(_entries(found))
+        matched = stored(found.drop("loop").join(_repeated(entries), ["owner", "stretch"]))
         if inner_length == LENGTH:  # a window is its own owner
             repeated.append(matched.select("row", "start", "windows"))
             break
