@@ -415,7 +415,7 @@ def owner_report_export(spark: SparkSession, source: Source, as_of=None, days=No
 
 # Part of every stream's folder key: a change of a stream's plan or storage layout bumps it, so a new
 # layout never resumes from a checkpoint written by an older one.
-STREAM_LAYOUT = 2
+STREAM_LAYOUT = 3
 
 
 def _stream_dirs(spark: SparkSession, job: str, *key) -> tuple[str, str]:
@@ -425,7 +425,7 @@ def _stream_dirs(spark: SparkSession, job: str, *key) -> tuple[str, str]:
 
 def streaming_feedback_labels(spark: SparkSession, source: Source, stream_path: str | None = None) -> DataFrame:
     """Parse feedback of ads rows as they stream in; returns the landed table."""
-    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    stream_path = stream_path or streams.source_path(spark, table_path(_require_path(source), "ads"))
     out, checkpoint = _stream_dirs(spark, "feedback_labels", stream_path)
     return streams.feedback_labels(spark, streams.read_stream(spark, stream_path, ADS), out, checkpoint)
 
@@ -433,7 +433,7 @@ def streaming_feedback_labels(spark: SparkSession, source: Source, stream_path:
 def streaming_ad_detail(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None) -> DataFrame:
     """Keep the ad detail current as ads rows stream in against the other tables."""
     tables, params = _setup(spark, source, as_of, days)
-    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    stream_path = stream_path or streams.source_path(spark, table_path(_require_path(source), "ads"))
     out, checkpoint = _stream_dirs(spark, "ad_detail", stream_path, source, params.as_of, params.days)
     return streams.ad_detail(spark, streams.read_stream(spark, stream_path, ADS), tables, params, out, checkpoint)
 
@@ -441,7 +441,7 @@ def streaming_ad_detail(spark: SparkSession, source: Source, as_of=None, days=No
 def streaming_error_counts(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None) -> DataFrame:
     """Owner, account and label error counts maintained while ads rows stream in."""
     tables, params = _setup(spark, source, as_of, days)
-    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    stream_path = stream_path or streams.source_path(spark, table_path(_require_path(source), "ads"))
     out, checkpoint = _stream_dirs(spark, "error_counts", stream_path, source, params.as_of, params.days)
     return streams.error_counts(spark, streams.read_stream(spark, stream_path, ADS), tables, params, out, checkpoint)
 
@@ -449,21 +449,21 @@ def streaming_error_counts(spark: SparkSession, source: Source, as_of=None, days
 def streaming_daily_errors(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None) -> DataFrame:
     """Daily error counts maintained while ads rows stream in, late rows included."""
     tables, params = _setup(spark, source, as_of, days)
-    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    stream_path = stream_path or streams.source_path(spark, table_path(_require_path(source), "ads"))
     out, checkpoint = _stream_dirs(spark, "daily_errors", stream_path, source, params.as_of, params.days)
     return streams.daily_errors(spark, streams.read_stream(spark, stream_path, ADS), tables, params, out, checkpoint)
 
 
 def streaming_review_ingest(spark: SparkSession, source: Source, stream_path: str | None = None) -> DataFrame:
     """Land streamed review decisions, each review id once."""
-    stream_path = stream_path or table_path(_require_path(source), "reviews") + "*"
+    stream_path = stream_path or streams.source_path(spark, table_path(_require_path(source), "reviews"))
     out, checkpoint = _stream_dirs(spark, "review_ingest", stream_path)
     return streams.review_ingest(spark, streams.read_stream(spark, stream_path, REVIEWS), out, checkpoint)
 
 
 def streaming_ads_upsert(spark: SparkSession, source: Source, stream_path: str | None = None) -> DataFrame:
     """Merge streamed ad versions into the current-state ad table."""
-    stream_path = stream_path or table_path(_require_path(source), "ads") + "*"
+    stream_path = stream_path or streams.source_path(spark, table_path(_require_path(source), "ads"))
     out, checkpoint = _stream_dirs(spark, "ads_upsert", stream_path)
     return streams.ads_upsert(spark, streams.read_stream(spark, stream_path, ADS), out, checkpoint)
 

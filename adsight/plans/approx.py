@@ -16,8 +16,8 @@ from adsight.params import ReportParams
 from adsight.plans.errors import A3_KEYS, owner_error_cells
 from adsight.plans.scope import scoped_rows
 
-# Relative standard deviation of the distinct-count sketches: the estimates stay well inside 5%.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches: exact for small groups, and well inside 5% for large ones.
+SKETCH_BITS = 14
 
 # Rank accuracy of the quantile summaries: a rank error of at most 1/10000 of the values.
 QUANTILE_ACCURACY = 10000
@@ -26,14 +26,14 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_ads_by_label(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
     rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=False, ownership="count")
     return rows.groupBy("Error").agg(
-        F.approx_count_distinct("fad_ad_id", DISTINCT_RSD).cast("double").alias("ads_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("fad_ad_id", SKETCH_BITS)).cast("double").alias("ads_estimate")
     )
 
 
 def approx_error_ads_by_owner(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
     rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=False, ownership="rows")
     return rows.where(F.col("buid").isNotNull()).groupBy("buid").agg(
-        F.approx_count_distinct("fad_ad_id", DISTINCT_RSD).cast("double").alias("ads_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("fad_ad_id", SKETCH_BITS)).cast("double").alias("ads_estimate")
     )
 
 

@@ -52,6 +52,9 @@ def newest_created_date(spark, ads_path: str):
     return ads.agg(F.max("created_date").alias("d")).first()["d"]
 
 
+ACCOUNT_SALTS = 16
+
+
 def scoped_ads(tables: dict[str, DataFrame], params: ReportParams, row_ids: bool = False, managed: bool = True) -> DataFrame:
     """Ads created within the look-back, renamed to ``fad_*``; with ``managed``, only managed accounts.
 
@@ -110,7 +113,11 @@ def scoped_rows(
     elif ownership == "count":
         own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"])
         own = enrich.match_counts(own, "ad_account_id", "_n_owners").withColumnRenamed("ad_account_id", "_own_account")
-        rows = rows.join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner").drop("_own_account")
+        # One account can hold a large part of all ads. Its counts are repeated under each salt, so that
+        # its ads spread over as many tasks.
+        own = own.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ACCOUNT_SALTS - 1))))
+        salt = F.pmod(F.hash("fad_ad_id"), F.lit(ACCOUNT_SALTS))
+        rows = rows.join(own, (F.col("fad_ad_account_id") == F.col("_own_account")) & (salt == F.col("_salt")), "inner").drop("_own_account", "_salt")
         weights.append("_n_owners")
     elif ownership != "none":
         raise ValueError(f"unknown ownership mode {ownership!r}")

@@ -72,7 +72,9 @@ def latest(spark: SparkSession, root: str) -> Published | None:
     try:
         pointers = spark.read.schema(_POINTER_SCHEMA).json(f"{root}/_published/*")
         row = pointers.orderBy(pointers["run_id"].desc()).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if row is None:
         return None
@@ -82,7 +84,9 @@ def latest(spark: SparkSession, root: str) -> Published | None:
 def _pointers(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema(_POINTER_SCHEMA).json(f"{root}/_published/*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -36,6 +36,13 @@ from adsight.sinks import publish
 from adsight.sinks.bucketed import BucketedTable, current_ads, summed_counts
 
 
+def source_path(spark: SparkSession, table: str) -> str:
+    """What to stream a stored table from: the folder itself, so that its partition columns are read, or a glob of the one file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return table if files.exists(path) and files.getFileStatus(path).isDirectory() else f"{table}*"
+
+
 def read_stream(spark: SparkSession, path: str, spec: TableSpec, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files with the table's declared schema.
 

@@ -95,3 +95,29 @@ def test_error_counts_stream_on_odd_rows(spark, landing):
     _land(spark, "ads", folder, ADS, 1, ODD)
     final = jobs.streaming_daily_errors(spark, ODD, as_of="2024-06-30", stream_path=folder)
     assert _bag(final) == _bag(jobs.errors_by_day(spark, ODD, as_of="2024-06-30"))
+
+
+@pytest.fixture(scope="module")
+def partitioned(spark, scratch):
+    """The small tables with ``ads`` stored as a folder partitioned by creation date."""
+    source, folder = data("sf0.001"), tempfile.mkdtemp(prefix="partitioned-", dir=scratch)
+    for name in os.listdir(source):
+        if name != "ads.parquet":
+            os.symlink(os.path.join(source, name), os.path.join(folder, name))
+    spark.read.parquet(f"{source}/ads.parquet").repartition("created_date").write.partitionBy("created_date").parquet(f"{folder}/ads.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job, batch",
+    [
+        ("streaming_feedback_labels", "feedback_labels"),
+        ("streaming_ad_detail", "ad_detail"),
+        ("streaming_error_counts", "errors_by_owner_account_label"),
+        ("streaming_daily_errors", "errors_by_day"),
+        ("streaming_ads_upsert", "latest_ad_versions"),
+    ],
+)
+def test_streams_read_partitioned_ads(spark, partitioned, job, batch):
+    found, expected = getattr(jobs, job)(spark, partitioned), getattr(jobs, batch)(spark, data("sf0.001"))
+    assert _bag(found.select(expected.columns)) == _bag(expected)
