@@ -2,7 +2,8 @@
 
 Neighbouring symbols whose joined text is a piece wait in an agenda ordered by score, leftmost first
 among equals; the best pair merges and offers its new neighbours. What no merge covers is spelled in
-byte pieces. Every newly met stretch of text is checked against the sentencepiece library.
+byte pieces. Short chunks of text are merged side by side, thousands at once, and every newly met one
+is checked against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import heapq
 import re
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import sentencepiece
@@ -20,7 +22,9 @@ from pyspark.sql import types as T
 from adsight.llm.texts import map_texts
 
 SPACE = "▁"  # stands for a blank in the vocabulary
-CACHED_STRETCHES = 400_000
+CACHED_CHUNKS = 400_000
+SHORT = 64
+SIDE_BY_SIDE = 8192
 _CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -29,15 +33,82 @@ class PieceEncoder:
 
     def __init__(self, model: bytes):
         self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = range(library.vocab_size())
+        self.size = library.vocab_size()
+        pieces = range(self.size)
         plain = [i for i in pieces if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
         self.scores = {library.id_to_piece(i): (-library.get_score(i), i) for i in plain}
         self.bytes = {int(library.id_to_piece(i)[3:5], 16): i for i in pieces if library.is_byte(i)}
         #: Characters side by side in some piece; no merge joins others, so texts fall apart between them.
         self.inner = {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}
         self.cut_at_space = not any(pair[1] == SPACE != pair[0] for pair in self.inner)
-        self._chunks: dict[str, tuple[int, ...]] = {}
-        self._stretches: dict[str, tuple[int, ...]] = {}
+        self._chunks: dict[str, bytes] = {}
+        self._number_pairs()
+
+    def _number_pairs(self) -> None:
+        """Number all symbols, and list the pairs that merge with their cost and result.
+
+        Pieces keep their ids. Characters that only occur inside pieces follow, and then one number
+        for all characters that never merge.
+        """
+        numbers = {piece: i for piece, (_, i) in self.scores.items()}
+        for char in sorted({c for piece in self.scores for c in piece} - numbers.keys()):
+            numbers[char] = self.size + len(numbers)
+        self.lone = max(numbers.values(), default=0) + 1
+        self.numbers = np.full(0x110000, self.lone, np.int32)
+        for symbol, number in numbers.items():
+            if len(symbol) == 1:
+                self.numbers[ord(symbol)] = number
+        pairs = [
+            (numbers[piece[:i]] << 32 | numbers[piece[i:]], cost, joined)
+            for piece, (cost, joined) in self.scores.items()
+            for i in range(1, len(piece))
+            if piece[:i] in numbers and piece[i:] in numbers
+        ]
+        pairs.append((self.lone << 32 | self.lone, np.inf, self.lone))  # so that the list is never empty
+        keys, costs, joined = zip(*sorted(pairs))
+        self.pairs, self.costs, self.joined = np.array(keys, np.int64), np.array(costs), np.array(joined, np.int32)
+
+    def _side_by_side(self, chunks: list[str]) -> list[bytes]:
+        """Ids of short chunks, each with an agenda of its own: every round merges the best pair of each chunk."""
+        width = max(map(len, chunks))
+        points = np.array(chunks, f"<U{width}").view("<u4").reshape(len(chunks), width)
+        # Columns 0 and width + 1 and what lies behind a chunk hold no symbol and merge with nothing.
+        symbols = np.full((len(chunks), width + 2), self.lone, np.int32)
+        symbols[:, 1:-1] = self.numbers[points]
+        there = np.zeros(symbols.shape, bool)
+        there[:, 1:-1] = points > 0
+        symbols[~there] = self.lone
+        columns = np.arange(width + 2)
+        before, after = np.tile(columns - 1, (len(chunks), 1)), np.tile(columns + 1, (len(chunks), 1))
+
+        def look_up(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            keys = left.astype(np.int64) << 32 | right
+            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+            return np.where(self.pairs[at] == keys, self.costs[at], np.inf), self.joined[at]
+
+        agenda, joined = np.full(symbols.shape, np.inf), np.zeros(symbols.shape, np.int32)
+        agenda[:, :-1], joined[:, :-1] = look_up(symbols[:, :-1], symbols[:, 1:])
+        rows = np.arange(len(chunks))
+        while True:
+            left = agenda[rows].argmin(axis=1)  # the leftmost among equals
+            merging = agenda[rows, left] < np.inf
+            rows, left = rows[merging], left[merging]
+            if not len(rows):
+                break
+            right = after[rows, left]
+            behind, ahead = after[rows, right], before[rows, left]
+            symbols[rows, left], there[rows, right], agenda[rows, right] = joined[rows, left], False, np.inf
+            after[rows, left], before[rows, behind] = behind, left
+            agenda[rows, left], joined[rows, left] = look_up(symbols[rows, left], symbols[rows, behind])
+            agenda[rows, ahead], joined[rows, ahead] = look_up(symbols[rows, ahead], symbols[rows, left])
+        ids = symbols[there].astype("<u4").tobytes()
+        ends = (4 * there.sum(axis=1).cumsum()).tolist()
+        out = [ids[a:b] for a, b in zip([0, *ends], ends)]
+        for row in np.flatnonzero((there & (symbols >= self.size)).any(axis=1)).tolist():
+            at = np.flatnonzero(there[row])
+            spelled = [[s] if s < self.size else [self.bytes[b] for b in chunks[row][i - 1].encode()] for i, s in zip(at.tolist(), symbols[row, at].tolist())]
+            out[row] = np.array(sum(spelled, []), "<u4").tobytes()
+        return out
 
     def _agenda(self, text: str) -> list[int]:
         """Ids of a stretch by merging its best-scored pair again and again."""
@@ -68,52 +139,44 @@ class PieceEncoder:
             ids += [scores[symbol][1]] if symbol in scores else [self.bytes[b] for b in symbol.encode()]
         return ids
 
-    def _chunk(self, chunk: str) -> tuple[int, ...]:
-        """Ids of a chunk, cut further wherever no merge can join its characters."""
+    def _long(self, chunk: str) -> bytes:
+        """Ids of a chunk of any length, cut wherever no merge can join its characters."""
         ids: list[int] = []
         start, inner = 0, self.inner
         for end in range(1, len(chunk) + 1):
             if end == len(chunk) or chunk[end - 1 : end + 1] not in inner:
-                stretch = chunk[start:end]
-                found = self._stretches.get(stretch)
-                if found is None:
-                    if len(self._stretches) >= CACHED_STRETCHES:
-                        self._stretches.clear()
-                    found = tuple(self._agenda(stretch))
-                    if len(stretch) <= 64:
-                        self._stretches[stretch] = found
-                ids += found
+                ids += self._agenda(chunk[start:end])
                 start = end
-        return tuple(ids)
+        return np.array(ids, "<u4").tobytes()
 
     def _learn(self, chunks: set[str]) -> None:
-        """Encode chunks not met before, and compare them with the library in one call."""
-        if len(self._chunks) >= CACHED_STRETCHES:
+        """Encode short chunks not met before, and compare them with the library in one call."""
+        if len(self._chunks) >= CACHED_CHUNKS:
             self._chunks.clear()
-        new = list(chunks)
-        for chunk, expected in zip(new, self.library.encode([c[1:] for c in new], num_threads=1)):
-            ids = self._chunk(chunk)
-            if list(ids) != expected:
-                raise ValueError(f"{chunk!r} is encoded as {ids}, by the library as {expected}")
-            self._chunks[chunk] = ids
+        new = sorted(chunks, key=len)
+        for start in range(0, len(new), SIDE_BY_SIDE):
+            part = new[start : start + SIDE_BY_SIDE]
+            found = self._side_by_side(part)
+            expected = self.library.encode([c[1:] for c in part], num_threads=1)
+            if b"".join(found) != np.fromiter(chain.from_iterable(expected), "<u4").tobytes():
+                raise ValueError("chunks are encoded otherwise than by the library")
+            self._chunks.update(zip(part, found))
+
+    def encode_bytes(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text between the begin and end ids, as little-endian unsigned 32-bit integers; a null text counts as empty."""
+        begin, end = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
+        marked = [SPACE + text.replace(" ", SPACE) if text else "" for text in texts]
+        cut = [_CHUNKS.findall(text) if self.cut_at_space else [text] if text else [] for text in marked]
+        known = self._chunks
+        # Chunks that the library would trim or that hold a zero character are left to the other way.
+        new = {c for chunks in cut for c in set(chunks) if c not in known and len(c) <= SHORT and c[0] == SPACE != c and "\0" not in c}
+        if new:
+            self._learn(new)
+        return [b"".join([begin, *[known.get(c) or self._long(c) for c in chunks], end]) for chunks in cut]
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Ids of each text between the begin and end ids; a null text counts as empty."""
-        begin, end = self.library.bos_id(), self.library.eos_id()
-        out = []
-        for text in texts:
-            ids = [begin]
-            if text:
-                marked = SPACE + text.replace(" ", SPACE)
-                chunks = _CHUNKS.findall(marked) if self.cut_at_space else [marked]
-                if new := {c for c in chunks if c not in self._chunks and c[0] == SPACE != c}:
-                    self._learn(new)
-                known = self._chunks.get
-                for chunk in chunks:
-                    ids += known(chunk) or self._chunk(chunk)
-            ids.append(end)
-            out.append(ids)
-        return out
+        return [np.frombuffer(ids, "<u4").tolist() for ids in self.encode_bytes(texts)]
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.library.decode(ids, num_threads=1) if ids else []
@@ -137,8 +200,8 @@ def round_trip(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
 
     def digests(texts: list[str | None]) -> list:
         pieces = encoder(shared.value)
-        ids = pieces.encode(texts)
-        decoded = [sha256(t.encode()).hexdigest() for t in pieces.decode(ids)]
-        return [[len(i) for i in ids], [sha256(np.array(i, "<u4").tobytes()).hexdigest() for i in ids], decoded]
+        ids = pieces.encode_bytes(texts)
+        decoded = [sha256(t.encode()).hexdigest() for t in pieces.decode([np.frombuffer(i, "<u4").tolist() for i in ids])]
+        return [[len(i) // 4 for i in ids], [sha256(i).hexdigest() for i in ids], decoded]
 
     return map_texts(docs, text, digests, {"n_tokens": T.LongType(), "ids_sha256": T.StringType(), "decoded_sha256": T.StringType()})
