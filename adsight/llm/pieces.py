@@ -151,8 +151,6 @@ class PieceEncoder:
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode short chunks not met before, and compare them with the library in one call."""
-        if len(self._chunks) >= CACHED_CHUNKS:
-            self._chunks.clear()
         new = sorted(chunks, key=len)
         for start in range(0, len(new), SIDE_BY_SIDE):
             part = new[start : start + SIDE_BY_SIDE]
@@ -168,11 +166,18 @@ class PieceEncoder:
         marked = [SPACE + text.replace(" ", SPACE) if text else "" for text in texts]
         cut = [_CHUNKS.findall(text) if self.cut_at_space else [text] if text else [] for text in marked]
         known = self._chunks
-        # Chunks that the library would trim or that hold a zero character are left to the other way.
-        new = {c for chunks in cut for c in set(chunks) if c not in known and len(c) <= SHORT and c[0] == SPACE != c and "\0" not in c}
-        if new:
-            self._learn(new)
-        return [b"".join([begin, *[known.get(c) or self._long(c) for c in chunks], end]) for chunks in cut]
+        if len(known) >= CACHED_CHUNKS:
+            known.clear()
+        new = set(chain.from_iterable(cut)).difference(known)
+        # Chunks that the library would trim or that hold a zero character go the same way as long ones.
+        short = {c for c in new if len(c) <= SHORT and c[0] == SPACE != c and "\0" not in c}
+        self._learn(short)
+        known.update((c, self._long(c)) for c in new - short)
+        out = [b"".join([begin, *map(known.__getitem__, chunks), end]) for chunks in cut]
+        for chunk in new - short:
+            if len(chunk) > SHORT:
+                del known[chunk]
+        return out
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """Ids of each text between the begin and end ids; a null text counts as empty."""
