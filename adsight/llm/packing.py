@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import tokenizers
@@ -21,10 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsight.llm.texts import checkpointed, map_texts
+from adsight.llm.texts import byte_symbols, checkpointed, map_texts
 
 CACHED_WORDS = 400_000
-_PLAIN = re.compile(rb"([A-Za-z]+)([.,!?;:|*&%$#)]*)")
+# Letters of ASCII and Latin-1: lower-casing and normalising them needs no context.
+_PLAIN = re.compile(rb"((?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+)([.,!?;:|*&%$#)]*)")
 _TAILED = re.compile(rb"(.*[^.,!?;:|*&%$#)])([.,!?;:|*&%$#)]+)", re.S)
 _PIECE = T.StructType([T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())])
 
@@ -35,6 +37,9 @@ class WordTokens:
     def __init__(self, vocabulary: str):
         self.library = tokenizers.Tokenizer.from_str(vocabulary)
         self.kept: dict[bytes, bytes] = {}
+        # Vocabularies spell each byte as one printable character.
+        spelled = {byte: char for char, byte in byte_symbols().items()}
+        self.spelling = {i: "".join(spelled[b] for b in chr(i).encode()) for i in range(0xC0, 0x100)}
 
     def _library_ids(self, part: bytes) -> bytes:
         return np.array(self.library.encode(part.decode(), add_special_tokens=False).ids, "<u4").tobytes()
@@ -42,12 +47,11 @@ class WordTokens:
     def _word(self, word: bytes) -> bytes:
         """Ids of a word. Marks behind a letter are a token run of their own, unless special tokens hold them."""
         kept = self.kept
-        if len(kept) >= CACHED_WORDS:
-            kept.clear()
         if plain := _PLAIN.fullmatch(word):
             letters, marks = plain.groups()
-            letters = letters.lower()
-            found = kept.get(letters) or np.array([t.id for t in self.library.model.tokenize(letters.decode())], "<u4").tobytes()
+            lower = letters.decode().lower()
+            letters = lower.encode()
+            found = kept.get(letters) or np.array([t.id for t in self.library.model.tokenize(lower.translate(self.spelling))], "<u4").tobytes()
         elif b"<" not in word and (tailed := _TAILED.fullmatch(word)) and tailed[1].decode().lower()[-1].isalpha():
             letters, marks = tailed.groups()
             found = kept.get(letters) or self._library_ids(letters)
@@ -57,14 +61,21 @@ class WordTokens:
             kept[letters] = found
         if marks:
             found += kept.get(marks) or kept.setdefault(marks, self._library_ids(marks)) if len(marks) <= 64 else self._library_ids(marks)
-            if len(word) <= 64:
-                kept[word] = found
         return found
 
-    def ids(self, text: str | None) -> bytes:
-        """All ids of the text as little-endian unsigned 32-bit integers."""
-        get, encode = self.kept.get, self._word
-        return b"".join([get(w) or encode(w) for w in (text or "").encode().split()])
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """All ids of each text as little-endian unsigned 32-bit integers."""
+        cut, kept = [(text or "").encode().split() for text in texts], self.kept
+        if len(kept) >= CACHED_WORDS:
+            kept.clear()
+        new = set(chain.from_iterable(cut)).difference(kept)
+        for word in new:
+            kept[word] = self._word(word)
+        out = [b"".join(map(kept.__getitem__, words)) for words in cut]
+        for word in new:
+            if len(word) > 64:
+                del kept[word]
+        return out
 
 
 @lru_cache(4)
@@ -82,9 +93,9 @@ def tokenized_pieces(docs: DataFrame, vocabulary: str, capacity: int = 4096, end
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(texts: list[str | None]) -> list:
-        tokens, out = word_tokens(shared.value), []
-        for text in texts:
-            ids = tokens.ids(text) + end
+        out = []
+        for ids in word_tokens(shared.value).ids(texts):
+            ids += end
             starts = range(0, len(ids), 4 * capacity)
             parts = [ids[s : s + 4 * capacity] for s in starts]
             out.append([{"piece": i, "start": s // 4, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for i, (s, p) in enumerate(zip(starts, parts))])

@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,6 +15,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from adsight.sinks.publish import ensure_checkpoint_dir, work_root
 
 ROWS_AT_ONCE = 512
+BYTES_AT_ONCE = 8 << 20
+
+
+def _slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ``ROWS_AT_ONCE`` rows and ``BYTES_AT_ONCE`` bytes of text, or a single longer row."""
+    ends = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False).cumsum(dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        limit = (ends[start - 1] if start else 0) + BYTES_AT_ONCE
+        stop = max(start + 1, min(start + ROWS_AT_ONCE, int(np.searchsorted(ends, limit, side="right"))))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -24,7 +38,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def map_texts(
     frame: DataFrame, text: str, compute: Callable[[list[str | None]], list], fields: dict[str, T.DataType], keep_text: bool = False
 ) -> DataFrame:
-    """Add the columns ``compute`` returns for each whole text, a few hundred rows at a time.
+    """Add the columns ``compute`` returns for each whole text, at most a few hundred rows or a few megabytes at a time.
 
     ``compute`` gets a list of texts and returns one sequence (list, NumPy or Arrow array) for each
     entry of ``fields``. Other columns pass through; one that shares a name with a new column is
@@ -37,8 +51,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
+            for part in _slices(batch, len(names)):
                 found = compute(part.column(len(names)).to_pylist())
                 columns = [c if isinstance(c, pa.Array) else pa.array(c, type=t) for c, t in zip(found, types)]
                 yield pa.RecordBatch.from_arrays(part.columns[: len(names)] + columns, names=[*names, *fields])
@@ -55,3 +68,10 @@ def stored(frame: DataFrame) -> DataFrame:
     path = f"{work_root(frame.sparkSession)}/tables/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def byte_symbols() -> dict[str, int]:
+    """The printable character that stands for each byte in the vocabulary file, mapped to the byte."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsight.llm.texts import map_texts
+from adsight.llm.texts import byte_symbols, map_texts
 
 # How byte-level BPE vocabularies cut a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -43,19 +43,12 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys * _BASE >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
 
-def _byte_symbols() -> dict[str, int]:
-    """The printable character that stands for each byte in the vocabulary file, mapped to the byte."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class PrefixCounter:
     """Token counts for one vocabulary file of the ``tokenizers`` library."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         spelled = lambda token: bytes(symbols[c] for c in token)
         self.special = [t["content"] for t in spec["added_tokens"]]
         self._cut = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None

@@ -50,7 +50,7 @@ def test_pieces_equal_the_library_and_decode():
 def test_word_tokens_equal_the_library():
     own = WordTokens((FOLDER / "word_bpe_49k.json").read_text())
     for text in texts(1000):
-        assert own.ids(text) == np.array(own.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert own.ids([text])[0] == np.array(own.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def test_best_fit_fills_sequences_without_overlap():
