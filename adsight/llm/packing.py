@@ -15,6 +15,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import lru_cache
 from itertools import chain
+from struct import pack as packed_numbers
 
 import numpy as np
 import tokenizers
@@ -36,6 +37,7 @@ class WordTokens:
 
     def __init__(self, vocabulary: str):
         self.library = tokenizers.Tokenizer.from_str(vocabulary)
+        self.tokenize = self.library.model.tokenize
         self.kept: dict[bytes, bytes] = {}
         # Vocabularies spell each byte as one printable character.
         spelled = {byte: char for char, byte in byte_symbols().items()}
@@ -51,7 +53,10 @@ class WordTokens:
             letters, marks = plain.groups()
             lower = letters.decode().lower()
             letters = lower.encode()
-            found = kept.get(letters) or np.array([t.id for t in self.library.model.tokenize(lower.translate(self.spelling))], "<u4").tobytes()
+            found = kept.get(letters)
+            if found is None:
+                ids = [t.id for t in self.tokenize(lower if lower.isascii() else lower.translate(self.spelling))]
+                found = packed_numbers(f"<{len(ids)}I", *ids)
         elif b"<" not in word and (tailed := _TAILED.fullmatch(word)) and tailed[1].decode().lower()[-1].isalpha():
             letters, marks = tailed.groups()
             found = kept.get(letters) or self._library_ids(letters)
