@@ -399,17 +399,22 @@ def report_refresh(spark: SparkSession, source: Source, as_of=None, days=None, a
 
 
 def detail_snapshot(spark: SparkSession, source: Source, as_of=None, days=None, ttl_seconds: float = DEFAULT_SNAPSHOT_TTL_SECONDS, now: dt.datetime | None = None, root: str | None = None) -> DataFrame:
-    """The ad detail from a stored snapshot, rebuilt and republished once older than the TTL."""
-    tables, params = _setup(spark, source, as_of, days)
+    """The ad detail from a stored snapshot, rebuilt and republished once older than the TTL.
+
+    With ``as_of`` given, the inputs are only looked at when a new snapshot is due.
+    """
+    tables, params = None, ReportParams(as_of=to_date(as_of), **({"days": days} if days is not None else {}))
+    if params.as_of is None:
+        tables, params = _setup(spark, source, as_of, days)
     key = publish.stable_key(source, params.as_of, params.days)
     root = root or f"{publish.work_root(spark)}/detail_snapshot/{key}"
-    return snapshot.cached_detail(spark, lambda: detail.ad_detail(tables, params), root, key, ttl_seconds, now)
+    return snapshot.cached_detail(spark, lambda: detail.ad_detail(tables or load_tables(spark, source), params), root, key, ttl_seconds, now)
 
 
 def owner_report_export(spark: SparkSession, source: Source, as_of=None, days=None, path: str | None = None) -> DataFrame:
     """Write review report rows with an owner into one partition per owner; return what was written."""
     tables, params = _setup(spark, source, as_of, days)
-    path = path or f"{publish.work_root(spark)}/owner_reports/{publish.stable_key(source, params.as_of, params.days)}"
+    path = path or f"{publish.work_root(spark)}/owner_exports/{publish.stable_key(source, params.as_of, params.days)}"
     return refresh.export_by_owner(detail.review_report(tables, params), path)
 
 

@@ -74,17 +74,18 @@ def published_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(counts, schema)
 
 
-_OWNER_MANIFEST = T.StructType([T.StructField("buid", T.StringType()), T.StructField("run", T.StringType())])
+_OWNER_MANIFEST = T.StructType([T.StructField("owner", T.StringType()), T.StructField("run", T.StringType())])
 
 
 def _export_schema(report: DataFrame) -> T.StructType:
-    return T.StructType([*report.schema.fields, T.StructField("run", T.StringType())])
+    return T.StructType([*report.schema.fields, *_OWNER_MANIFEST.fields])
 
 
 def export_by_owner(report: DataFrame, path: str, now: dt.datetime | None = None) -> DataFrame:
     """Write report rows with an owner into one partition per ``buid`` and publish them.
 
-    Each run appends ``runs/run=<id>/buid=<owner>`` folders and then publishes a manifest naming,
+    Each run writes ``runs/run=<id>/owner=id-<buid>`` folders, whose names are never empty so that an
+    empty ``buid`` differs from none, and then publishes a manifest naming,
     for every owner, the run that holds its current rows: this run's owners point at this run and
     every other owner keeps its earlier run. Readers follow the newest manifest
     (``read_owner_export``), so an owner's partition is replaced only once all writes succeeded, and
@@ -93,15 +94,17 @@ def export_by_owner(report: DataFrame, path: str, now: dt.datetime | None = None
     spark = report.sparkSession
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     run_id = publish.new_run_id(now)
-    rows = report.where(F.col("buid").isNotNull()).withColumn("run", F.lit(run_id))
-    rows.write.mode("append").partitionBy("run", "buid").parquet(f"{path}/runs")
+    rows = report.where(F.col("buid").isNotNull()).withColumn("owner", F.concat(F.lit("id-"), "buid"))
+    folder = f"{path}/runs/run={run_id}"
+    # Rows of an owner meet in few files; an owner with very many is still written by several tasks.
+    rows.hint("rebalance", "owner").write.mode("errorifexists").partitionBy("owner").parquet(folder)
 
-    owners = spark.read.schema(_export_schema(report)).parquet(f"{path}/runs").where(F.col("run") == run_id)
-    manifest = owners.select("buid", "run").distinct()
+    owners = spark.read.schema(_export_schema(report)).option("basePath", f"{path}/runs").parquet(folder)
+    manifest = owners.select("owner", F.lit(run_id).alias("run")).distinct()
     current = publish.latest(spark, f"{path}/manifests")
     if current is not None:
         kept = spark.read.schema(_OWNER_MANIFEST).parquet(current.path)
-        manifest = kept.join(manifest.select("buid"), "buid", "left_anti").unionByName(manifest)
+        manifest = kept.join(manifest.select("owner"), "owner", "left_anti").unionByName(manifest)
     folder = publish.attempt_folder(f"{path}/manifests", run_id)
     manifest.write.mode("errorifexists").parquet(folder)
     publish.mark_published(spark, f"{path}/manifests", run_id, now, "", path=folder)
@@ -117,5 +120,5 @@ def read_owner_export(spark: SparkSession, path: str, schema: T.StructType) -> D
     if current is None:
         return spark.createDataFrame([], schema)
     manifest = spark.read.schema(_OWNER_MANIFEST).parquet(current.path)
-    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.StringType())])).parquet(f"{path}/runs")
-    return rows.join(manifest, ["buid", "run"], "left_semi").select(*schema.fieldNames())
+    rows = spark.read.schema(T.StructType([*schema.fields, *_OWNER_MANIFEST.fields])).parquet(f"{path}/runs")
+    return rows.join(manifest, ["owner", "run"], "left_semi").select(*schema.fieldNames())

@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from adsight import jobs
+from adsight.params import ReportParams
 from adsight.schemas import INPUT_NAMES
 from adsight.sinks import publish
 
@@ -91,8 +93,8 @@ def test_owner_export_partitions(spark, scratch):
     runs = os.listdir(os.path.join(path, "runs"))
     assert len([r for r in runs if r.startswith("run=")]) == 1
     run_dir = os.path.join(path, "runs", [r for r in runs if r.startswith("run=")][0])
-    folders = {name for name in os.listdir(run_dir) if name.startswith("buid=")}
-    assert folders == {f"buid={r[0]}" for r in report.select("buid").distinct().collect()}
+    folders = {name for name in os.listdir(run_dir) if name.startswith("owner=")}
+    assert folders == {f"owner=id-{r[0]}" for r in report.select("buid").distinct().collect()}
 
     # A later run over fewer owners replaces only their partitions; the others stay readable.
     one_owner = sorted(r[0] for r in report.select("buid").distinct().collect())[0]
@@ -104,6 +106,20 @@ def test_owner_export_partitions(spark, scratch):
     expected = _bag(report.where(f"buid <> '{one_owner}'")) + _bag(smaller)
     assert _bag(current) == expected
 
+    # An owner id can be empty, which is not the same as missing.
+    blank = smaller.withColumn("buid", F.lit(""))
+    assert _bag(export_by_owner(blank, path)) == _bag(blank)
+    assert _bag(read_owner_export(spark, path, report.schema)) == expected + _bag(blank)
+
+
+def test_fresh_snapshot_needs_no_inputs(spark, scratch):
+    root = tempfile.mkdtemp(prefix="snap-", dir=scratch)
+    source = tempfile.mkdtemp(prefix="empty-", dir=scratch)
+    publish.write_tables({"ad_detail": jobs.ad_detail(spark, SF, as_of=AS_OF)}, publish.run_folder(root, "first"))
+    publish.mark_published(spark, root, "first", T0, publish.stable_key(source, AS_OF, ReportParams().days))
+    found = jobs.detail_snapshot(spark, source, as_of=AS_OF, ttl_seconds=60, now=T0, root=root)
+    assert _bag(found) == _bag(jobs.ad_detail(spark, SF, as_of=AS_OF))
+
 
 def test_database_failure_raises(spark):
     from adsight.sources.jdbc import read_jdbc
