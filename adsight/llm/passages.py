@@ -1,8 +1,8 @@
 """Removal of long passages that occur more than once, with a family of sparse suffix arrays.
 
-A window is ``LENGTH`` bytes long; it is repeated if the same bytes start anywhere else. Each window
-is owned by the smallest hash among its inner runs of some length, and neighbouring windows with one
-owner form a stretch. A suffix array holds the stretches of a batch of documents, sorted by owner
+A window is a run of so many bytes or words; it is repeated if the same run starts anywhere else.
+Each window is owned by the smallest hash among its inner runs of some length, and neighbouring
+windows with one owner form a stretch. A suffix array holds the stretches of a batch of documents, sorted by owner
 and by what follows; equal windows have equal owners, so they meet there. Before a batch is added,
 arrays of equal rank merge into the next rank, which leaves about as many arrays as the number of
 batches has digits in base two; a scan over all of them finds what occurs again.
@@ -17,41 +17,59 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adsight.llm.texts import ROWS_AT_ONCE, stored
 
-LENGTH = 400
-#: Inner runs of each comparison; the last are the windows themselves.
-INNER = (64, 384, LENGTH)
 AT_ONCE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 
+class Window(NamedTuple):
+    """The length of a window, at most ``AT_ONCE``, in bytes or in words. Words are runs of anything but ASCII white space."""
+
+    length: int
+    words: bool = False
+
+    @property
+    def inner(self) -> tuple[int, int, int]:
+        """Lengths of the inner runs of each comparison; the last are the windows themselves."""
+        return max(1, self.length * 4 // 25), max(1, self.length * 24 // 25), self.length
+
+    @property
+    def least_bytes(self) -> int:
+        return 2 * self.length - 1 if self.words else self.length
+
+
+LONG_RUN = Window(400)
+
+
 @lru_cache(1)
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random number for each byte, and the powers of ``BASE`` and of its inverse modulo 2^64."""
     numbers = np.random.default_rng(0).integers(1, 1 << 63, 256, dtype=np.uint64)
     powers = []
     for base in (BASE, pow(BASE, -1, 1 << 64)):
-        line = np.full(AT_ONCE + LENGTH, base, np.uint64)
+        line = np.full(2 * AT_ONCE, base, np.uint64)
         line[0] = 1
         powers.append(np.multiply.accumulate(line))
     return numbers, *powers
 
 
 class Hashes:
-    """Hashes of any runs of bytes within a part of a text, from running sums."""
+    """Hashes of any runs of bytes or words within a part of a text, from running sums of their numbers."""
 
-    def __init__(self, data: bytes):
-        numbers, powers, self.inverse = _tables()
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(numbers[np.frombuffer(data, np.uint8)] * powers[: len(data)], out=self.sums[1:])
+    def __init__(self, numbers: np.ndarray):
+        _, powers, self.inverse = _tables()
+        self.sums = np.zeros(len(numbers) + 1, np.uint64)
+        np.cumsum(numbers * powers[: len(numbers)], out=self.sums[1:])
 
     def runs(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.inverse[start]
@@ -62,34 +80,53 @@ class Hashes:
         return self.runs(slice(0, n), slice(length, length + n))
 
 
-def _parts(data: bytes) -> Iterator[tuple[int, bytes]]:
-    """Parts of a long text with their places; every window lies in exactly one."""
-    for start in range(0, len(data) - LENGTH + 1, AT_ONCE):
-        yield start, data[start : start + AT_ONCE + LENGTH - 1]
+def _words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text begin and end."""
+    codes = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(codes) + 2, bool)
+    inside[1:-1] = (codes != 32) & ((codes < 9) | (codes > 13))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
+def _parts(text: bytes, window: Window) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Parts of a long text: a number for each byte or word, and where each begins and ends. Every window lies in exactly one part."""
+    if window.words:
+        begins, ends = _words(text)
+        for first in range(0, len(begins) - window.length + 1, AT_ONCE):
+            part = slice(first, first + AT_ONCE + window.length - 1)
+            words = zip(begins[part].tolist(), ends[part].tolist())
+            yield np.fromiter((xxhash.xxh64_intdigest(text[a:b]) for a, b in words), np.uint64), begins[part], ends[part]
+        return
+    for first in range(0, len(text) - window.length + 1, AT_ONCE):
+        data = np.frombuffer(text[first : first + AT_ONCE + window.length - 1], np.uint8)
+        places = np.arange(first, first + len(data) + 1)
+        yield _tables()[0][data], places[:-1], places[1:]
 
 
-def stretches(text: bytes, inner_length: int) -> list[tuple[int, int, int, int, bool]]:
-    """(owner, hash of the whole stretch, first window, number of windows, loop) for all windows of a text.
+def stretches(text: bytes, window: Window, inner_length: int) -> list[tuple[int, int, int, int, bool]]:
+    """(owner, hash of the whole stretch, its first byte, the byte after its last, loop) for all windows of a text.
 
     In a loop the owner occurs more than once, as in a line said over and over, so its own windows may be equal.
     """
     out: list[tuple[int, int, int, int, bool]] = []
-    for place, data in _parts(text):
-        hashes = Hashes(data)
+    length = window.length
+    for numbers, begins, ends in _parts(text, window):
+        hashes = Hashes(numbers)
         inner = hashes.each(inner_length)
         inner ^= inner >> np.uint64(32)
         inner *= np.uint64(BASE)
-        n, width, span, owner = len(data) - LENGTH + 1, LENGTH - inner_length + 1, 1, inner
+        n, width, span, owner = len(numbers) - length + 1, length - inner_length + 1, 1, inner
         while 2 * span <= width:
             owner, span = np.minimum(owner[:-span], owner[span:]), 2 * span
         owner = np.minimum(owner[:n], owner[width - span : width - span + n])
         first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
         count = np.diff(np.append(first, n))
-        end = first + count + LENGTH - 1
+        end = first + count + length - 1
         whole = hashes.runs(first, end) + (end - first).astype(np.uint64)
         owner = owner[first]
         loops = [np.count_nonzero(inner[f : f + c + width - 1] == o) > 1 for f, c, o in zip(first.tolist(), count.tolist(), owner)]
-        out += zip(owner.view(np.int64).tolist(), whole.view(np.int64).tolist(), (first + place).tolist(), count.tolist(), loops)
+        out += zip(owner.view(np.int64).tolist(), whole.view(np.int64).tolist(), begins[first].tolist(), ends[end - 1].tolist(), loops)
     return out
 
 
@@ -127,19 +164,19 @@ def _repeated(arrays: DataFrame) -> DataFrame:
     return stored(together.join(owners.where("all > 1 OR looped").select("owner", "kinds"), "owner"))
 
 
-def _cut(pieces: DataFrame, inner_length: int) -> DataFrame:
+def _cut(pieces: DataFrame, window: Window, inner_length: int) -> DataFrame:
     """All stretches of the pieces, which have a ``row``, the place ``base`` in its text, and the bytes ``data``."""
-    names = ["row", "base", "owner", "stretch", "start", "windows", "loop"]
+    names = ["row", "base", "owner", "stretch", "start", "end", "loop"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(first, ROWS_AT_ONCE)
-                found = [(row, base, o, s, base + at, n, loop) for row, base, data in zip(*(c.to_pylist() for c in part.columns)) for o, s, at, n, loop in stretches(data, inner_length)]
+                found = [(row, base, o, s, base + a, base + b, loop) for row, base, data in zip(*(c.to_pylist() for c in part.columns)) for o, s, a, b, loop in stretches(data, window, inner_length)]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], names=names)
 
-    return pieces.select("row", "base", "data").mapInArrow(run, ", ".join(f"{n} long" for n in names[:-1]) + ", loop boolean")
+    return pieces.select("row", "base", "data").mapInArrow(run, ", ".join(f"`{n}` long" for n in names[:-1]) + ", loop boolean")
 
 
 def _cut_out(pieces: DataFrame, listed: DataFrame) -> DataFrame:
@@ -154,7 +191,7 @@ def _cut_out(pieces: DataFrame, listed: DataFrame) -> DataFrame:
                 out = []
                 for row, base, packed, parts in zip(*(c.to_pylist() for c in batch.slice(first, ROWS_AT_ONCE).columns)):
                     data = zlib.decompress(packed)
-                    out += [(row, p["start"], data[p["start"] - base : p["start"] - base + p["windows"] + LENGTH - 1]) for p in parts]
+                    out += [(row, p["start"], data[p["start"] - base : p["end"] - base]) for p in parts]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["row", "base", "data"])
 
     kind = "row long, base long, data binary"
@@ -165,40 +202,46 @@ def _cut_out(pieces: DataFrame, listed: DataFrame) -> DataFrame:
 def _spans(found: list[dict]) -> list[tuple[int, int]]:
     """Bytes covered by the windows of repeated stretches, as disjoint spans in order."""
     starts = np.array([s["start"] for s in found], np.int64)
-    ends = starts + np.array([s["windows"] for s in found], np.int64) + LENGTH - 1
+    ends = np.array([s["end"] for s in found], np.int64)
     order = np.argsort(starts)
     starts, ends = starts[order], np.maximum.accumulate(ends[order])
     new = np.flatnonzero(np.concatenate(([True], starts[1:] > ends[:-1])))
     return list(zip(starts[new].tolist(), ends[np.append(new[1:] - 1, len(ends) - 1)].tolist()))
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", batches: int = 4) -> DataFrame:
-    """The documents with ``spans``: the byte ranges covered by repeated windows, in order and apart.
-
-    A range is ``start`` and ``end``, the latter left out. Null, empty and short texts have none.
-    Repeated rows count as two places for their text. Keys are whole numbers that tell the texts
-    apart; rows without one are told apart by their texts. Bytes are compared by 64-bit hashes.
-    """
-    docs = docs.withColumn("~row", F.coalesce(F.col(key).cast("long"), F.xxhash64(text)))
-    pieces = docs.where(F.octet_length(text) >= LENGTH).select(F.col("~row").alias("row"), F.lit(0).cast("long").alias("base"), F.col(text).cast("binary").alias("data"))
-    repeated: list[DataFrame] = []
-    for inner_length in INNER:
-        if inner_length == INNER[0]:
+def _repeated_stretches(docs: DataFrame, text: str, window: Window, batches: int) -> Iterator[DataFrame]:
+    """``row``, ``start`` and ``end`` of stretches that together cover the repeated windows, as found by each comparison."""
+    row, data = F.col("~row").alias("row"), F.col(text).cast("binary").alias("data")
+    pieces = docs.where(F.octet_length(text) >= window.least_bytes).select(row, F.lit(0).cast("long").alias("base"), data)
+    for inner_length in window.inner:
+        found = stored(_cut(pieces, window, inner_length))
+        if inner_length == window.inner[0]:
             arrays = SuffixArrays()
             for number in range(batches):
-                arrays.add(_cut(pieces.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == number), inner_length))
-            entries, found = arrays.all(), _cut(pieces, inner_length)
+                arrays.add(found.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == number))
+            entries = arrays.all()
         else:
-            found = stored(_cut(pieces, inner_length))
             entries = _array(_entries(found))
         matched = stored(found.drop("loop").join(_repeated(entries), ["owner", "stretch"]))
-        if inner_length == LENGTH:  # a window is its own owner
-            repeated.append(matched.select("row", "start", "windows"))
+        if inner_length == window.length:  # a window is its own owner
+            yield matched.select("row", "start", "end")
             break
-        repeated.append(matched.where("times > 1").select("row", "start", "windows"))
+        yield matched.where("times > 1").select("row", "start", "end")
         # One copy of a stretch stands for all where it is compared again with others, or with itself in a loop.
         alike = matched.where("(loop OR kinds > 1) AND (times = 1 OR row = first)")
-        pieces = _cut_out(pieces, alike.groupBy("row", "base").agg(F.collect_list(F.struct("start", "windows")).alias("parts")))
+        pieces = _cut_out(pieces, alike.groupBy("row", "base").agg(F.collect_list(F.struct("start", "end")).alias("parts")))
+
+
+def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", windows: tuple[Window, ...] = (LONG_RUN,), batches: int = 4) -> DataFrame:
+    """The documents with ``spans``: the byte ranges covered by repeated windows of any of the given kinds, in order and apart.
+
+    A range is ``start`` and ``end``, the latter left out. Null, empty and short texts have none.
+    Repeated rows count as two places for their text. Keys are whole numbers that tell the texts
+    apart; rows without one are told apart by their texts. Bytes and words are compared by 64-bit
+    hashes, words whatever white space is between them.
+    """
+    docs = docs.withColumn("~row", F.coalesce(F.col(key).cast("long"), F.xxhash64(text)))
+    repeated = [found for window in windows for found in _repeated_stretches(docs, text, window, batches)]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -206,7 +249,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", bat
             spans = [[{"start": a, "end": b} for a, b in _spans(found)] for found in batch["found"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["~row"], pa.array(spans, type=kind)], names=["~row", "spans"])
 
-    covered = reduce(DataFrame.union, repeated).groupBy(F.col("row").alias("~row")).agg(F.collect_list(F.struct("start", "windows")).alias("found"))
+    covered = reduce(DataFrame.union, repeated).groupBy(F.col("row").alias("~row")).agg(F.collect_list(F.struct("start", "end")).alias("found"))
     spans = covered.mapInArrow(join, "`~row` long, spans array<struct<start: long, end: long>>")
     return docs.join(spans, "~row", "left").drop("~row")
 
@@ -243,7 +286,7 @@ def removal_report(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     return _with_spans(repeated_spans(docs.select(key, text), text, key), text, report, fields)
 
 
-def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", windows: tuple[Window, ...] = (LONG_RUN,)) -> DataFrame:
     """The documents without the bytes of repeated passages.
 
     A character of which a part is removed goes as a whole. Null texts stay null. A column ``spans``
@@ -253,4 +296,4 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         return (text if not spans else _kept(text, spans).decode(errors="ignore"),)
 
     columns = [c for c in docs.columns if c != "spans"]
-    return _with_spans(repeated_spans(docs.select(columns), text, key), text, cut, {text: T.StringType()}).select(columns)
+    return _with_spans(repeated_spans(docs.select(columns), text, key, windows), text, cut, {text: T.StringType()}).select(columns)

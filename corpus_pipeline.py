@@ -15,6 +15,8 @@ from adsight.llm.texts import stored
 from adsight.sources.tables import read_raw
 
 LEAST_CONFIDENCE = 0.5
+#: Texts without blanks have few words, so long runs of bytes count too.
+REPEATED = (passages.LONG_RUN, passages.Window(51, words=True))
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -41,8 +43,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 400 bytes or more that occur again. Documents that lose everything stay, with an empty text."""
-    return _measured(passages.remove_repeated(docs))
+    """Remove passages of over 50 words, or of 400 bytes or more, that occur again. Documents that lose everything stay, with an empty text."""
+    return _measured(passages.remove_repeated(docs, windows=REPEATED))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from adsight.llm import language, line_rules, passages, quality_model, shards, simhash, syncmers
 
 WORDS = {"en": "the house stands near that river with three old trees".split(), "de": "das schöne haus steht über dem fluß und größer".split()}
@@ -143,3 +144,13 @@ def test_repeated_passages(docs, empty, rows):
         assert (found[key]["n_removed"], found[key]["kept_sha256"]) == (gone.sum(), sha256(kept).hexdigest())
     assert passages.remove_repeated(docs).columns == docs.columns
     assert passages.removal_report(empty).count() == 0
+
+
+def test_pipeline_removes_short_passages_of_many_words(spark):
+    passage = " ".join(f"w{i}" for i in range(51))
+    almost = " ".join(f"v{i}" for i in range(50))
+    unbroken = "".join(chr(0x4E00 + i) for i in range(140))
+    texts = [f"One {passage} end", f"Two\n{passage.replace(' ', '  ', 1)} tail", f"a {almost} b", f"c {almost} d", f"a{unbroken}b", f"c{unbroken}d"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_passages(spark, table, "").collect()}
+    assert found == dict(enumerate(["One  end", "Two\n tail", *texts[2:4], "ab", "cd"]))
