@@ -31,8 +31,15 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, and name it where ``lang`` is null."""
-    found = language.identify(docs, language.fit(docs), keep_text=True)
+    """Drop documents whose language can't be told, and name it where ``lang`` is null.
+
+    Without any labelled text there is nothing to learn languages from: all documents with a letter
+    stay then, and ``lang`` stays as it is.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model, keep_text=True)
     sure = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_CONFIDENCE))
     return sure.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -154,3 +154,11 @@ def test_pipeline_removes_short_passages_of_many_words(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_repeated_passages(spark, table, "").collect()}
     assert found == dict(enumerate(["One  end", "Two\n tail", *texts[2:4], "ab", "cd"]))
+
+
+def test_pipeline_keeps_texts_where_no_language_is_labelled(spark):
+    texts = ["A plain text.", "漢字", "12 + 3", "", None]
+    table = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    found = corpus_pipeline.known_language(spark, table, "")
+    assert found.columns == table.columns
+    assert sorted(tuple(r) for r in found.collect()) == [(0, texts[0], None), (1, texts[1], None)]
