@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adsight.llm.components import connected_components
-from adsight.llm.texts import checkpointed, map_texts
+from adsight.llm.texts import checkpointed, map_texts, numbered
 
 SEED = 42
 LARGEST_BLOCK = 8192
@@ -137,9 +137,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, text: st
 
 
 def keep_one(docs: DataFrame, shingle: int = 4, radius: int = 4, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The documents, less all but the smallest key of each group of near-duplicates.
+    """One document of each group of near-duplicates: the one with the smallest key, any one of those that share it.
 
-    Rows that share a key stay or go together, and rows without a key stay.
+    Rows without a key come last. Each row is judged by its own text, also where others have its key.
     """
-    found = near_duplicates(docs, shingle, radius, text, key)
-    return docs.join(found.where(F.col(key) != F.col("component_id")).select(key), key, "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    order = F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key"), F.col("~row").alias("row"))
+    found = near_duplicates(rows.select(order.alias("order"), F.col(text).alias("text")), shingle, radius, key="order")
+    others = found.where("order.row <> component_id.row").select(F.col("order.row").alias("~row"))
+    return rows.join(others, "~row", "left_anti").select(docs.columns)

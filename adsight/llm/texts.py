@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -60,16 +61,21 @@ def map_texts(
     return frame.mapInArrow(run, T.StructType([*kept, *added]))
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, codec: str | None = None) -> DataFrame:
     """The frame, written as Parquet below the shared checkpoint folder and read back; more compact than a checkpoint.
 
     Like a checkpoint of an ended session, the files stay until the cluster's own clean-up.
     """
     path = f"{work_root(frame.sparkSession)}/tables/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=codec)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def numbered(frame: DataFrame) -> DataFrame:
+    """The frame, stored with a number in ``~row`` that no other row has, whatever keys the rows share or lack."""
+    return stored(frame.withColumn("~row", F.monotonically_increasing_id()), "zstd")
+
+
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in the vocabulary file, mapped to the byte."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

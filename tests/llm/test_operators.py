@@ -162,3 +162,10 @@ def test_pipeline_keeps_texts_where_no_language_is_labelled(spark):
     found = corpus_pipeline.known_language(spark, table, "")
     assert found.columns == table.columns
     assert sorted(tuple(r) for r in found.collect()) == [(0, texts[0], None), (1, texts[1], None)]
+
+
+def test_one_near_duplicate_stays_whatever_keys_rows_share(spark):
+    pick = random.Random(5)
+    a, b, c = (" ".join(f"{name}{pick.randrange(10**6)}" for _ in range(80)) for name in "abc")
+    table = spark.createDataFrame([(7, a), (7, b), (3, a), (3, a), (None, c), (None, c), (None, a)], "doc_id long, text string")
+    assert sorted((r["text"], r["doc_id"]) for r in simhash.keep_one(table).collect()) == [(a, 3), (b, 7), (c, None)]
