@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsight.llm.texts import ROWS_AT_ONCE, stored
+from adsight.llm.texts import ROWS_AT_ONCE, numbered, stored
 
 AT_ONCE = 1 << 18
 BASE = 0x9E3779B97F4A7C15
@@ -232,15 +232,14 @@ def _repeated_stretches(docs: DataFrame, text: str, window: Window, batches: int
         pieces = _cut_out(pieces, alike.groupBy("row", "base").agg(F.collect_list(F.struct("start", "end")).alias("parts")))
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", windows: tuple[Window, ...] = (LONG_RUN,), batches: int = 4) -> DataFrame:
+def repeated_spans(docs: DataFrame, text: str = "text", windows: tuple[Window, ...] = (LONG_RUN,), batches: int = 4) -> DataFrame:
     """The documents with ``spans``: the byte ranges covered by repeated windows of any of the given kinds, in order and apart.
 
     A range is ``start`` and ``end``, the latter left out. Null, empty and short texts have none.
-    Repeated rows count as two places for their text. Keys are whole numbers that tell the texts
-    apart; rows without one are told apart by their texts. Bytes and words are compared by 64-bit
-    hashes, words whatever white space is between them.
+    Repeated rows count as two places for their text. Bytes and words are compared by 64-bit hashes,
+    words whatever white space is between them.
     """
-    docs = docs.withColumn("~row", F.coalesce(F.col(key).cast("long"), F.xxhash64(text)))
+    docs = numbered(docs)
     repeated = [found for window in windows for found in _repeated_stretches(docs, text, window, batches)]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,10 +282,10 @@ def removal_report(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         return len((text or "").encode()), sum(s["end"] - s["start"] for s in spans or []), len(spans or []), sha256(_kept(text, spans)).hexdigest()
 
     fields = {"n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType(), "kept_sha256": T.StringType()}
-    return _with_spans(repeated_spans(docs.select(key, text), text, key), text, report, fields)
+    return _with_spans(repeated_spans(docs.select(key, text), text), text, report, fields)
 
 
-def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", windows: tuple[Window, ...] = (LONG_RUN,)) -> DataFrame:
+def remove_repeated(docs: DataFrame, text: str = "text", windows: tuple[Window, ...] = (LONG_RUN,)) -> DataFrame:
     """The documents without the bytes of repeated passages.
 
     A character of which a part is removed goes as a whole. Null texts stay null. A column ``spans``
@@ -296,4 +295,4 @@ def remove_repeated(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
         return (text if not spans else _kept(text, spans).decode(errors="ignore"),)
 
     columns = [c for c in docs.columns if c != "spans"]
-    return _with_spans(repeated_spans(docs.select(columns), text, key, windows), text, cut, {text: T.StringType()}).select(columns)
+    return _with_spans(repeated_spans(docs.select(columns), text, windows), text, cut, {text: T.StringType()}).select(columns)

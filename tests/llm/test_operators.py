@@ -169,3 +169,11 @@ def test_one_near_duplicate_stays_whatever_keys_rows_share(spark):
     a, b, c = (" ".join(f"{name}{pick.randrange(10**6)}" for _ in range(80)) for name in "abc")
     table = spark.createDataFrame([(7, a), (7, b), (3, a), (3, a), (None, c), (None, c), (None, a)], "doc_id long, text string")
     assert sorted((r["text"], r["doc_id"]) for r in simhash.keep_one(table).collect()) == [(a, 3), (b, 7), (c, None)]
+
+
+def test_repeated_passages_are_cut_from_their_own_rows_only(spark):
+    pick = random.Random(6)
+    shared, alone, twice = ("".join(pick.choices("abcdefgh", k=900)) for _ in range(3))
+    table = spark.createDataFrame([(1, f"1{shared}2"), (1, alone), (2, f"3{shared}4"), (None, twice), (None, twice)], "doc_id long, text string")
+    found = sorted(((r["doc_id"] or 0, r["text"]) for r in passages.remove_repeated(table).collect()))
+    assert found == [(0, ""), (0, ""), (1, "12"), (1, alone), (2, "34")]
