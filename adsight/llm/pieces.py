@@ -155,11 +155,15 @@ class PieceEncoder:
         for start in range(0, len(new), SIDE_BY_SIDE):
             part = new[start : start + SIDE_BY_SIDE]
             found = self._side_by_side(part)
-            expected = self.library.encode([c[1:] for c in part], num_threads=1)
-            if b"".join(found) != np.fromiter(chain.from_iterable(expected), "<u4").tobytes():
-                raise ValueError("chunks are encoded otherwise than by the library")
+            self._compare(part, found)
             self._chunks.update(zip(part, found))
 
+    def _compare(self, chunks: list[str], found: list[bytes]) -> None:
+        """Raise an error unless the library gives the same ids. It puts the first blank before each chunk itself."""
+        expected = self.library.encode([c[1:] for c in chunks], num_threads=1)
+        if b"".join(found) != np.fromiter(chain.from_iterable(expected), "<u4").tobytes():
+            raise ValueError("chunks are encoded otherwise than by the library")
+
     def encode_bytes(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text between the begin and end ids, as little-endian unsigned 32-bit integers; a null text counts as empty."""
         begin, end = (np.array([i], "<u4").tobytes() for i in (self.library.bos_id(), self.library.eos_id()))
@@ -173,6 +177,8 @@ class PieceEncoder:
         short = {c for c in new if len(c) <= SHORT and c[0] == SPACE != c and "\0" not in c}
         self._learn(short)
         known.update((c, self._long(c)) for c in new - short)
+        long = [c for c in new - short if c != SPACE]  # the library gives no ids for a lone blank, which it takes for an empty text
+        self._compare(long, [known[c] for c in long])
         out = [b"".join([begin, *map(known.__getitem__, chunks), end]) for chunks in cut]
         for chunk in new - short:
             if len(chunk) > SHORT:

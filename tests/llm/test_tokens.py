@@ -70,3 +70,11 @@ def test_best_fit_fills_sequences_without_overlap():
             end += length
         assert end <= 10
     assert len(used) == 14  # the least: 3 for the tens, 5 for the sevens, and 6 for the fours, two in each
+
+
+def test_long_chunks_are_compared_with_the_library(monkeypatch):
+    own = PieceEncoder((FOLDER / "piece_bpe_32k.model").read_bytes())
+    assert len(own.encode(["漢字" * 100, "a ", "x\0y"])) == 3
+    monkeypatch.setattr(own, "_long", lambda chunk: b"")
+    with pytest.raises(ValueError):
+        own.encode(["漢字" * 101])
