@@ -22,7 +22,7 @@ from adsight.llm.texts import ROWS_AT_ONCE, map_texts
 
 K, S = 16, 5
 SLOTS = 128
-EMPTY = 0xFFFF
+EMPTY = 0xFFFFFFFF
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,10 +59,10 @@ def anchors(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch(text: str | None) -> np.ndarray:
-    """The smallest 16-bit value in each slot; ``EMPTY`` where no anchor falls."""
+    """The smallest 32-bit value in each slot; ``EMPTY`` where no anchor falls."""
     hashes = anchors(text)[1]
-    slots = np.full(SLOTS, EMPTY, np.uint16)
-    values = np.minimum((hashes >> np.uint64(16)) & np.uint64(0xFFFF), EMPTY - 1).astype(np.uint16)
+    slots = np.full(SLOTS, EMPTY, np.uint32)
+    values = np.minimum(hashes >> np.uint64(32), EMPTY - 1).astype(np.uint32)
     np.minimum.at(slots, (hashes % np.uint64(SLOTS)).astype(np.int64), values)
     return slots
 
@@ -74,7 +74,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _hex(slots: np.ndarray) -> str:
-    return slots.astype(">u2").tobytes().hex()
+    return slots.astype(">u4").tobytes().hex()
 
 
 def fingerprints(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:

@@ -177,3 +177,9 @@ def test_repeated_passages_are_cut_from_their_own_rows_only(spark):
     table = spark.createDataFrame([(1, f"1{shared}2"), (1, alone), (2, f"3{shared}4"), (None, twice), (None, twice)], "doc_id long, text string")
     found = sorted(((r["doc_id"] or 0, r["text"]) for r in passages.remove_repeated(table).collect()))
     assert found == [(0, ""), (0, ""), (1, "12"), (1, alone), (2, "34")]
+
+
+def test_fingerprints_tell_very_long_texts_apart():
+    pick = np.random.default_rng(0)
+    one, other = (syncmers.sketch(pick.integers(97, 123, 10_000_000, np.uint8).tobytes().decode()) for _ in range(2))
+    assert syncmers.likeness(one, other) < 0.02
