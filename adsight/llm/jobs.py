@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsight.llm import language, line_rules, packing, passages, pieces, quality_model, shards, simhash, syncmers, token_counts
+from adsight.llm import language, line_rules, packing, passages, pieces, quality_model, shared_lines, shards, simhash, syncmers, token_counts
 from adsight.sources.tables import read_raw
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -85,3 +85,9 @@ def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """How much of every document lies in passages of 400 bytes that occur again anywhere."""
     return passages.removal_report(_documents(spark, source))
+
+
+def document_lines(spark: SparkSession, source: str) -> DataFrame:
+    """How many lines each document loses because three or more documents hold them, and a digest of what stays."""
+    found = shared_lines.drop_shared_lines(_documents(spark, source).select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -37,12 +37,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def map_texts(
-    frame: DataFrame, text: str, compute: Callable[[list[str | None]], list], fields: dict[str, T.DataType], keep_text: bool = False
+    frame: DataFrame, text: str, compute: Callable[..., list], fields: dict[str, T.DataType], keep_text: bool = False, beside: str | None = None
 ) -> DataFrame:
     """Add the columns ``compute`` returns for each whole text, at most a few hundred rows or a few megabytes at a time.
 
-    ``compute`` gets a list of texts and returns one sequence (list, NumPy or Arrow array) for each
-    entry of ``fields``. Other columns pass through; one that shares a name with a new column is
+    ``compute`` gets a list of texts, and the values of the column ``beside`` if one is named, and returns one
+    sequence (list, NumPy or Arrow array) for each entry of ``fields``. Other columns pass through; one that shares a name with a new column is
     replaced. The text column is dropped unless ``keep_text``.
     """
     kept = [f for f in frame.schema.fields if f.name not in fields and (keep_text or f.name != text)]
@@ -53,7 +53,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _slices(batch, len(names)):
-                found = compute(part.column(len(names)).to_pylist())
+                found = compute(part.column(len(names)).to_pylist(), *([part.column(names.index(beside)).to_pylist()] if beside else []))
                 columns = [c if isinstance(c, pa.Array) else pa.array(c, type=t) for c, t in zip(found, types)]
                 yield pa.RecordBatch.from_arrays(part.columns[: len(names)] + columns, names=[*names, *fields])
 
