@@ -9,15 +9,16 @@ console link.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adsight.operators import versions
 from adsight.params import DEFAULT_SNAPSHOT_TTL_SECONDS, ReportParams, to_date
-from adsight.plans import approx, detail, errors, inventory, quality, refresh
-from adsight.plans.scope import newest_created_date, resolve_params
-from adsight.schemas import ADS, REVIEWS
+from adsight.plans import approx, detail, errors, extracts, inventory, quality, refresh, repairs
+from adsight.plans.scope import resolve_params
+from adsight.schemas import ADS, INPUT_NAMES, REVIEWS
 from adsight.sinks import publish, snapshot
 from adsight.sinks.bucketed import current_ads
 from adsight.sources import jdbc
@@ -25,26 +26,17 @@ from adsight.sources.tables import Source, inputs_report, load_tables, table_pat
 from adsight.streaming import jobs as streams
 
 
-def _setup(spark: SparkSession, source: Source, as_of=None, days: int | None = None, **extra):
-    """Load the inputs and fix the parameters.
-
-    When ``as_of`` defaults to the newest ad creation date, that one-column aggregate runs while the
-    input footers are read, instead of after them.
-    """
+def _params(spark: SparkSession, source: Source, as_of=None, days: int | None = None, **extra) -> ReportParams:
+    """The report parameters; a default ``as_of`` is found from ``ads`` alone."""
     params = ReportParams(as_of=to_date(as_of), **({"days": days} if days is not None else {}), **extra)
-    if params.as_of is not None or not isinstance(source, str):
-        tables = load_tables(spark, source)
-        return tables, resolve_params(tables, params)
+    return params if params.as_of is not None else resolve_params(load_tables(spark, source, ["ads"]), params)
+
+
+def _setup(spark: SparkSession, source: Source, as_of=None, days: int | None = None, tables: Iterable[str] = INPUT_NAMES, **extra):
+    """Load the inputs and fix the parameters, both at once."""
     with ThreadPoolExecutor(max_workers=1) as pool:
-        newest = pool.submit(newest_created_date, spark, table_path(source, "ads"))
-        tables = load_tables(spark, source)
-        try:
-            found = newest.result()
-        except Exception:
-            found = None
-    if found is None:
-        return tables, resolve_params(tables, params)
-    return tables, params.with_as_of(found)
+        params = pool.submit(_params, spark, source, as_of, days, **extra)
+        return load_tables(spark, source, tables), params.result()
 
 
 def load_inputs(spark: SparkSession, source: Source) -> DataFrame:
@@ -270,62 +262,62 @@ def approx_top_error_labels(spark: SparkSession, source: Source, as_of=None, day
 
 def managed_account_ids(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct managed account ids, compared as exact text."""
-    return inventory.managed_account_ids(load_tables(spark, source))
+    return inventory.managed_account_ids(load_tables(spark, source, ["accounts"]))
 
 
 def managed_ads(spark: SparkSession, source: Source) -> DataFrame:
     """Ads rows whose account id is a managed account, each once."""
-    return inventory.managed_ads(load_tables(spark, source))
+    return inventory.managed_ads(load_tables(spark, source, ["ads", "accounts"]))
 
 
 def unmanaged_ads(spark: SparkSession, source: Source) -> DataFrame:
     """Per raw account id not managed: its ads rows and distinct ads."""
-    return inventory.unmanaged_ads(load_tables(spark, source))
+    return inventory.unmanaged_ads(load_tables(spark, source, ["ads", "accounts"]))
 
 
 def business_owners(spark: SparkSession, source: Source) -> DataFrame:
     """Profiles whose first listed user is the owner, with the owner's id."""
-    return inventory.business_owners(load_tables(spark, source))
+    return inventory.business_owners(load_tables(spark, source, ["profiles"]))
 
 
 def account_ownership(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct account, manager and owner links of every managed account."""
-    return inventory.account_ownership(load_tables(spark, source))
+    return inventory.account_ownership(load_tables(spark, source, ["accounts", "managers", "profiles"]))
 
 
 def account_owner_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct owners and matched managers per managed account id."""
-    return inventory.account_owner_counts(load_tables(spark, source))
+    return inventory.account_owner_counts(load_tables(spark, source, ["accounts", "managers", "profiles"]))
 
 
 def ads_with_creatives(spark: SparkSession, source: Source) -> DataFrame:
     """Every ads row with creative definitions and application pictures."""
-    return inventory.ads_with_creatives(load_tables(spark, source))
+    return inventory.ads_with_creatives(load_tables(spark, source, ["ads", "creative_details", "app_ads", "app_creatives"]))
 
 
 def ads_with_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Every ads row with its ad-level reviews."""
-    return inventory.ads_with_reviews(load_tables(spark, source))
+    return inventory.ads_with_reviews(load_tables(spark, source, ["ads", "reviews"]))
 
 
 def ads_with_campaigns(spark: SparkSession, source: Source) -> DataFrame:
     """Every ads row with its campaign objective."""
-    return inventory.ads_with_campaigns(load_tables(spark, source))
+    return inventory.ads_with_campaigns(load_tables(spark, source, ["ads", "campaigns"]))
 
 
 def ads_with_owners(spark: SparkSession, source: Source) -> DataFrame:
     """Every ads row with its managed account, manager and owner."""
-    return inventory.ads_with_owners(load_tables(spark, source))
+    return inventory.ads_with_owners(load_tables(spark, source, ["ads", "accounts", "managers", "profiles"]))
 
 
 def normalized_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Each raw account id of ads or accounts with its normalised form."""
-    return inventory.normalized_accounts(load_tables(spark, source))
+    return inventory.normalized_accounts(load_tables(spark, source, ["ads", "accounts"]))
 
 
 def review_error_codes(spark: SparkSession, source: Source) -> DataFrame:
     """Ad-level review decisions per error code and summary."""
-    return inventory.review_error_codes(load_tables(spark, source))
+    return inventory.review_error_codes(load_tables(spark, source, ["reviews"]))
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
@@ -340,27 +332,27 @@ def duplicate_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def feedback_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Every ads row with its feedback split into label and message."""
-    return quality.feedback_labels(load_tables(spark, source))
+    return quality.feedback_labels(load_tables(spark, source, ["ads"]))
 
 
 def unlabelled_feedback(spark: SparkSession, source: Source) -> DataFrame:
     """Ads rows whose feedback text is present but yields no label."""
-    return quality.unlabelled_feedback(load_tables(spark, source))
+    return quality.unlabelled_feedback(load_tables(spark, source, ["ads"]))
 
 
 def feedback_outcomes_by_account(spark: SparkSession, source: Source) -> DataFrame:
     """Per raw account: rows without feedback, unparsed and labelled."""
-    return quality.feedback_outcomes_by_account(load_tables(spark, source))
+    return quality.feedback_outcomes_by_account(load_tables(spark, source, ["ads"]))
 
 
 def creative_error_reuse(spark: SparkSession, source: Source) -> DataFrame:
     """Per creative: distinct ads and distinct ads with a label."""
-    return quality.creative_error_reuse(load_tables(spark, source))
+    return quality.creative_error_reuse(load_tables(spark, source, ["ads"]))
 
 
 def owner_parse_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """How the business user lists of profiles parse."""
-    return quality.owner_parse_outcomes(load_tables(spark, source))
+    return quality.owner_parse_outcomes(load_tables(spark, source, ["profiles"]))
 
 
 def latest_ad_versions(spark: SparkSession, source: Source, root: str | None = None) -> DataFrame:
@@ -376,6 +368,36 @@ def latest_ad_versions(spark: SparkSession, source: Source, root: str | None = N
     return table.read()
 
 
+def error_worklist(spark: SparkSession, source: Source, as_of=None, days=None) -> DataFrame:
+    """Ads to repair now, per owner: those whose current version carries an error label."""
+    tables, params = _setup(spark, source, as_of, days, ["ads", "accounts", "managers", "profiles"])
+    return repairs.error_worklist(tables, params)
+
+
+def error_episodes(spark: SparkSession, source: Source) -> DataFrame:
+    """When each ad had which error label, and when it lost it."""
+    return repairs.error_episodes(load_tables(spark, source, ["ads"])["ads"])
+
+
+def _extracts(spark: SparkSession, source: Source, as_of, earlier_as_of, days):
+    tables, params = _setup(spark, source, as_of, days, ["ads", "accounts", "ads_earlier", "accounts_earlier"])
+    earlier = to_date(earlier_as_of) or extracts.extract_date(tables["ads_earlier"]) or params.as_of
+    return (tables["ads"], tables["accounts"], params), (tables["ads_earlier"], tables["accounts_earlier"], params.with_as_of(earlier))
+
+
+def label_catalogue_drift(spark: SparkSession, source: Source, as_of=None, earlier_as_of=None, days=None) -> DataFrame:
+    """Error labels that only the later or only the earlier extract holds.
+
+    ``earlier_as_of`` defaults to the day on which the earlier extract was taken, the last one in it.
+    """
+    return extracts.label_catalogue_drift(*_extracts(spark, source, as_of, earlier_as_of, days))
+
+
+def error_changes(spark: SparkSession, source: Source, as_of=None, earlier_as_of=None, days=None) -> DataFrame:
+    """Which ads gained an error label since the earlier extract, lost one, or left the report with it."""
+    return extracts.error_changes(*_extracts(spark, source, as_of, earlier_as_of, days))
+
+
 def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Counts of delivery status changes between consecutive versions of each ad."""
     return versions.status_transitions(load_tables(spark, source, ["ads"])["ads"])
@@ -401,14 +423,13 @@ def report_refresh(spark: SparkSession, source: Source, as_of=None, days=None, a
 def detail_snapshot(spark: SparkSession, source: Source, as_of=None, days=None, ttl_seconds: float = DEFAULT_SNAPSHOT_TTL_SECONDS, now: dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """The ad detail from a stored snapshot, rebuilt and republished once older than the TTL.
 
-    With ``as_of`` given, the inputs are only looked at when a new snapshot is due.
+    The inputs are only looked at when a new snapshot is due, but for the date in ``ads`` where
+    ``as_of`` is not given.
     """
-    tables, params = None, ReportParams(as_of=to_date(as_of), **({"days": days} if days is not None else {}))
-    if params.as_of is None:
-        tables, params = _setup(spark, source, as_of, days)
+    params = _params(spark, source, as_of, days)
     key = publish.stable_key(source, params.as_of, params.days)
     root = root or f"{publish.work_root(spark)}/detail_snapshot/{key}"
-    return snapshot.cached_detail(spark, lambda: detail.ad_detail(tables or load_tables(spark, source), params), root, key, ttl_seconds, now)
+    return snapshot.cached_detail(spark, lambda: detail.ad_detail(load_tables(spark, source), params), root, key, ttl_seconds, now)
 
 
 def owner_report_export(spark: SparkSession, source: Source, as_of=None, days=None, path: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsight.functions.json_text import with_single_document
-from adsight.functions.owners import OWNER_ROLE, user_id, user_role
+from adsight.functions.owners import OWNER_ROLE, first_user
 
 AD_LEVEL = "AD"
 
@@ -69,12 +69,10 @@ def business_owners(profiles: DataFrame) -> DataFrame:
     owner filter is not pushed below it (which would parse the list again).
     """
     staged = with_single_document(
-        profiles.select("id", "name", "brand_name", "business_user_ids"), "business_user_ids", "variant", "_users"
+        profiles.select("id", "name", "brand_name", "business_user_ids"), "business_user_ids", "array<string>", "_users"
     )
-    staged = staged.withColumn(
-        "_first", F.when(F.schema_of_variant(F.col("_users")).startswith("ARRAY"), F.try_variant_get(F.col("_users"), "$[0]", "variant"))
-    )
-    pair = F.struct(user_role(F.col("_first")).alias("role"), user_id(F.col("_first")).alias("buid"))
+    staged = staged.withColumn("_first", first_user(F.col("business_user_ids"), F.col("_users")))
+    pair = F.struct(F.col("_first")["role"].alias("role"), F.col("_first")["business_user_id"].alias("buid"))
     return staged.select("id", "name", "brand_name", F.inline(F.array(pair))).where(F.col("role") == F.lit(OWNER_ROLE))
 
 

@@ -25,6 +25,33 @@ def latest_versions(ads: DataFrame) -> DataFrame:
     return latest.select("ad_id", *[F.col(f"{_VERSION}.{c}").alias(c) for c in ["updated_at", *others]]).select(*ADS.columns)
 
 
+def current_rows(rows: DataFrame, ads: DataFrame) -> DataFrame:
+    """Those of ``rows`` that no row of the same ad in ``ads`` outdates: tied rows all stay.
+
+    An ``updated_at`` that is NULL is earlier than any other. The rows meet their ad's greatest time on
+    both columns, so an ad with very many versions spreads over tasks by time.
+    """
+    latest = ads.groupBy(F.col("ad_id").alias("_ad")).agg(F.max("updated_at").alias("_latest"))
+    return rows.join(latest, (F.col("ad_id") == F.col("_ad")) & F.col("updated_at").eqNullSafe(F.col("_latest"))).drop("_ad", "_latest")
+
+
+def numbered_moments(versions: DataFrame) -> DataFrame:
+    """Every distinct ``ad_id`` and ``updated_at``, with a number ``moment`` that rises by one from each moment of an ad to its next.
+
+    The moments are sorted over all tasks, and each task's rows are numbered on from those before it, so
+    neither an ad nor the whole table has to fit into one task. The order is stored once, since a
+    repeated sort may cut the table in other places.
+    """
+    ensure_checkpoint_dir(versions.sparkSession)
+    order = ["ad_id", "updated_at"]
+    placed = versions.select(*order).distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = placed.withColumn("_place", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_place", 33)).checkpoint()
+    # One row for each task.
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    parts = parts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n") - F.col("_first")).alias("_shift"))
+    return placed.join(parts, "_part").select(*order, (F.col("_place") + F.col("_shift")).alias("moment"))
+
+
 def status_transitions(ads: DataFrame, ranges: int | None = None) -> DataFrame:
     """Counts of consecutive status changes between an ad's distinct (time, status) versions.
 

@@ -227,12 +227,13 @@ def sampled_error_counts(tables, params, fraction: float = 0.01, seed: int = 17)
     """Estimated error rows per label from an independent Bernoulli sample of report rows.
 
     Each report row is kept with probability ``fraction`` and each kept row counts
-    ``1 / fraction``. The keep decision is a hash of (scan-assigned row id, copy number, seed)
-    mapped to [0, 1), so it does not depend on the order in which shuffles deliver rows: the same
-    seed and input give the same output. Copies stand for the deferred fan-out of each scope row.
+    ``1 / fraction``. The report rows of an ad and label are numbered, and a hash of (ad, label,
+    number, seed) mapped to [0, 1) decides on each. So the same seed and input give the same output,
+    however the input is split into files and tasks.
     """
-    rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=False, ownership="count", row_ids=True)
-    copies = rows.select("Error", "_row_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("weight"))).alias("_copy"))
-    draw = F.pmod(F.xxhash64(F.col("_row_id"), F.col("_copy"), F.lit(seed)), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=False, ownership="count")
+    rows = weighted_count(rows, ["fad_ad_id", "Error"], name="weight")
+    copies = rows.select("Error", "fad_ad_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("weight"))).alias("_copy"))
+    draw = F.pmod(F.xxhash64("fad_ad_id", "Error", "_copy", F.lit(seed)), F.lit(1 << 53)).cast("double") / float(1 << 53)
     kept = copies.where(draw < F.lit(fraction))
     return kept.groupBy("Error").agg((F.count(F.lit(1)) / F.lit(fraction)).alias("count_estimate"))

@@ -419,6 +419,62 @@ SELECT outcome, count(*) AS profiles FROM (
 """
 
 
+_LABELLED_ADS = f"""({parse_feedback_sql("ads", "ad_review_feedback")})"""
+
+ERROR_WORKLIST = SCOPE + f"""
+SELECT DISTINCT ow.buid, {normalize_sql("s.ad_account_id")} AS fad_ad_account_id, s.ad_id AS fad_ad_id,
+       s.preview_shareable_link AS fad_preview_shareable_link, s.status AS fad_status, s.effective_status AS fad_effective_status,
+       s."Error", s.message, CAST(s.updated_at AS DATE) AS fad_updated_at
+FROM {_LABELLED_ADS} s JOIN ownership ow ON ow.ad_account_id = s.ad_account_id
+WHERE s.created_date >= (SELECT day FROM cutoff) AND s."Error" IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM ads o WHERE o.ad_id = s.ad_id AND coalesce(o.updated_at, '-infinity') > coalesce(s.updated_at, '-infinity'))
+"""
+
+ERROR_EPISODES = f"""
+WITH moments AS (
+  SELECT *, row_number() OVER by_ad AS place, lead(updated_at) OVER by_ad AS next_at
+  FROM (SELECT DISTINCT ad_id, updated_at FROM ads WHERE updated_at IS NOT NULL) m
+  WINDOW by_ad AS (PARTITION BY ad_id ORDER BY updated_at)
+),
+labels AS (SELECT DISTINCT ad_id, updated_at, "Error" FROM {_LABELLED_ADS} l WHERE "Error" IS NOT NULL),
+runs AS (
+  SELECT *, place - row_number() OVER (PARTITION BY ad_id, "Error" ORDER BY place) AS run FROM labels JOIN moments USING (ad_id, updated_at)
+)
+SELECT ad_id, "Error", min(updated_at) AS started_at, arg_max(struct_pack(t := next_at), place).t AS ended_at FROM runs GROUP BY ad_id, "Error", run
+"""
+
+
+def _extract_sql(ads: str, accounts: str, day: str) -> str:
+    """Rows of an extract in its report, with "current" telling whether no other row of the ad is newer."""
+    return f"""
+SELECT * FROM (
+  SELECT *, coalesce(updated_at, '-infinity') = max(coalesce(updated_at, '-infinity')) OVER (PARTITION BY ad_id) AS current
+  FROM ({parse_feedback_sql(ads, "ad_review_feedback")}) parsed
+) r WHERE created_date >= ({day}) - 90 AND ad_account_id IN (SELECT ad_account_id FROM {accounts})
+"""
+
+
+EXTRACTS = f"""
+WITH later AS ({_extract_sql("ads", "accounts", "SELECT max(created_date) FROM ads")}),
+earlier AS ({_extract_sql("ads_earlier", "accounts_earlier", "SELECT greatest(max(created_date), max(updated_at), max(edited_at))::DATE FROM ads_earlier")})
+"""
+
+LABEL_CATALOGUE_DRIFT = EXTRACTS + """
+SELECT "Error", 'appeared' AS change, count(DISTINCT ad_id) AS ads FROM later
+WHERE "Error" NOT IN (SELECT "Error" FROM earlier WHERE "Error" IS NOT NULL) GROUP BY "Error"
+UNION ALL
+SELECT "Error", 'vanished', count(DISTINCT ad_id) FROM earlier
+WHERE "Error" NOT IN (SELECT "Error" FROM later WHERE "Error" IS NOT NULL) GROUP BY "Error"
+"""
+
+ERROR_CHANGES = EXTRACTS + """,
+now AS (SELECT DISTINCT ad_id, "Error" FROM later WHERE current AND "Error" IS NOT NULL),
+before AS (SELECT DISTINCT ad_id, "Error" FROM earlier WHERE current AND "Error" IS NOT NULL)
+SELECT *, 'new' AS change FROM (FROM now EXCEPT FROM before) gained
+UNION ALL
+SELECT *, CASE WHEN ad_id IN (SELECT ad_id FROM later WHERE current) THEN 'cleared' ELSE 'gone' END FROM (FROM before EXCEPT FROM now) lost
+"""
+
 OWNER_REPORT_EXPORT = SCOPE + f"SELECT {REPORT_COLUMNS} FROM linked WHERE buid IS NOT NULL"
 
 # Rows that share a review id are repeated deliveries of one review, identical in every column.

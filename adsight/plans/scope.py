@@ -46,30 +46,17 @@ def resolve_params(tables: dict[str, DataFrame], params: ReportParams | None) ->
     return params.with_as_of(newest)
 
 
-def newest_created_date(spark, ads_path: str):
-    """The newest ``created_date`` of the ads stored at ``ads_path``, read as a date column."""
-    ads = spark.read.schema("created_date date").parquet(ads_path)
-    return ads.agg(F.max("created_date").alias("d")).first()["d"]
-
-
 ACCOUNT_SALTS = 16
 
 
-def scoped_ads(tables: dict[str, DataFrame], params: ReportParams, row_ids: bool = False, managed: bool = True) -> DataFrame:
-    """Ads created within the look-back, renamed to ``fad_*``; with ``managed``, only managed accounts.
-
-    ``row_ids`` adds ``_row_id``, assigned in the scan stage right after the date filter, so it is
-    the same on every run over the same input files.
-    """
+def scoped_ads(tables: dict[str, DataFrame], params: ReportParams, managed: bool = True) -> DataFrame:
+    """Ads created within the look-back, renamed to ``fad_*``; with ``managed``, only managed accounts."""
     ads = enrich.recent_ads(tables["ads"], params.cutoff)
-    if row_ids:
-        ads = ads.withColumn("_row_id", F.monotonically_increasing_id())
     if managed:
         ads = enrich.managed_ads(ads, tables["accounts"])
     return ads.select(
         *[F.col(src).alias(dst) for src, dst in AD_FIELDS.items()],
         F.to_date(F.col("updated_at")).alias("fad_updated_at"),
-        *(["_row_id"] if row_ids else []),
     )
 
 
@@ -82,7 +69,6 @@ def scoped_rows(
     pictures: bool = True,
     campaigns: bool = True,
     ownership: str = "rows",
-    row_ids: bool = False,
 ) -> DataFrame:
     """Weighted scope rows.
 
@@ -99,7 +85,7 @@ def scoped_rows(
     # account) is exactly the filter followed by the left joins through accounts, managers and
     # owners: one join on the account id instead of two. With ``ownership="none"`` the caller's
     # inner join with ownership rows applies the filter.
-    rows = scoped_ads(tables, params, row_ids=row_ids, managed=False)
+    rows = scoped_ads(tables, params, managed=False)
     if feedback or errors_only:
         rows = parse_feedback(rows, "fad_ad_review_feedback")
     if errors_only:

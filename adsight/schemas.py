@@ -8,7 +8,7 @@ the session time zone.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -121,7 +121,9 @@ INPUTS: tuple[TableSpec, ...] = (
     ADS, APP_ADS, CREATIVE_DETAILS, APP_CREATIVES, REVIEWS, CAMPAIGNS, ACCOUNTS, MANAGERS, PROFILES,
 )
 INPUT_NAMES: tuple[str, ...] = tuple(spec.name for spec in INPUTS)
-SPECS: dict[str, TableSpec] = {spec.name: spec for spec in INPUTS}
+# Two of them may come once more, as an earlier extract landed them.
+EARLIER_INPUTS: tuple[TableSpec, ...] = (replace(ADS, name="ads_earlier"), replace(ACCOUNTS, name="accounts_earlier"))
+SPECS: dict[str, TableSpec] = {spec.name: spec for spec in INPUTS + EARLIER_INPUTS}
 
 # The fourteen columns of the ad detail, in order.
 DETAIL_COLUMNS: tuple[str, ...] = (

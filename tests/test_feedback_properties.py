@@ -47,6 +47,8 @@ USER_PIECES = [
     '{"role": "owner", "business_user_id": 7}', '{"role": "owner"}', '{"role": "OWNER", "business_user_id": 1}',
     '{"role": "admin", "business_user_id": 2}', '{"role": "owner", "business_user_id": "61"}',
     '{"role": "owner", "business_user_id": 5, "x": {"y": [1]}}', '{"role": 5}', "null", "3", '"owner"', "[]",
+    '{"role": "admin", "role": "owner", "business_user_id": 8}', '{"role": "owner", "role": "admin"}',
+    '{"role": "owner", "business_user_id": 1, "business_user_id": "62", "x": {"y": 1, "y": 2}}', r'"{\"role\": \"owner\"}"',
 ]
 user_list = st.lists(st.sampled_from(USER_PIECES), max_size=3).map(lambda xs: "[" + ", ".join(xs) + "]")
 user_text = st.one_of(

@@ -72,6 +72,7 @@ OWNER_CASES = [
     '{"role":"owner","business_user_id":1}', '[{"role":"OWNER","business_user_id":3}]',
     '[{"role":"owner","business_user_id":"61"}]', '[{"role":"owner","business_user_id":5,"x":{"y":[1]}}]',
     '[{"role":"owner","business_user_id":5', '[{"role":"owner","business_user_id":5}] x', "null", "[null]", "[1]",
+    '[{"role":"admin","role":"owner","business_user_id":8}, {"a":1,"a":2}]', '{"a":1,"a":2}', r'["{\"role\":\"owner\"}"]', ' [ ] ',
 ]
 
 
@@ -91,6 +92,7 @@ def test_owner_outcomes(spark):
     assert outcomes == [
         "owner_first", "owner_first", "other", "empty", "null", "invalid", "not_array", "other",
         "owner_first", "owner_first", "invalid", "invalid", "not_array", "other", "other",
+        "owner_first", "not_array", "other", "empty",
     ]
 
 

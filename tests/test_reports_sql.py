@@ -7,7 +7,7 @@ import pytest
 
 from adsight import jobs
 from adsight.plans import reference_sql as sql
-from adsight.schemas import INPUT_NAMES
+from adsight.schemas import SPECS
 
 from conftest import data
 
@@ -64,6 +64,10 @@ CASES = {
     "creative_error_reuse": sql.CREATIVE_ERROR_REUSE,
     "owner_parse_outcomes": sql.OWNER_PARSE_OUTCOMES,
     "status_transitions": sql.STATUS_TRANSITIONS,
+    "error_worklist": sql.ERROR_WORKLIST,
+    "error_episodes": sql.ERROR_EPISODES,
+    "error_changes": sql.ERROR_CHANGES,
+    "label_catalogue_drift": sql.LABEL_CATALOGUE_DRIFT,
 }
 
 
@@ -87,7 +91,7 @@ def tables_dir(request):
 @pytest.fixture(scope="module")
 def duck(tables_dir):
     con = duckdb.connect()
-    for name in INPUT_NAMES:
+    for name in SPECS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 
