@@ -441,7 +441,7 @@ def owner_report_export(spark: SparkSession, source: Source, as_of=None, days=No
 
 # Part of every stream's folder key: a change of a stream's plan or storage layout bumps it, so a new
 # layout never resumes from a checkpoint written by an older one.
-STREAM_LAYOUT = 3
+STREAM_LAYOUT = 4
 
 
 def _stream_dirs(spark: SparkSession, job: str, *key) -> tuple[str, str]:
@@ -456,28 +456,28 @@ def streaming_feedback_labels(spark: SparkSession, source: Source, stream_path:
     return streams.feedback_labels(spark, streams.read_stream(spark, stream_path, ADS), out, checkpoint)
 
 
-def streaming_ad_detail(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None) -> DataFrame:
+def streaming_ad_detail(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Keep the ad detail current as ads rows stream in against the other tables."""
     tables, params = _setup(spark, source, as_of, days)
     stream_path = stream_path or streams.source_path(spark, table_path(_require_path(source), "ads"))
     out, checkpoint = _stream_dirs(spark, "ad_detail", stream_path, source, params.as_of, params.days)
-    return streams.ad_detail(spark, streams.read_stream(spark, stream_path, ADS), tables, params, out, checkpoint)
+    return streams.ad_detail(spark, streams.read_stream(spark, stream_path, ADS, files_per_batch), tables, params, out, checkpoint)
 
 
-def streaming_error_counts(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None) -> DataFrame:
+def streaming_error_counts(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Owner, account and label error counts maintained while ads rows stream in."""
     tables, params = _setup(spark, source, as_of, days)
     stream_path = stream_path or streams.source_path(spark, table_path(_require_path(source), "ads"))
     out, checkpoint = _stream_dirs(spark, "error_counts", stream_path, source, params.as_of, params.days)
-    return streams.error_counts(spark, streams.read_stream(spark, stream_path, ADS), tables, params, out, checkpoint)
+    return streams.error_counts(spark, streams.read_stream(spark, stream_path, ADS, files_per_batch), tables, params, out, checkpoint)
 
 
-def streaming_daily_errors(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None) -> DataFrame:
+def streaming_daily_errors(spark: SparkSession, source: Source, as_of=None, days=None, stream_path: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Daily error counts maintained while ads rows stream in, late rows included."""
     tables, params = _setup(spark, source, as_of, days)
     stream_path = stream_path or streams.source_path(spark, table_path(_require_path(source), "ads"))
     out, checkpoint = _stream_dirs(spark, "daily_errors", stream_path, source, params.as_of, params.days)
-    return streams.daily_errors(spark, streams.read_stream(spark, stream_path, ADS), tables, params, out, checkpoint)
+    return streams.daily_errors(spark, streams.read_stream(spark, stream_path, ADS, files_per_batch), tables, params, out, checkpoint)
 
 
 def streaming_review_ingest(spark: SparkSession, source: Source, stream_path: str | None = None) -> DataFrame:

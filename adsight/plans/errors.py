@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsight.functions.accounts import account_link, normalize_account_id
-from adsight.operators import enrich
 from adsight.operators.counts import ordered, require_keys, weighted_count
 from adsight.params import ReportParams
-from adsight.plans.scope import scoped_rows
+from adsight.plans.scope import scoped_rows, side
 
 A1_KEYS = ["buid", "fad_ad_account_id", "Error"]
 A2_KEYS = ["fad_updated_at", "buid", "fad_ad_account_id", "Error"]
@@ -29,8 +28,7 @@ def owner_error_cells(tables: dict[str, DataFrame], params: ReportParams) -> Dat
     """
     rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=False, ownership="none")
     pre = weighted_count(rows, ["fad_ad_account_id", "Error", "fad_updated_at"], name="weight")
-    own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"])
-    own = own.where(F.col("buid").isNotNull()).select(
+    own = side(tables, "ownership").where(F.col("buid").isNotNull()).select(
         F.col("ad_account_id").alias("_own_account"), "buid", "business_manager_id"
     )
     joined = pre.join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner")

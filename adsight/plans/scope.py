@@ -48,6 +48,22 @@ def resolve_params(tables: dict[str, DataFrame], params: ReportParams | None) ->
 
 ACCOUNT_SALTS = 16
 
+# What the ads are joined with, made from the other eight tables.
+SIDES = {
+    "ownership": lambda t: enrich.account_ownership(t["accounts"], t["managers"], t["profiles"]),
+    "creative_matches": lambda t: enrich.creative_matches(t["creative_details"]),
+    "objectives": lambda t: t["campaigns"].select(F.col("campaign_id").alias("_campaign_id"), F.col("objective").alias("fcd_objective")),
+    "campaign_matches": lambda t: enrich.campaign_matches(t["campaigns"]),
+    "review_matches": lambda t: enrich.review_matches(t["reviews"]),
+    "picture_rows": lambda t: enrich.picture_rows(t["app_ads"], t["app_creatives"]).drop("fa_id"),
+    "picture_matches": lambda t: enrich.picture_matches(t["app_ads"], t["app_creatives"]),
+}
+
+
+def side(tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """One of the ``SIDES``: as ``tables`` hold it where it was made before, else made now."""
+    return tables[name] if name in tables else SIDES[name](tables)
+
 
 def scoped_ads(tables: dict[str, DataFrame], params: ReportParams, managed: bool = True) -> DataFrame:
     """Ads created within the look-back, renamed to ``fad_*``; with ``managed``, only managed accounts."""
@@ -93,11 +109,11 @@ def scoped_rows(
 
     weights = []
     if ownership == "rows":
-        own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"])
+        own = side(tables, "ownership")
         own = own.select(F.col("ad_account_id").alias("_own_account"), "buid", "bid", "business_manager_id")
         rows = rows.join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner").drop("_own_account")
     elif ownership == "count":
-        own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"])
+        own = side(tables, "ownership")
         own = enrich.match_counts(own, "ad_account_id", "_n_owners").withColumnRenamed("ad_account_id", "_own_account")
         # One account can hold a large part of all ads. Its counts are repeated under each salt, so that
         # its ads spread over as many tasks.
@@ -110,29 +126,29 @@ def scoped_rows(
 
     weights += ["_n_creatives", "_n_reviews"]
     rows = rows.join(
-        enrich.creative_matches(tables["creative_details"]),
+        side(tables, "creative_matches"),
         F.col("fad_adcreative_id") == F.col("adcreative_id"),
         "left",
     ).drop("adcreative_id")
 
     if campaigns:
-        camp = tables["campaigns"].select(F.col("campaign_id").alias("_campaign_id"), F.col("objective").alias("fcd_objective"))
+        camp = side(tables, "objectives")
         rows = rows.join(camp, F.col("fad_campaign_id") == F.col("_campaign_id"), "left").drop("_campaign_id")
     else:
-        camp = enrich.campaign_matches(tables["campaigns"])
+        camp = side(tables, "campaign_matches")
         rows = rows.join(camp, F.col("fad_campaign_id") == F.col("campaign_id"), "left").drop("campaign_id")
         weights.append("_n_campaigns")
 
     # The two joins keyed by the ad id come last and share one shuffle; the picture rows they add are
     # never shuffled again.
-    reviews = enrich.review_matches(tables["reviews"])
+    reviews = side(tables, "review_matches")
     rows = rows.join(reviews, F.col("fad_ad_id") == F.col("object_id"), "left").drop("object_id")
 
     if pictures:
-        pics = enrich.picture_rows(tables["app_ads"], tables["app_creatives"]).drop("fa_id")
+        pics = side(tables, "picture_rows")
         rows = rows.join(pics, F.col("fad_ad_id") == F.col("ad_id"), "left").drop("ad_id")
     else:
-        pics = enrich.picture_matches(tables["app_ads"], tables["app_creatives"])
+        pics = side(tables, "picture_matches")
         rows = rows.join(pics, F.col("fad_ad_id") == F.col("ad_id"), "left").drop("ad_id")
         weights.append("_n_pictures")
 

@@ -14,13 +14,15 @@ table itself is the state: no watermark is needed, and a row arriving months aft
 still adds to that day.
 
 The feedback parse needs no join and appends through the file sink, which commits each micro-batch
-exactly once. The other tables are read as they stand and ``as_of`` is a fixed parameter, never the
-arrival clock.
+exactly once. The other tables are read as they stand when a run starts: what its micro-batches join is
+made from them once and stored. ``as_of`` is a fixed parameter, never the arrival clock.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,6 +33,7 @@ from adsight.operators.counts import require_keys, weighted_count
 from adsight.params import ReportParams
 from adsight.plans import detail
 from adsight.plans.errors import owner_error_cells
+from adsight.plans.scope import SIDES
 from adsight.schemas import DETAIL_SCHEMA, REVIEWS, TableSpec
 from adsight.sinks import publish
 from adsight.sinks.bucketed import BucketedTable, current_ads, summed_counts
@@ -61,6 +64,31 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def with_stored_sides(spark: SparkSession, tables: dict[str, DataFrame], sides: Iterable[str], root: str) -> dict[str, DataFrame]:
+    """The tables, and what micro-batches join of them, written once below ``root`` for the whole run."""
+    folder = publish.attempt_folder(root, "sides")
+    publish.write_tables({name: SIDES[name](tables) for name in sides}, folder)
+    return tables | {name: spark.read.parquet(f"{folder}/{name}") for name in sides}
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started meanwhile keep their state in RocksDB, on the executors' disks, instead of in memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def _append(stream: DataFrame, out: str, checkpoint: str) -> None:
     query = (
         stream.writeStream.format("parquet")
@@ -86,6 +114,8 @@ def ad_detail(spark: SparkSession, ads_stream: DataFrame, tables: dict[str, Data
     micro-batch already published is skipped on replay, so no row is lost or repeated.
     """
 
+    tables = with_stored_sides(spark, tables, ["ownership", "creative_matches", "objectives", "review_matches", "picture_rows"], out)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = _version_id(batch_id)
         if publish.is_published(spark, out, version):
@@ -116,8 +146,12 @@ def read_published(spark: SparkSession, out: str, schema: T.StructType) -> DataF
 
 
 def review_ingest(spark: SparkSession, reviews_stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Append each review id once, however often and however late it is delivered."""
-    _append(reviews_stream.dropDuplicates(["id"]), out, checkpoint)
+    """Append each review id once, however often and however late it is delivered.
+
+    Every id met so far is state for good, so it is kept on disk.
+    """
+    with state_on_disk(spark):
+        _append(reviews_stream.dropDuplicates(["id"]), out, checkpoint)
     return spark.read.schema(REVIEWS.schema).parquet(out)
 
 
@@ -146,6 +180,8 @@ def _count_stream(
     spark: SparkSession, ads_stream: DataFrame, tables: dict[str, DataFrame], params: ReportParams,
     keys: list[str], schema: T.StructType, root: str, checkpoint: str,
 ) -> DataFrame:
+    tables = with_stored_sides(spark, tables, ["ownership", "creative_matches", "campaign_matches", "review_matches", "picture_matches"], root)
+
     def counts_of(batch: DataFrame) -> DataFrame:
         cells = owner_error_cells({**tables, "ads": batch}, params)
         return weighted_count(require_keys(cells, keys), keys)

@@ -1,6 +1,7 @@
 """Streaming jobs: files land in two waves; the stream stops in between and resumes."""
 
 import collections
+import glob
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adsight import jobs
 from adsight.schemas import ADS, REVIEWS
+from adsight.streaming.jobs import STATE_STORE
 
 from conftest import data
 
@@ -55,6 +57,15 @@ def test_stream_resumes_to_batch_result(spark, landing, job, batch):
     assert _bag(final) == _bag(want)
 
 
+@pytest.mark.parametrize("job, batch", [("streaming_ad_detail", "ad_detail"), ("streaming_error_counts", "errors_by_owner_account_label")])
+def test_several_micro_batches_give_the_batch_result(spark, landing, job, batch):
+    folder = os.path.join(landing, "ads")
+    _land(spark, "ads", folder, ADS, 0)
+    _land(spark, "ads", folder, ADS, 1)
+    found = getattr(jobs, job)(spark, SF, as_of="2024-06-30", stream_path=folder, files_per_batch=2)
+    assert _bag(found) == _bag(getattr(jobs, batch)(spark, SF, as_of="2024-06-30"))
+
+
 def test_counts_only_grow(spark, landing):
     folder = os.path.join(landing, "ads")
     _land(spark, "ads", folder, ADS, 0)
@@ -70,7 +81,11 @@ def test_review_ingest_writes_each_id_once(spark, landing):
     jobs.streaming_review_ingest(spark, SF, stream_path=folder)
     _land(spark, "reviews", folder, REVIEWS, 1)
     _land(spark, "reviews", folder, REVIEWS, 0)  # a repeated delivery of the first wave
+    before = spark.conf.get(STATE_STORE, None)
     out = jobs.streaming_review_ingest(spark, SF, stream_path=folder)
+    assert spark.conf.get(STATE_STORE, None) == before
+    state = glob.glob(f"{jobs.publish.work_root(spark)}/streams/review_ingest/*/checkpoint/state/0/0/*")
+    assert any(path.endswith(".zip") or path.endswith(".changelog") for path in state)  # as RocksDB keeps it
     assert out.count() == out.select("id").distinct().count()
     assert _bag(out) == _bag(spark.read.schema(REVIEWS.schema).parquet(f"{SF}/reviews.parquet").distinct())
 
