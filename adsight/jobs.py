@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adsight.operators import versions
 from adsight.params import DEFAULT_SNAPSHOT_TTL_SECONDS, ReportParams, to_date
-from adsight.plans import approx, detail, errors, extracts, inventory, quality, refresh, repairs
+from adsight.plans import approx, detail, disapproval, errors, extracts, inventory, quality, refresh, repairs
 from adsight.plans.scope import resolve_params
 from adsight.schemas import ADS, INPUT_NAMES, REVIEWS
 from adsight.sinks import publish, snapshot
@@ -398,6 +398,12 @@ def error_changes(spark: SparkSession, source: Source, as_of=None, earlier_as_of
     return extracts.error_changes(*_extracts(spark, source, as_of, earlier_as_of, days))
 
 
+def disapproval_classifier(spark: SparkSession, source: Source, as_of=None, new_days: int = 30) -> DataFrame:
+    """The risk that each new ad will be disapproved, learned from older ads."""
+    tables, params = _setup(spark, source, as_of, tables=["ads", "creative_details", "campaigns", "app_creatives"])
+    return disapproval.disapproval_risk(tables, params, new_days)
+
+
 def status_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Counts of delivery status changes between consecutive versions of each ad."""
     return versions.status_transitions(load_tables(spark, source, ["ads"])["ads"])
