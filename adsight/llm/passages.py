@@ -3,12 +3,14 @@
 A window is a run of so many bytes or words; it is repeated if the same run starts anywhere else.
 Each window is owned by the smallest hash among its inner runs of some length, and neighbouring
 windows with one owner form a stretch. A suffix array holds the stretches of a batch of documents, sorted by owner
-and by what follows; equal windows have equal owners, so they meet there. Before a batch is added,
-arrays of equal rank merge into the next rank, which leaves about as many arrays as the number of
-batches has digits in base two; a scan over all of them finds what occurs again.
+and by what follows; equal windows have equal owners, so they meet there. Each new array is
+merge-scanned against the stored ones for owners that both hold, and then becomes one of them. Arrays
+of equal rank merge into the next rank, which leaves about as many as the number of batches has digits
+in base two.
 
 Stretches that occur again as a whole are repeated. Where only owners agree, the stretches are cut
-out and compared again with longer inner runs, which give shorter stretches, and last as windows.
+out and their windows compared with each other. An owner of very many different stretches, as in a
+notice within a third of all texts, is split up first by longer inner runs.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from hashlib import sha256
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +33,7 @@ from pyspark.sql import types as T
 from adsight.llm.texts import ROWS_AT_ONCE, numbered, stored
 
 AT_ONCE = 1 << 18
+LARGEST_GROUP = 1 << 13
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -132,8 +137,7 @@ def stretches(text: bytes, window: Window, inner_length: int) -> list[tuple[int,
 
 def _array(rows: DataFrame) -> DataFrame:
     """A suffix array: for each owner and stretch, whether it is a loop, how often it occurs, and the first row that has it."""
-    merged = rows.groupBy("owner", "stretch", "loop").agg(F.sum("times").alias("times"), F.min("first").alias("first"))
-    return merged.sortWithinPartitions("owner", "stretch")
+    return rows.groupBy("owner", "stretch", "loop").agg(F.sum("times").alias("times"), F.min("first").alias("first"))
 
 
 def _entries(found: DataFrame) -> DataFrame:
@@ -141,27 +145,29 @@ def _entries(found: DataFrame) -> DataFrame:
 
 
 class SuffixArrays:
-    """The arrays of the batches of stretches added so far, each with its rank."""
+    """The arrays of the batches of stretches added so far, each with its rank, and the owners that were met again."""
 
     def __init__(self):
         self.levels: list[tuple[int, DataFrame]] = []
+        self.again: list[DataFrame] = []
 
     def add(self, batch: DataFrame) -> None:
-        """Merge arrays of equal rank, and sort the batch into a new one."""
+        """Sort the batch into an array, scan it against the others for common owners, and merge arrays of equal rank."""
+        new = stored(_array(_entries(batch)).sortWithinPartitions("owner", "stretch"))
+        owners = new.groupBy("owner").agg(F.sum("times").alias("all"), F.max("loop").alias("looped"))
+        matches = [owners.where("all > 1 OR looped").select("owner")]
+        matches += [new.select("owner").join(level.select("owner").hint("merge"), "owner", "left_semi") for _, level in self.levels]
+        self.again.append(stored(reduce(DataFrame.union, matches).distinct()))
+        self.levels.append((0, new))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (rank, last), (_, other) = self.levels.pop(), self.levels.pop()
-            self.levels.append((rank + 1, stored(_array(last.union(other)))))
-        self.levels.append((0, stored(_array(_entries(batch)))))
+            self.levels.append((rank + 1, stored(_array(last.union(other)).sortWithinPartitions("owner", "stretch"))))
 
-    def all(self) -> DataFrame:
-        return reduce(DataFrame.union, (array for _, array in self.levels))
-
-
-def _repeated(arrays: DataFrame) -> DataFrame:
-    """The entries whose owner occurs again or in a loop; ``kinds`` counts the stretches that share it."""
-    together = arrays.repartition("owner").groupBy("owner", "stretch", "loop").agg(F.sum("times").alias("times"), F.min("first").alias("first"))
-    owners = together.groupBy("owner").agg(F.count("*").alias("kinds"), F.sum("times").alias("all"), F.max("loop").alias("looped"))
-    return stored(together.join(owners.where("all > 1 OR looped").select("owner", "kinds"), "owner"))
+    def repeated(self) -> DataFrame:
+        """The entries whose owner occurs again or in a loop; ``kinds`` counts the stretches that share it."""
+        again = reduce(DataFrame.union, self.again).distinct()
+        entries = stored(_array(reduce(DataFrame.union, (array for _, array in self.levels)).join(again, "owner", "left_semi")))
+        return stored(entries.join(entries.groupBy("owner").agg(F.count("*").alias("kinds")), "owner"))
 
 
 def _cut(pieces: DataFrame, window: Window, inner_length: int) -> DataFrame:
@@ -180,7 +186,7 @@ def _cut(pieces: DataFrame, window: Window, inner_length: int) -> DataFrame:
 
 
 def _cut_out(pieces: DataFrame, listed: DataFrame) -> DataFrame:
-    """The bytes of the listed stretches as pieces of their own. Pieces travel compressed."""
+    """The bytes of the listed stretches as pieces of their own, with their owner and ``kinds``. Pieces travel compressed."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.set_column(2, "data", pa.array([zlib.compress(d, 1) for d in batch["data"].to_pylist()]))
@@ -191,12 +197,37 @@ def _cut_out(pieces: DataFrame, listed: DataFrame) -> DataFrame:
                 out = []
                 for row, base, packed, parts in zip(*(c.to_pylist() for c in batch.slice(first, ROWS_AT_ONCE).columns)):
                     data = zlib.decompress(packed)
-                    out += [(row, p["start"], data[p["start"] - base : p["end"] - base]) for p in parts]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["row", "base", "data"])
+                    out += [(row, p["start"], data[p["start"] - base : p["end"] - base], p["owner"], p["kinds"]) for p in parts]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["row", "base", "data", "owner", "kinds"])
+
+    packed = pieces.select("row", "base", "data").mapInArrow(pack, "row long, base long, data binary")
+    found = packed.join(listed, ["row", "base"]).select("row", "base", "data", "parts")
+    return stored(found.mapInArrow(take, "row long, base long, data binary, owner long, kinds long"))
+
+
+def _repeated_windows(group: list[tuple[int, int, bytes]], window: Window) -> Iterator[tuple[int, int, int]]:
+    """``row``, start and end of the repeated windows within pieces of one owner, which hold all windows it owns."""
+    parts = [(row, base, begins, ends, Hashes(numbers).each(window.length)) for row, base, data in group for numbers, begins, ends in _parts(data, window)]
+    _, same, count = np.unique(np.concatenate([p[-1] for p in parts]), return_inverse=True, return_counts=True)
+    again, at = count[same] > 1, 0
+    for row, base, begins, ends, hashes in parts:
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], again[at : at + len(hashes)], [False]))))
+        at += len(hashes)
+        for first, after in zip(edges[::2].tolist(), edges[1::2].tolist()):
+            yield row, base + int(begins[first]), base + int(ends[after + window.length - 2])
+
+
+def _compared(pieces: DataFrame, window: Window) -> DataFrame:
+    """Repeated windows within each owner's pieces, as ``row``, ``start`` and ``end``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        groups = ([row[1:] for row in own] for _, own in groupby(rows, key=itemgetter(0)))
+        found = (span for group in groups for span in _repeated_windows(group, window))
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*some)], names=["row", "start", "end"])
 
-    kind = "row long, base long, data binary"
-    packed = pieces.select("row", "base", "data").mapInArrow(pack, kind)
-    return stored(packed.join(listed, ["row", "base"]).select("row", "base", "data", "parts").mapInArrow(take, kind))
+    together = pieces.select("owner", "row", "base", "data").repartition("owner").sortWithinPartitions("owner")
+    return together.mapInArrow(run, "row long, start long, end long")
 
 
 def _spans(found: list[dict]) -> list[tuple[int, int]]:
@@ -209,38 +240,40 @@ def _spans(found: list[dict]) -> list[tuple[int, int]]:
     return list(zip(starts[new].tolist(), ends[np.append(new[1:] - 1, len(ends) - 1)].tolist()))
 
 
-def _repeated_stretches(docs: DataFrame, text: str, window: Window, batches: int) -> Iterator[DataFrame]:
-    """``row``, ``start`` and ``end`` of stretches that together cover the repeated windows, as found by each comparison."""
+def _repeated_stretches(docs: DataFrame, text: str, window: Window, batches: int, largest_group: int) -> Iterator[DataFrame]:
+    """``row``, ``start`` and ``end`` of stretches that together cover the repeated windows."""
     row, data = F.col("~row").alias("row"), F.col(text).cast("binary").alias("data")
     pieces = docs.where(F.octet_length(text) >= window.least_bytes).select(row, F.lit(0).cast("long").alias("base"), data)
     for inner_length in window.inner:
         found = stored(_cut(pieces, window, inner_length))
-        if inner_length == window.inner[0]:
-            arrays = SuffixArrays()
-            for number in range(batches):
-                arrays.add(found.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == number))
-            entries = arrays.all()
-        else:
-            entries = _array(_entries(found))
-        matched = stored(found.drop("loop").join(_repeated(entries), ["owner", "stretch"]))
+        arrays = SuffixArrays()
+        for number in range(batches):
+            arrays.add(found.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == number))
+        matched = stored(found.drop("loop").join(arrays.repeated(), ["owner", "stretch"]))
         if inner_length == window.length:  # a window is its own owner
             yield matched.select("row", "start", "end")
-            break
+            return
         yield matched.where("times > 1").select("row", "start", "end")
         # One copy of a stretch stands for all where it is compared again with others, or with itself in a loop.
         alike = matched.where("(loop OR kinds > 1) AND (times = 1 OR row = first)")
-        pieces = _cut_out(pieces, alike.groupBy("row", "base").agg(F.collect_list(F.struct("start", "end")).alias("parts")))
+        pieces = _cut_out(pieces, alike.groupBy("row", "base").agg(F.collect_list(F.struct("start", "end", "owner", "kinds")).alias("parts")))
+        yield _compared(pieces.where(F.col("kinds") <= largest_group), window)
+        pieces = pieces.where(F.col("kinds") > largest_group)
+        if pieces.isEmpty():
+            return
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", windows: tuple[Window, ...] = (LONG_RUN,), batches: int = 4) -> DataFrame:
+def repeated_spans(docs: DataFrame, text: str = "text", windows: tuple[Window, ...] = (LONG_RUN,), batches: int = 4, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """The documents with ``spans``: the byte ranges covered by repeated windows of any of the given kinds, in order and apart.
 
     A range is ``start`` and ``end``, the latter left out. Null, empty and short texts have none.
     Repeated rows count as two places for their text. Bytes and words are compared by 64-bit hashes,
-    words whatever white space is between them.
+    words whatever white space is between them, and only where a shorter run within them agrees too.
+    Stretches of one owner are compared in one task if it has at most ``largest_group``; the result does
+    not depend on it.
     """
     docs = numbered(docs)
-    repeated = [found for window in windows for found in _repeated_stretches(docs, text, window, batches)]
+    repeated = [found for window in windows for found in _repeated_stretches(docs, text, window, batches, largest_group)]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

@@ -146,6 +146,21 @@ def test_repeated_passages(docs, empty, rows):
     assert passages.removal_report(empty).count() == 0
 
 
+def test_repeated_passages_around_a_common_run(spark):
+    """Made-up texts with a common run between changing neighbours, some of them alike: many stretches share an owner."""
+    pick = random.Random(8)
+    common = "".join(pick.choices("abcdefgh", k=150))
+    sides = ["".join(pick.choices("abcdefgh", k=200)) for _ in range(6)]
+    rows = [(i, pick.choice(sides) + str(i % 3) + common + pick.choice(sides) + str(i)) for i in range(30)] + [(40, "ab" * 700), (41, "xy" * 300 + common * 5)]
+    seen = Counter(t[i : i + 400] for _, t in rows for i in range(len(t) - 399))
+    expected = {key: "".join(c for i, c in enumerate(t) if all(seen[t[j : j + 400]] < 2 for j in range(max(0, i - 399), min(i, len(t) - 400) + 1))) for key, t in rows}
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert len(set(expected.values()) - {""}) > 10
+    for largest in (1, 5, 1000):
+        found = passages.repeated_spans(table, largest_group=largest).collect()
+        assert {r["doc_id"]: passages._kept(r["text"], r["spans"]).decode() for r in found} == expected
+
+
 def test_pipeline_removes_short_passages_of_many_words(spark):
     passage = " ".join(f"w{i}" for i in range(51))
     almost = " ".join(f"v{i}" for i in range(50))
