@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsight.llm.texts import map_texts
+from adsight.llm.texts import map_texts, smallest_hashes
 
 BUCKET_BITS = 15
 BUCKETS = 1 << BUCKET_BITS
@@ -132,9 +132,9 @@ def fit(docs: DataFrame, label: str = "lang", text: str = "text", key: str = "do
     numbers a row, reach the driver. Without labelled rows the model answers ``und`` to everything.
     """
     labelled = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    first = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = labelled.select(label, key).withColumn("~rank", F.row_number().over(first)).where(F.col("~rank") <= per_language)
-    sample = labelled.select(label, key, text).join(chosen.select(label, key).distinct(), [label, key], "left_semi")
+    chosen = smallest_hashes(labelled.select(label, key), key, per_language, label).distinct()
+    # At most ``per_language`` keys of each label, so the texts need not move.
+    sample = labelled.select(label, key, text).join(F.broadcast(chosen), [label, key], "left_semi")
 
     def counted(texts: list[str | None]) -> list:
         found = [ngram_counts(t) for t in texts]

@@ -5,35 +5,42 @@ Only DataFrame expressions are used. Words are runs of anything but ASCII white
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
-#: Phrases of notices that pages repeat; a short line that holds one is dropped.
+#: Phrases of notices that pages repeat, in English, German, French and Spanish; a short line that holds one is dropped.
 BOILERPLATE = [
     "all rights reserved", "licensed under", "released under the", "general public license", "terms of service", "terms of use",
     "privacy policy", "cookie policy", "accept cookies", "uses cookies", "enable javascript", "subscribe to our", "sign up for",
     "click here", "read more", "share this", "powered by", "lorem ipsum",
+    "alle rechte vorbehalten", "allgemeine geschäftsbedingungen", "datenschutzerklärung", "cookies akzeptieren", "newsletter abonnieren", "hier klicken",
+    "tous droits réservés", "conditions générales", "politique de confidentialité", "accepter les cookies", "inscrivez-vous", "cliquez ici",
+    "todos los derechos reservados", "términos y condiciones", "política de privacidad", "aceptar las cookies", "suscríbete", "haga clic aquí",
 ]
 
 
-def _failing(line: Column, boilerplate_words: int) -> Column:
+def _failing(line: Column, boilerplate_words: int, notices: Sequence[str]) -> Column:
     """Whether a line with words breaks a rule.
 
     Punctuation: more than one mark other than comma, stop, quote or hyphen for every three words,
     in lines of two words or more. Navigation: link separators between most words. Boilerplate: a
-    known phrase in a line of at most ``boilerplate_words`` words.
+    phrase of ``notices`` in a line of at most ``boilerplate_words`` words.
     """
     words = F.regexp_count(line, F.lit(f"[^{BLANKS}]+"))
     marks = F.regexp_count(line, F.lit(r"[#*$%&<>!?{}\[\]\\=~^@+_]+"))
     links = F.regexp_count(line, F.lit("[|»›·•]"))
-    notice = F.lower(line).rlike("|".join(BOILERPLATE)) & (words <= boilerplate_words)
+    notice = F.lower(line).rlike("|".join(map(re.escape, notices))) & (words <= boilerplate_words)
     return ((words >= 2) & (3 * marks > words)) | ((links >= 1) & (4 * links > words)) | notice
 
 
 def clean(
-    docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated: float = 0.5, max_lost: float = 0.3, boilerplate_words: int = 30
+    docs: DataFrame, text: str = "text", min_words: int = 50, max_repeated: float = 0.5, max_lost: float = 0.3, boilerplate_words: int = 30,
+    notices: Sequence[str] = tuple(BOILERPLATE),
 ) -> DataFrame:
     """Add the counts, the cleaned text and the verdict to every row, keeping its columns.
 
@@ -50,7 +57,7 @@ def clean(
         F.filter(F.split(whole, f"[{BLANKS}]+"), lambda w: w != "").alias("words"),
         F.filter(F.split(whole, "\n"), lambda x: x.rlike(f"[^{BLANKS}]")).alias("lines"),
         F.length(F.regexp_replace(whole, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
-        F.filter(F.split(whole, "\n"), lambda x: ~x.rlike(f"[^{BLANKS}]") | ~_failing(x, boilerplate_words)).alias("good"),
+        F.filter(F.split(whole, "\n"), lambda x: ~x.rlike(f"[^{BLANKS}]") | ~_failing(x, boilerplate_words, notices)).alias("good"),
     )
     # Three-word runs as hashes at their positions; one place for each word but the last two.
     runs = F.transform(

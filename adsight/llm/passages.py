@@ -167,7 +167,9 @@ class SuffixArrays:
         """The entries whose owner occurs again or in a loop; ``kinds`` counts the stretches that share it."""
         again = reduce(DataFrame.union, self.again).distinct()
         entries = stored(_array(reduce(DataFrame.union, (array for _, array in self.levels)).join(again, "owner", "left_semi")))
-        return stored(entries.join(entries.groupBy("owner").agg(F.count("*").alias("kinds")), "owner"))
+        # Stored, so that the join can split an owner of very many stretches.
+        kinds = stored(entries.groupBy("owner").agg(F.count("*").alias("kinds")))
+        return stored(entries.join(kinds, "owner"))
 
 
 def _cut(pieces: DataFrame, window: Window, inner_length: int) -> DataFrame:
@@ -321,11 +323,11 @@ def removal_report(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 def remove_repeated(docs: DataFrame, text: str = "text", windows: tuple[Window, ...] = (LONG_RUN,)) -> DataFrame:
     """The documents without the bytes of repeated passages.
 
-    A character of which a part is removed goes as a whole. Null texts stay null. A column ``spans``
-    of the input is dropped.
+    A character of which a part is removed goes as a whole. Null texts stay null, and all other columns
+    stay as they are.
     """
     def cut(text: str | None, spans: list[dict] | None) -> tuple[str | None]:
         return (text if not spans else _kept(text, spans).decode(errors="ignore"),)
 
-    columns = [c for c in docs.columns if c != "spans"]
-    return _with_spans(repeated_spans(docs.select(columns), text, windows), text, cut, {text: T.StringType()}).select(columns)
+    names = [c if c == text else f"~{i}" for i, c in enumerate(docs.columns)]
+    return _with_spans(repeated_spans(docs.toDF(*names), text, windows), text, cut, {text: T.StringType()}).select(names).toDF(*docs.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsight.llm.texts import map_texts
+from adsight.llm.texts import map_texts, smallest_hashes
 
 STATISTICS = [
     "log_words", "mean_word", "long_word_share", "distinct_word_share", "top_word_share", "upper_share", "digit_share",
@@ -117,8 +117,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str =
     statistics, ``len(STATISTICS)`` numbers a row, reach the driver.
     """
     chosen = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("~label"))
-    chosen = chosen.orderBy(F.xxhash64(key), key, "~label").limit(sample)
-    labelled = docs.select(key, text).join(chosen, key)
+    # At most ``sample`` keys, so the texts need not move.
+    labelled = docs.select(key, text).join(F.broadcast(smallest_hashes(chosen, key, sample)), key)
     table = _described(labelled, text).orderBy(F.xxhash64(key), key, "~label").toArrow()
     rows = np.array(table.column("statistics").to_pylist(), dtype=float).reshape(-1, len(STATISTICS))
     return train(rows, table.column("~label").to_numpy())

@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, text: st
     classes = checkpointed(printed.groupBy("print").agg(F.min("key").alias("first")))
     members = connected_components(checkpointed(close_links(classes.select("print"), radius)))
     classes = classes.join(members, classes["print"] == members["node"], "left").select("print", "first", F.coalesce("component", "print").alias("component"))
-    firsts = classes.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Stored, so that the join can split a component of very many fingerprints.
+    firsts = checkpointed(classes.groupBy("component").agg(F.min("first").alias("component_id")))
     named = checkpointed(classes.join(firsts, "component").select("print", "component_id"))
     return printed.join(named, "print").select(F.col("key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -17,6 +17,7 @@ from adsight.sinks.publish import ensure_checkpoint_dir, work_root
 
 ROWS_AT_ONCE = 512
 BYTES_AT_ONCE = 8 << 20
+SLICES = 64
 
 
 def _slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
@@ -71,6 +72,20 @@ def stored(frame: DataFrame, codec: str | None = None) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def smallest_hashes(frame: DataFrame, key: str, most: int, group: str | None = None) -> DataFrame:
+    """At most ``most`` rows with the smallest hashes of ``key``, of each ``group`` if one is named.
+
+    Rows are ranked within slices of the hashes first, so that no task ranks more than a few times as
+    many as it keeps, however many there are.
+    """
+    order = [F.xxhash64(key), F.col(key)]
+    within = [group] if group else []
+    for part in ([*within, F.pmod(order[0], F.lit(SLICES))], within or [F.lit(0)]):
+        rank = F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+        frame = frame.withColumn("~rank", rank).where(F.col("~rank") <= most).drop("~rank")
+    return frame
+
+
 def numbered(frame: DataFrame) -> DataFrame:
     """The frame, stored with a number in ``~row`` that no other row has, whatever keys the rows share or lack."""
     return stored(frame.withColumn("~row", F.monotonically_increasing_id()), "zstd")

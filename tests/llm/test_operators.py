@@ -10,6 +10,7 @@ import xxhash
 
 import corpus_pipeline
 from adsight.llm import language, line_rules, passages, quality_model, shards, simhash, syncmers
+from adsight.llm.texts import smallest_hashes
 
 WORDS = {"en": "the house stands near that river with three old trees".split(), "de": "das schöne haus steht über dem fluß und größer".split()}
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -48,6 +49,33 @@ def test_language(docs, empty, rows):
     assert language.identify(empty, language.fit(empty)).count() == 0
 
 
+def test_language_of_held_out_rows(spark, docs):
+    pick = random.Random(11)
+    new = [(i, sentence(pick, lang, 30), lang) for i, lang in enumerate(["en", "de"] * 30)]
+    model = language.fit(docs.where("lang IS NOT NULL"), per_language=15)
+    found = language.identify(spark.createDataFrame(new, "doc_id long, text string, truth string"), model).collect()
+    assert len(found) == 60 and all(r["lang_pred"] == r["truth"] for r in found)
+
+
+def test_samples_take_the_smallest_hashes(spark):
+    table = spark.range(5000).selectExpr("id", "id % 3 AS kind").repartition(7)
+    hashed = sorted((r["h"], r["id"], r["kind"]) for r in table.selectExpr("xxhash64(id) AS h", "id", "kind").collect())
+    assert {r["id"] for r in smallest_hashes(table, "id", 100).collect()} == {i for _, i, _ in hashed[:100]}
+    expected = {i for kind in range(3) for _, i, _ in [r for r in hashed if r[2] == kind][:40]}
+    assert {r["id"] for r in smallest_hashes(table, "id", 40, "kind").collect()} == expected
+
+
+def test_quality_of_held_out_texts(spark):
+    """Made-up prose against made-up junk; half of the texts are labelled, and the others must be told apart."""
+    pick = random.Random(12)
+    junk = lambda: " ".join(pick.choice(["BUY", "$$$", "now!!!", "###", "click", "|"]) for _ in range(60))
+    rows = [(i, sentence(pick, "en", 60) if i % 2 else junk(), i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality_model.fit(docs.select("doc_id", "text"), docs.where("doc_id < 200").select("doc_id", "quality"))
+    found = quality_model.score(docs.where("doc_id >= 200"), model).collect()
+    assert len(found) == 200 and all(r["predicted"] == r["quality"] for r in found)
+
+
 def test_line_rules(docs, empty, rows):
     found = {r["doc_id"]: r for r in line_rules.clean(docs).collect()}
     for key, text, _, _ in rows:
@@ -62,10 +90,21 @@ def test_line_rules(docs, empty, rows):
     assert line_rules.clean(empty).count() == 0
 
 
+def test_base_counts(docs, spark):
+    """Made-up lines with symbols, blanks of all kinds and repeats; a no-break space is part of a word."""
+    texts = ["# a\n\tb \x0b c\n# a\n\n \n\n# a \n$%&|<>**", "é漢\xa0😀 x\r\nx\nx", None, "", "a\na\na"]
+    for r in line_rules.clean(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        text = texts[r["doc_id"]] or ""
+        lines = [x for x in text.split("\n") if x.encode().split()]
+        assert r["word_chars"] == sum(len(w.decode()) for w in text.encode().split())
+        assert r["n_symbols"] == sum(text.count(c) for c in "#*$%&|<>")
+        assert r["n_dup_lines"] == len(lines) - len(set(lines))
+
+
 def test_line_rules_drop_bad_lines(spark):
     good = " ".join(f"word{i}" for i in range(60)) + "."
     menu = " | ".join(f"Item{i}" for i in range(40))
-    table = spark.createDataFrame([(1, f"{good}\nAll rights reserved."), (2, f"{good}\n{menu}\n{menu}2")], "doc_id long, text string")
+    table = spark.createDataFrame([(1, f"{good}\nAll rights reserved.\nTous droits réservés"), (2, f"{good}\n{menu}\n{menu}2")], "doc_id long, text string")
     found = {r["doc_id"]: r for r in line_rules.clean(table).where("kept OR NOT kept").collect()}
     assert found[1]["kept"] and found[1]["cleaned_text"] == good
     assert not found[2]["kept"] and found[2]["cleaned_text"] == good
@@ -84,6 +123,16 @@ def test_shards_hold_their_limit(docs, empty, rows):
     assert shards.shard(empty, 10).count() == 0
 
 
+def test_only_oversized_buckets_split(docs):
+    found = shards.shard(docs, 3000).collect()
+    assert len({r["depth"] for r in found}) > 1
+    for r in found:
+        if r["depth"]:
+            # What shares all bits but the last, whatever bucket it lies in now.
+            parent = [o["n_bytes"] for o in found if o["depth"] >= r["depth"] and o["prefix"] >> (o["depth"] - r["depth"] + 1) == r["prefix"] >> 1]
+            assert sum(parent) > 3000
+
+
 def test_near_duplicates(docs, empty, rows):
     def plain(text):
         words = (text or "").encode().lower().split()
