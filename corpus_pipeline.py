@@ -24,10 +24,20 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text beside all other columns in one, so that no operator's columns can meet them."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("~others"), "text")
+
+
+def _together(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*("text" if c == "text" else F.col("~others")[c].alias(c) for c in docs.columns))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop failing lines, and documents that are short, repetitive or lose too much."""
-    cleaned = line_rules.clean(docs).where("kept").withColumn("text", F.col("cleaned_text"))
-    return _measured(cleaned.select(docs.columns))
+    cleaned = line_rules.clean(_apart(docs)).where("kept").withColumn("text", F.col("cleaned_text"))
+    return _measured(_together(cleaned, docs))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +49,10 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify(docs, model, keep_text=True)
+    found = language.identify(_apart(docs), model, keep_text=True)
     sure = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_CONFIDENCE))
-    return sure.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    named = F.col("~others").withField("lang", F.coalesce(F.col("~others")["lang"], "lang_pred"))
+    return _together(sure.withColumn("~others", named), docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
