@@ -34,7 +34,8 @@ def _failing(line: Column, boilerplate_words: int, notices: Sequence[str]) -> Co
     words = F.regexp_count(line, F.lit(f"[^{BLANKS}]+"))
     marks = F.regexp_count(line, F.lit(r"[#*$%&<>!?{}\[\]\\=~^@+_]+"))
     links = F.regexp_count(line, F.lit("[|»›·•]"))
-    notice = F.lower(line).rlike("|".join(map(re.escape, notices))) & (words <= boilerplate_words)
+    # Long lines are told apart by their words first, which costs less than looking for phrases.
+    notice = (words <= boilerplate_words) & F.lower(line).rlike("|".join(map(re.escape, notices)))
     return ((words >= 2) & (3 * marks > words)) | ((links >= 1) & (4 * links > words)) | notice
 
 

@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from adsight.llm.texts import ROWS_AT_ONCE, numbered, stored
 
@@ -187,12 +188,20 @@ def _cut(pieces: DataFrame, window: Window, inner_length: int) -> DataFrame:
     return pieces.select("row", "base", "data").mapInArrow(run, ", ".join(f"`{n}` long" for n in names[:-1]) + ", loop boolean")
 
 
-def _cut_out(pieces: DataFrame, listed: DataFrame) -> DataFrame:
-    """The bytes of the listed stretches as pieces of their own, with their owner and ``kinds``. Pieces travel compressed."""
+def _packed(frame: DataFrame, data: str) -> DataFrame:
+    """The frame with one column compressed, which is what most of a shuffle consists of."""
+    at = frame.columns.index(data)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.set_column(2, "data", pa.array([zlib.compress(d, 1) for d in batch["data"].to_pylist()]))
+            yield batch.set_column(at, data, pa.array([d and zlib.compress(d, 1) for d in batch[data].to_pylist()], pa.binary()))
+
+    frame = frame.withColumn(data, F.col(data).cast("binary"))
+    return frame.mapInArrow(pack, frame.schema)
 
+
+def _cut_out(pieces: DataFrame, listed: DataFrame) -> DataFrame:
+    """The bytes of the listed stretches as pieces of their own, with their owner and ``kinds``. Pieces travel compressed."""
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
@@ -202,9 +211,8 @@ def _cut_out(pieces: DataFrame, listed: DataFrame) -> DataFrame:
                     out += [(row, p["start"], data[p["start"] - base : p["end"] - base], p["owner"], p["kinds"]) for p in parts]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names=["row", "base", "data", "owner", "kinds"])
 
-    packed = pieces.select("row", "base", "data").mapInArrow(pack, "row long, base long, data binary")
-    found = packed.join(listed, ["row", "base"]).select("row", "base", "data", "parts")
-    return stored(found.mapInArrow(take, "row long, base long, data binary, owner long, kinds long"))
+    found = _packed(pieces.select("row", "base", "data"), "data").join(listed, ["row", "base"]).select("row", "base", "data", "parts")
+    return stored(found.mapInArrow(take, "row long, base long, data binary, owner long, kinds long"), "zstd")
 
 
 def _repeated_windows(group: list[tuple[int, int, bytes]], window: Window) -> Iterator[tuple[int, int, int]]:
@@ -247,11 +255,11 @@ def _repeated_stretches(docs: DataFrame, text: str, window: Window, batches: int
     row, data = F.col("~row").alias("row"), F.col(text).cast("binary").alias("data")
     pieces = docs.where(F.octet_length(text) >= window.least_bytes).select(row, F.lit(0).cast("long").alias("base"), data)
     for inner_length in window.inner:
-        found = stored(_cut(pieces, window, inner_length))
+        found = stored(_cut(pieces, window, inner_length), "zstd")
         arrays = SuffixArrays()
         for number in range(batches):
             arrays.add(found.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == number))
-        matched = stored(found.drop("loop").join(arrays.repeated(), ["owner", "stretch"]))
+        matched = stored(found.drop("loop").join(arrays.repeated(), ["owner", "stretch"]), "zstd")
         if inner_length == window.length:  # a window is its own owner
             yield matched.select("row", "start", "end")
             return
@@ -265,6 +273,20 @@ def _repeated_stretches(docs: DataFrame, text: str, window: Window, batches: int
             return
 
 
+def _spans_by_row(rows: DataFrame, text: str, windows: tuple[Window, ...], batches: int = 4, largest_group: int = LARGEST_GROUP) -> DataFrame:
+    """``~row`` and ``spans`` of the numbered rows that have any."""
+    repeated = [found for window in windows for found in _repeated_stretches(rows, text, window, batches, largest_group)]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        for batch in batches:
+            spans = [[{"start": a, "end": b} for a, b in _spans(found)] for found in batch["found"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["~row"], pa.array(spans, type=kind)], names=["~row", "spans"])
+
+    covered = reduce(DataFrame.union, repeated).groupBy(F.col("row").alias("~row")).agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    return covered.mapInArrow(join, "`~row` long, spans array<struct<start: long, end: long>>")
+
+
 def repeated_spans(docs: DataFrame, text: str = "text", windows: tuple[Window, ...] = (LONG_RUN,), batches: int = 4, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """The documents with ``spans``: the byte ranges covered by repeated windows of any of the given kinds, in order and apart.
 
@@ -274,50 +296,43 @@ def repeated_spans(docs: DataFrame, text: str = "text", windows: tuple[Window, .
     Stretches of one owner are compared in one task if it has at most ``largest_group``; the result does
     not depend on it.
     """
-    docs = numbered(docs)
-    repeated = [found for window in windows for found in _repeated_stretches(docs, text, window, batches, largest_group)]
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        for batch in batches:
-            spans = [[{"start": a, "end": b} for a, b in _spans(found)] for found in batch["found"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["~row"], pa.array(spans, type=kind)], names=["~row", "spans"])
-
-    covered = reduce(DataFrame.union, repeated).groupBy(F.col("row").alias("~row")).agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    spans = covered.mapInArrow(join, "`~row` long, spans array<struct<start: long, end: long>>")
-    return docs.join(spans, "~row", "left").drop("~row")
+    rows = numbered(docs)
+    return rows.join(_spans_by_row(rows, text, windows, batches, largest_group), "~row", "left").drop("~row")
 
 
-def _kept(text: str | None, spans: list[dict] | None) -> bytes:
-    data, at, out = (text or "").encode(), 0, []
+def _kept(text: bytes, spans: list[dict] | None) -> bytes:
+    at, out = 0, []
     for span in spans or []:
-        out.append(data[at : span["start"]])
+        out.append(text[at : span["start"]])
         at = span["end"]
-    return b"".join([*out, data[at:]])
+    return b"".join([*out, text[at:]])
 
 
-def _with_spans(frame: DataFrame, text: str, compute, fields: dict[str, T.DataType]) -> DataFrame:
-    """Replace text and spans by what ``compute`` makes of each pair of them."""
-    kept = [c for c in frame.columns if c not in (text, "spans", *fields)]
-    schema = T.StructType([*(frame.schema[c] for c in kept), *(T.StructField(n, t) for n, t in fields.items())])
+def _with_spans(docs: DataFrame, text: str, windows: tuple[Window, ...], compute, fields: dict[str, T.DataType]) -> DataFrame:
+    """Replace each text by what ``compute`` makes of its bytes (or None) and its repeated spans."""
+    rows = numbered(docs)
+    frame = _packed(rows, text).join(_spans_by_row(rows, text, windows), "~row", "left")
+    kept = [c for c in docs.columns if c not in (text, *fields)]
+    schema = T.StructType([*(docs.schema[c] for c in kept), *(T.StructField(n, t) for n, t in fields.items())])
+    types = [to_arrow_type(t) for t in fields.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
-                made = [compute(t, s) for t, s in zip(part[text].to_pylist(), part["spans"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *map(pa.array, zip(*made))], names=schema.names)
+                made = [compute(t and zlib.decompress(t), s) for t, s in zip(part[text].to_pylist(), part["spans"].to_pylist())]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *map(pa.array, zip(*made), types)], names=schema.names)
 
     return frame.mapInArrow(run, schema)
 
 
 def removal_report(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """For each row its key, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of the bytes that stay."""
-    def report(text: str | None, spans: list[dict] | None) -> tuple[int, int, int, str]:
-        return len((text or "").encode()), sum(s["end"] - s["start"] for s in spans or []), len(spans or []), sha256(_kept(text, spans)).hexdigest()
+    def report(text: bytes | None, spans: list[dict] | None) -> tuple[int, int, int, str]:
+        return len(text or b""), sum(s["end"] - s["start"] for s in spans or []), len(spans or []), sha256(_kept(text or b"", spans)).hexdigest()
 
     fields = {"n_bytes": T.LongType(), "n_removed": T.LongType(), "n_spans": T.LongType(), "kept_sha256": T.StringType()}
-    return _with_spans(repeated_spans(docs.select(key, text), text), text, report, fields)
+    return _with_spans(docs.select(key, text), text, (LONG_RUN,), report, fields)
 
 
 def remove_repeated(docs: DataFrame, text: str = "text", windows: tuple[Window, ...] = (LONG_RUN,)) -> DataFrame:
@@ -326,8 +341,8 @@ def remove_repeated(docs: DataFrame, text: str = "text", windows: tuple[Window,
     A character of which a part is removed goes as a whole. Null texts stay null, and all other columns
     stay as they are.
     """
-    def cut(text: str | None, spans: list[dict] | None) -> tuple[str | None]:
-        return (text if not spans else _kept(text, spans).decode(errors="ignore"),)
+    def cut(text: bytes | None, spans: list[dict] | None) -> tuple[str | None]:
+        return (None if text is None else _kept(text, spans).decode(errors="ignore"),)
 
     names = [c if c == text else f"~{i}" for i, c in enumerate(docs.columns)]
-    return _with_spans(repeated_spans(docs.toDF(*names), text, windows), text, cut, {text: T.StringType()}).select(names).toDF(*docs.columns)
+    return _with_spans(docs.toDF(*names), text, windows, cut, {text: T.StringType()}).select(names).toDF(*docs.columns)

@@ -17,7 +17,7 @@ from adsight.sinks.publish import ensure_checkpoint_dir, work_root
 
 ROWS_AT_ONCE = 512
 BYTES_AT_ONCE = 8 << 20
-SLICES = 64
+SLICES = 16
 
 
 def _slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:

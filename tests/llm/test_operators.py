@@ -207,7 +207,7 @@ def test_repeated_passages_around_a_common_run(spark):
     assert len(set(expected.values()) - {""}) > 10
     for largest in (1, 5, 1000):
         found = passages.repeated_spans(table, largest_group=largest).collect()
-        assert {r["doc_id"]: passages._kept(r["text"], r["spans"]).decode() for r in found} == expected
+        assert {r["doc_id"]: passages._kept(r["text"].encode(), r["spans"]).decode() for r in found} == expected
 
 
 def test_pipeline_removes_short_passages_of_many_words(spark):
