@@ -24,14 +24,13 @@ BOILERPLATE = [
 ]
 
 
-def _failing(line: Column, boilerplate_words: int, notices: Sequence[str]) -> Column:
-    """Whether a line with words breaks a rule.
+def _failing(line: Column, words: Column, boilerplate_words: int, notices: Sequence[str]) -> Column:
+    """Whether a line with so many ``words``, one at least, breaks a rule.
 
     Punctuation: more than one mark other than comma, stop, quote or hyphen for every three words,
     in lines of two words or more. Navigation: link separators between most words. Boilerplate: a
     phrase of ``notices`` in a line of at most ``boilerplate_words`` words.
     """
-    words = F.regexp_count(line, F.lit(f"[^{BLANKS}]+"))
     marks = F.regexp_count(line, F.lit(r"[#*$%&<>!?{}\[\]\\=~^@+_]+"))
     links = F.regexp_count(line, F.lit("[|»›·•]"))
     # Long lines are told apart by their words first, which costs less than looking for phrases.
@@ -53,12 +52,14 @@ def clean(
     fails; its cleaned text is null. Repeated rows get equal answers.
     """
     whole = F.coalesce(F.col("row")[text], F.lit(""))
+    # Each line's words are counted once for all rules.
+    counted = F.transform(F.split(whole, "\n"), lambda x: F.struct(x.alias("line"), F.regexp_count(x, F.lit(f"[^{BLANKS}]+")).alias("words")))
     rows = docs.select(F.struct("*").alias("row")).select(
         "row",
         F.filter(F.split(whole, f"[{BLANKS}]+"), lambda w: w != "").alias("words"),
         F.filter(F.split(whole, "\n"), lambda x: x.rlike(f"[^{BLANKS}]")).alias("lines"),
         F.length(F.regexp_replace(whole, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
-        F.filter(F.split(whole, "\n"), lambda x: ~x.rlike(f"[^{BLANKS}]") | ~_failing(x, boilerplate_words, notices)).alias("good"),
+        F.transform(F.filter(counted, lambda x: (x["words"] == 0) | ~_failing(x["line"], x["words"], boilerplate_words, notices)), lambda x: x["line"]).alias("good"),
     )
     # Three-word runs as hashes at their positions; one place for each word but the last two.
     runs = F.transform(
