@@ -42,5 +42,6 @@ def test_each_json_column_parsed_once(spark):
     """Feedback and business user lists are each parsed by one wrapped parse plus one closing check."""
     plan = _plan(jobs.errors_by_owner(spark, SF))
     assert plan.count("from_json(ArrayType(StructType(StructField(global") == 1
-    assert plan.count("from_json(ArrayType(VariantType") == 1
+    assert plan.count("from_json(ArrayType(ArrayType(StringType") == 1
+    assert plan.count("from_json(StructField(role") == 1  # the first user of each list
     assert plan.count("from_json(StructField(_corrupt_record") == 2
