@@ -135,3 +135,28 @@ def test_missing_required_column_stops(spark, warehouse):
     broken = dict(warehouse, reviews=warehouse["reviews"].drop("level"))
     with pytest.raises(MissingColumnsError, match="reviews: level"):
         jobs.ad_detail(spark, broken, as_of=AS_OF)
+
+
+DAY, NEXT, LATE = dt.date(2024, 1, 20), dt.date(2024, 1, 21), dt.date(2024, 2, 5)
+
+
+@pytest.mark.parametrize("job, expected", [
+    # a1 has six report rows, a2 and a5 one each, and a6 two; only a2 lacks an update day, only a5 an owner.
+    ("errors_by_campaign", {(None, None, "Policy", 8), (None, None, "", 2)}),
+    ("first_error_day", {("1", "Policy", DAY, DAY, 6), ("2", "Policy", NEXT, NEXT, 1), ("3", "", LATE, LATE, 2)}),
+    ("top_error_labels_by_owner", {("7", 1, "Policy", 7), ("7", 2, "", 2)}),
+    ("rolling_errors_by_owner", {("7", DAY, 6, 6), ("7", LATE, 2, 2)}),
+])
+def test_further_counts(spark, warehouse, job, expected):
+    rows = getattr(jobs, job)(spark, warehouse, as_of=AS_OF).collect()
+    assert len(rows) == len(expected) and {tuple(r) for r in rows} == expected
+
+
+def test_owners_per_account(spark, warehouse):
+    assert {tuple(r) for r in jobs.account_owner_counts(spark, warehouse).collect()} == {("act_1", 1, 1), ("act_2", 0, 1), ("3", 1, 1)}
+
+
+def test_creatives_shared_by_ads(spark):
+    ads = [_ad("x", "act_1", None, None, feedback) | {"adcreative_id": "c1"} for feedback in (POLICY, None, POLICY)]
+    ads += [_ad("y", "act_2", None, None, None) | {"adcreative_id": "c1"}, _ad("y", "act_2", None, None, EMPTY_LABEL) | {"adcreative_id": "c2"}, ADS[0]]
+    assert {tuple(r) for r in jobs.creative_error_reuse(spark, {"ads": _frame(spark, "ads", ads)}).collect()} == {("c1", 2, 1), ("c2", 1, 1)}

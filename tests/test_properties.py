@@ -95,6 +95,10 @@ def test_results_ignore_join_strategy(spark):
                 spark.conf.set(key, value)
 
 
+# Counts whose ads meet their account's number of owners under a salt.
+SALTED = ("errors_by_label", "error_rate_by_account", "detail_fanout_by_ad")
+
+
 def test_hot_account_is_split_and_results_hold(spark):
     """A third of all ads in one account (rows made up from the test tables) under sort-merge joins.
 
@@ -114,7 +118,7 @@ def test_hot_account_is_split_and_results_hold(spark):
         ),
     )
     expected = {name: collections.Counter(map(tuple, getattr(jobs, name)(spark, skewed).collect()))
-                for name in ("ad_detail", "errors_by_owner_account_label")}
+                for name in ("ad_detail", "errors_by_owner_account_label", *SALTED, "orphan_references")}
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
@@ -132,6 +136,11 @@ def test_hot_account_is_split_and_results_hold(spark):
         assert "SortMergeJoin(skew=true)" in detail._jdf.queryExecution().executedPlan().toString()
         counts = jobs.errors_by_owner_account_label(spark, skewed)
         assert collections.Counter(map(tuple, counts.collect())) == expected["errors_by_owner_account_label"]
+        for name in SALTED:
+            counts = getattr(jobs, name)(spark, skewed)
+            assert collections.Counter(map(tuple, counts.collect())) == expected[name], name
+            assert "_salt" in counts._jdf.queryExecution().executedPlan().toString(), name
+        assert collections.Counter(map(tuple, jobs.orphan_references(spark, skewed).collect())) == expected["orphan_references"]
     finally:
         for key, value in saved.items():
             if value is None:
