@@ -8,7 +8,7 @@ partial aggregation is as cheap as a sketch while being exact, which meets any e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsight.operators.counts import require_keys, weighted_count
@@ -49,11 +49,11 @@ def approx_error_quantiles_by_owner(tables: dict[str, DataFrame], params: Report
 def approx_top_error_labels(tables: dict[str, DataFrame], params: ReportParams, min_share: float = 0.01) -> DataFrame:
     """Labels holding at least ``min_share`` of all labelled report rows, with their row counts.
 
-    The total is one scalar aggregate; it enters the filter as a literal.
+    The total is summed over the counts, one row for each label, so the report is joined once.
     """
     rows = scoped_rows(tables, params, errors_only=True, pictures=False, campaigns=False, ownership="count")
     counts = weighted_count(rows, ["Error"], name="count_estimate")
-    total = counts.agg(F.sum("count_estimate").alias("n")).first()["n"] or 0
-    return counts.where(F.col("count_estimate") >= F.lit(min_share * total)).select(
+    total = F.sum("count_estimate").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("count_estimate") >= min_share * F.col("_total")).select(
         "Error", F.col("count_estimate").cast("double").alias("count_estimate")
     )

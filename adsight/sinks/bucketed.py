@@ -74,13 +74,12 @@ class BucketedTable:
             if old_paths:
                 merged = self.spark.read.schema(self.schema).parquet(*old_paths).unionByName(merged)
             folder = publish.attempt_folder(self.root, version_id)
-            # After combining, each key is one row, so buckets are balanced; one task per bucket
-            # writes one file per bucket.
+            # Rows of a bucket meet in few files; a large bucket is still written by several tasks.
             (
                 self.combine(merged)
                 .select(*columns)
                 .withColumn("_bucket", self.bucket())
-                .repartition("_bucket")
+                .hint("rebalance", "_bucket")
                 .write.mode("errorifexists")
                 .partitionBy("_bucket")
                 .parquet(f"{folder}/data")
