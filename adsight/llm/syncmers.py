@@ -3,11 +3,14 @@
 A run of ``K`` characters is a closed syncmer if the smallest of its inner runs of ``S`` characters
 is the first or the last. That depends on the run alone, so texts that share a passage share its
 anchors wherever it stands. A fingerprint keeps, for each of ``SLOTS`` classes of anchors, the
-smallest hash: the share of equal slots estimates the overlap of two texts' anchors.
+smallest hash and its place among the others. Two fingerprints are matched by place: of the slots
+that agree, the most that follow each other in the same order in both texts count. Their share
+estimates how much of the two texts is a common sequence of passages.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -22,7 +25,8 @@ from adsight.llm.texts import ROWS_AT_ONCE, map_texts
 
 K, S = 16, 5
 SLOTS = 128
-EMPTY = 0xFFFFFFFF
+EMPTY = 0xFFFFFFFFFFFFFFFF
+PLACE = 0xFFFFFFFF
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,22 +63,30 @@ def anchors(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch(text: str | None) -> np.ndarray:
-    """The smallest 32-bit value in each slot; ``EMPTY`` where no anchor falls."""
-    hashes = anchors(text)[1]
-    slots = np.full(SLOTS, EMPTY, np.uint32)
-    values = np.minimum(hashes >> np.uint64(32), EMPTY - 1).astype(np.uint32)
-    np.minimum.at(slots, (hashes % np.uint64(SLOTS)).astype(np.int64), values)
+    """Each slot's smallest 32-bit value, followed by the 32 bits of its first position; ``EMPTY`` where no anchor falls."""
+    at, hashes = anchors(text)
+    slots = np.full(SLOTS, EMPTY, np.uint64)
+    values = np.minimum(hashes >> np.uint64(32), np.uint64(PLACE - 1))
+    np.minimum.at(slots, (hashes % np.uint64(SLOTS)).astype(np.int64), values << np.uint64(32) | at.astype(np.uint64))
     return slots
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of equal slots among those that either text fills; 1 for two empty texts."""
-    filled = (a != EMPTY) | (b != EMPTY)
-    return float((a == b)[filled].mean()) if filled.any() else 1.0
+    """Of the slots that either text fills, the share that agrees and stands in one order in both; 1 for two empty texts."""
+    filled = np.count_nonzero((a != EMPTY) | (b != EMPTY))
+    same = (a >> np.uint64(32) == b >> np.uint64(32)) & (a != EMPTY)
+    places = (b[same] & np.uint64(PLACE))[np.argsort(a[same] & np.uint64(PLACE))]
+    ends: list[int] = []  # the smallest last place of a rising sequence of each length
+    for place in places.tolist():
+        length = bisect_left(ends, place)
+        ends[length : length + 1] = [place]
+    return len(ends) / filled if filled else 1.0
 
 
 def _hex(slots: np.ndarray) -> str:
-    return slots.astype(">u4").tobytes().hex()
+    """The values of all slots, and then the rank of each by its position, which is all that ``likeness`` looks at."""
+    ranks = np.argsort(np.argsort(slots & np.uint64(PLACE), kind="stable"))
+    return (slots >> np.uint64(32)).astype(">u4").tobytes().hex() + ranks.astype(np.uint8).tobytes().hex()
 
 
 def fingerprints(docs: DataFrame, text: str = "text", keep_text: bool = False) -> DataFrame:

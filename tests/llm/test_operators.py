@@ -247,3 +247,44 @@ def test_fingerprints_tell_very_long_texts_apart():
     pick = np.random.default_rng(0)
     one, other = (syncmers.sketch(pick.integers(97, 123, 10_000_000, np.uint8).tobytes().decode()) for _ in range(2))
     assert syncmers.likeness(one, other) < 0.02
+
+
+def run_hash(text: str) -> int:
+    """The hash of one run, computed by itself."""
+    return int(syncmers._run_hashes(np.array([ord(c) for c in text], np.uint64), len(text))[0])
+
+
+def test_anchors_are_runs_whose_smallest_inner_run_lies_at_an_edge(spark):
+    pick = random.Random(12)
+    texts = ["".join(pick.choices(letters, k=size)) for letters in ("ab", "abcdefgh ", "äß漢😀") for size in (1, 15, 16, 17, 300)] + ["a" * 40, "", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [(a["at"], a["hash"]) for a in r["anchors"]] for r in syncmers.anchor_table(table).collect()}
+    by_run: dict[str, set[int]] = {}
+    for i, text in enumerate(texts):
+        expected = [0] if text and len(text) < syncmers.K else []
+        for at in range(len(text or "") - syncmers.K + 1):
+            run = text[at : at + syncmers.K]
+            inner = [run_hash(run[j : j + syncmers.S]) for j in range(syncmers.K - syncmers.S + 1)]
+            if min(inner) in (inner[0], inner[-1]):
+                expected.append(at)
+        assert [at for at, _ in found[i]] == expected
+        for at, hashed in found[i]:
+            by_run.setdefault(text[at : at + syncmers.K], set()).add(hashed)
+    assert all(len(hashes) == 1 for hashes in by_run.values())
+    assert len(set.union(*by_run.values())) == len(by_run)
+
+
+def test_fingerprints_are_matched_in_the_order_of_the_texts():
+    pick = random.Random(13)
+    a, b, c = ("".join(pick.choices("abcdefgh ", k=3000)) for _ in range(3))
+
+    def near(one: str, other: str) -> float:
+        found = syncmers.likeness(syncmers.sketch(one), syncmers.sketch(other))
+        assert found == syncmers.likeness(syncmers.sketch(other), syncmers.sketch(one))
+        return found
+
+    assert near(a + b, a + b) == near("", "") == 1 and near(a, "") == near(a, b) == 0
+    assert near(a + b, a + "new" + b) > 0.95
+    assert 0.4 < near(a + b, b + a) < 0.65  # the same passages, of which one moved
+    assert 0.2 < near(a + b, a + c) < 0.47  # a third of all passages is shared
+    assert near(a + b, a + b[::-1]) < 0.47
