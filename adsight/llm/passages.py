@@ -159,10 +159,10 @@ class SuffixArrays:
         matches = [owners.where("all > 1 OR looped").select("owner")]
         matches += [new.select("owner").join(level.select("owner").hint("merge"), "owner", "left_semi") for _, level in self.levels]
         self.again.append(stored(reduce(DataFrame.union, matches).distinct()))
-        self.levels.append((0, new))
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (rank, last), (_, other) = self.levels.pop(), self.levels.pop()
-            self.levels.append((rank + 1, stored(_array(last.union(other)).sortWithinPartitions("owner", "stretch"))))
+        rank, equal = 0, [new]
+        while self.levels and self.levels[-1][0] == rank:  # all that would merge one after another do so at once
+            rank, equal = rank + 1, [*equal, self.levels.pop()[1]]
+        self.levels.append((rank, stored(_array(reduce(DataFrame.union, equal)).sortWithinPartitions("owner", "stretch")) if rank else new))
 
     def repeated(self) -> DataFrame:
         """The entries whose owner occurs again or in a loop; ``kinds`` counts the stretches that share it."""
