@@ -2,7 +2,7 @@
 
 The nine tables share one join pass. The weighted scope (every in-scope ads row with parsed
 feedback, picture, objective and ownership rows, and its deferred fan-out weight) is written first
-into the run folder; that written table cuts the lineage, and every report is then a cheap pass
+into the work area; that written table cuts the lineage, and every report is then a cheap pass
 over it: row reports repeat rows by their weight, counts sum the weight. Nothing is published until
 all nine writes have committed.
 """
@@ -29,8 +29,6 @@ REPORT_NAMES = (
     "errors_by_owner_account_label", "errors_by_day", "errors_by_owner_account", "errors_by_owner",
 )
 
-_SCOPE_TABLE = "_scope"
-
 
 def reports_from_scope(scope: DataFrame, params: ReportParams) -> dict[str, DataFrame]:
     """The nine report tables derived from a weighted scope with feedback and every join."""
@@ -61,8 +59,9 @@ def refresh_reports(
     run_id = publish.new_run_id(now)
     folder = publish.run_folder(root, run_id)
     scope = scoped_rows(tables, params, feedback=True)
-    publish.write_tables({_SCOPE_TABLE: scope}, folder)
-    stored = spark.read.parquet(f"{folder}/{_SCOPE_TABLE}")
+    work = f"{publish.work_root(spark)}/scopes"
+    publish.write_tables({run_id: scope}, work)
+    stored = spark.read.parquet(f"{work}/{run_id}")
     publish.write_tables(reports_from_scope(stored, params), folder)
     publish.mark_published(spark, root, run_id, now, str(params))
     return published_counts(spark, folder)

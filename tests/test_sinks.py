@@ -76,6 +76,7 @@ def test_report_refresh_publishes_nine_tables(spark, scratch):
         "errors_by_owner_account_label", "errors_by_day", "errors_by_owner_account", "errors_by_owner",
     }
     current = publish.latest(spark, root)
+    assert set(os.listdir(current.path)) == set(counts)
     for name in ("ad_detail", "errors_by_day", "errors_by_owner"):
         stored = spark.read.parquet(f"{current.path}/{name}")
         assert _bag(stored) == _bag(getattr(jobs, name)(spark, SF, as_of=AS_OF))
