@@ -74,14 +74,15 @@ def ad_wide(tables: dict[str, DataFrame], params: ReportParams) -> DataFrame:
     own = enrich.account_ownership(tables["accounts"], tables["managers"], tables["profiles"]).select(
         F.col("ad_account_id").alias("_own_account"), "buid", "bid", "business_manager_id"
     )
-    # The inner join with ownership rows is also the managed-account filter (see scope.py).
+    pictures = fa.join(fc, F.col("fa_id") == F.col("fc_ad_id"), "left")
+    # The inner join with ownership rows is also the managed-account filter (see scope.py). The joins keyed by
+    # the ad id come last and share one shuffle: the rows that pictures and reviews multiply aren't shuffled again.
     wide = (
         fad.join(own, F.col("fad_ad_account_id") == F.col("_own_account"), "inner")
+        .join(fcd, F.col("fad_campaign_id") == F.col("fcd_campaign_id"), "left")
         .join(facd, F.col("fad_adcreative_id") == F.col("facd_adcreative_id"), "left")
-        .join(fa, F.col("fad_ad_id") == F.col("fa_ad_id"), "left")
-        .join(fc, F.col("fa_id") == F.col("fc_ad_id"), "left")
         .join(far, F.col("fad_ad_id") == F.col("far_object_id"), "left")
-        .join(fcd, F.col("fad_campaign_id") == F.col("fcd_campaign_id"), "left")
+        .join(pictures, F.col("fad_ad_id") == F.col("fa_ad_id"), "left")
     )
     return wide.select(
         *fad.columns, *fa.columns, *facd.columns, *fc.columns, *far.columns,

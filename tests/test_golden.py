@@ -160,3 +160,25 @@ def test_creatives_shared_by_ads(spark):
     ads = [_ad("x", "act_1", None, None, feedback) | {"adcreative_id": "c1"} for feedback in (POLICY, None, POLICY)]
     ads += [_ad("y", "act_2", None, None, None) | {"adcreative_id": "c1"}, _ad("y", "act_2", None, None, EMPTY_LABEL) | {"adcreative_id": "c2"}, ADS[0]]
     assert {tuple(r) for r in jobs.creative_error_reuse(spark, {"ads": _frame(spark, "ads", ads)}).collect()} == {("c1", 2, 1), ("c2", 1, 1)}
+
+
+def test_wide_rows_are_not_shuffled_once_multiplied(spark, warehouse):
+    """An ad with two pictures and three reviews has six wide rows, made after the last shuffle of the ads."""
+    ad = _ad("a1", "act_1", dt.date(2024, 1, 10), None, POLICY) | {"campaign_id": "c1", "adcreative_id": "d1"}
+    tables = warehouse | {
+        "ads": _frame(spark, "ads", [ad]),
+        "campaigns": _frame(spark, "campaigns", [{"campaign_id": "c1", "objective": "SALES"}]),
+        "creative_details": _frame(spark, "creative_details", [{"adcreative_id": "d1"}]),
+    }
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = jobs.ad_wide(spark, tables, as_of=AS_OF)
+        after_shuffles = wide._jdf.queryExecution().executedPlan().toString().partition("Exchange")[0]
+        rows = wide.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    joins = [line for line in after_shuffles.splitlines() if "SortMergeJoin" in line]
+    assert len(joins) == 2 and "fa_ad_id" in joins[0] and "far_object_id" in joins[1]
+    assert sorted(r["fc_picture"] for r in rows) == ["p1"] * 3 + ["p2"] * 3
+    assert {(r["facd_adcreative_id"], r["fcd_objective"], r["buid"]) for r in rows} == {("d1", "SALES", "7")}
